@@ -1,0 +1,17 @@
+-- The current record of every job: latest mod_ts, then latest end_ts, then
+-- largest cpu_hours (nulls lowest); remaining ties by the other columns.
+SELECT * EXCLUDE (_version) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY job_id
+    ORDER BY mod_ts DESC NULLS LAST, end_ts DESC NULLS LAST, cpu_hours DESC NULLS LAST,
+             user_id DESC NULLS LAST, full_name DESC NULLS LAST, account DESC NULLS LAST,
+             job_name DESC NULLS LAST, "partition" DESC NULLS LAST, qos DESC NULLS LAST,
+             cpus_req DESC NULLS LAST, memory DESC NULLS LAST, node_list DESC NULLS LAST,
+             nodes_alloc DESC NULLS LAST, node_inx DESC NULLS LAST, exit_code DESC NULLS LAST,
+             state DESC NULLS LAST, submit_ts DESC NULLS LAST, eligible_ts DESC NULLS LAST,
+             start_ts DESC NULLS LAST, time_limit DESC NULLS LAST, wait DESC NULLS LAST,
+             runtime DESC NULLS LAST, department DESC NULLS LAST,
+             department_report_name DESC NULLS LAST, college DESC NULLS LAST,
+             institution DESC NULLS LAST) AS _version
+  FROM job_records) AS _v
+WHERE _version = 1
