@@ -19,11 +19,17 @@ from cpuledger.functions.keys import norm
 _ROW_BITS = 33
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Sort ``df`` by ``order`` and add a 1-based consecutive position column."""
+def with_positions(
+    df: DataFrame, order: Sequence[Column] | None, name: str = "position"
+) -> DataFrame:
+    """Sort ``df`` by ``order`` and add a 1-based consecutive position column.
+
+    With ``order=None`` the rows keep the order ``df`` already has (a DataFrame
+    ending in a sort, or a single file read in file order).
+    """
+    ordered = df.orderBy(*order) if order is not None else df
     tagged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
+        ordered.withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

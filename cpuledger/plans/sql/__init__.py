@@ -1,26 +1,54 @@
-"""Reference SQL for the reports, written join-then-group over the raw tables.
+"""Reference SQL for the queries, written join-then-group over the raw tables.
 
 Each ``<name>.sql`` states in plain SQL what the query of the same name returns,
 independently of the Spark plan (which aggregates before joining). Tests run
 them with DuckDB over the same Parquet tables, registered as views under their
-table names, and compare the results. ``${current_jobs}`` expands to the
-current-record subquery; ``${start}``, ``${end}``, ``${user}`` and other
-parameters are filled in as quoted SQL literals' contents.
+table names, and compare the results.
+
+Placeholders: ``${current_jobs}`` expands to the current-record subquery over
+all columns and ``${current_jobs:c1,c2}`` to the one a query reading only those
+columns uses (distinct records that tie on mod_ts, end_ts and cpu_hours are
+resolved by the columns read, in table order). ``${start}``, ``${end}``,
+``${user}`` and other parameters are filled in as SQL literal contents.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from importlib import resources
 from string import Template
 
+from cpuledger.schemas import JOB_COLUMNS
+
+_RANK = ("mod_ts", "end_ts", "cpu_hours")
+_CURRENT = re.compile(r"\$\{current_jobs(?:\[([a-z_]+)\])?(?::([a-z_, ]+))?\}")
+
 
 def sql_text(name: str) -> str:
     """The raw text of ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def current_jobs_sql(columns: Sequence[str] | None = None, source: str = "job_records") -> str:
+    """Subquery: the current record per job_id, ranking ties by ``columns``."""
+    cols = list(JOB_COLUMNS) if columns is None else list(columns)
+    rest = [c for c in JOB_COLUMNS if c in cols and c not in _RANK and c != "job_id"]
+    order = ", ".join(f'"{c}" DESC NULLS LAST' for c in list(_RANK) + rest)
+    return (
+        "SELECT * EXCLUDE (_version) FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {order}) AS _version "
+        f"FROM {source}) AS _v WHERE _version = 1"
+    )
+
+
 def reference_sql(name: str, **params: object) -> str:
-    """``<name>.sql`` with its parameters and the current-jobs subquery filled in."""
+    """``<name>.sql`` with its parameters and current-jobs subqueries filled in."""
     values = {k: str(v).replace("'", "''") for k, v in params.items()}
-    values["current_jobs"] = sql_text("current_jobs").strip()
-    return Template(sql_text(name)).substitute(values)
+
+    def current(m: re.Match) -> str:
+        cols = [c.strip() for c in m.group(2).split(",")] if m.group(2) else None
+        return current_jobs_sql(cols, m.group(1) or "job_records")
+
+    text = _CURRENT.sub(current, sql_text(name))
+    return Template(text).substitute(values)

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cpuledger.operators.current import JobSource
-from cpuledger.plans import reports
-from cpuledger.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from cpuledger.operators import aggregates, filters, joins, ordering
+from cpuledger.operators.current import JobSource, current_jobs
+from cpuledger.plans import audits, export, operators, reports, usage
+from cpuledger.session import work_dir
+from cpuledger.sources.tables import load_tables, read_table
 
 PERIOD_START = "2017-07-01"
 PERIOD_END = "2018-07-01"
@@ -72,6 +76,256 @@ def user_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_jobs(feed(spark, data_dir), LISTED_USER, PERIOD_START, PERIOD_END)
 
 
+TOP_ACCOUNTS = 10
+TOP_USERS = 5
+FIRST_MONTH, LAST_MONTH = "2017-07", "2018-06"
+FIRST_FISCAL_YEAR, LAST_FISCAL_YEAR = 2016, 2018
+# When the period's reports were first run: two weeks after the period ended.
+RESTATEMENT_AS_OF = "2018-07-15 00:00:00"
+SUM_KEY = "account"
+SUM_PARTITION_KEY = "college"
+
+
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+# Operators, one step of the reports at a time.
+
+
+def scan_accounting_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_records")
+
+
+def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.filter_period(read_table(spark, data_dir, "job_records"), PERIOD_START, PERIOD_END)
+
+
+def filter_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.filter_user(read_table(spark, data_dir, "job_records"), LISTED_USER)
+
+
+def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.project_report_columns(read_table(spark, data_dir, "job_records"))
+
+
+def project_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.project_all_columns(read_table(spark, data_dir, "departments"))
+
+
+def join_account_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_account_owner(*_tables(spark, data_dir, "accounts", "people"))
+
+
+def join_job_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_job_account(*_tables(spark, data_dir, "job_records", "accounts"))
+
+
+def join_job_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_job_college(*_tables(spark, data_dir, "job_records", "colleges"))
+
+
+def join_job_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_job_department(*_tables(spark, data_dir, "job_records", "departments"))
+
+
+def sum_hours_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.sum_hours_by_key(read_table(spark, data_dir, "job_records"), SUM_KEY)
+
+
+def sum_hours_by_key_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.sum_hours_by_key_partition(
+        read_table(spark, data_dir, "job_records"), SUM_PARTITION_KEY
+    )
+
+
+def pick_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.pick_group_labels(read_table(spark, data_dir, "job_records"))
+
+
+def sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordering.sort_by_name(read_table(spark, data_dir, "accounts"))
+
+
+def sort_by_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ordering.sort_by_job_id(read_table(spark, data_dir, "job_records"))
+
+
+def round_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.round_hours(read_table(spark, data_dir, "job_records"))
+
+
+def relabel_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.relabel_descriptions(read_table(spark, data_dir, "accounts"), LEGACY_TOKEN, NEW_TOKEN)
+
+
+def export_plain_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.plain_lines(read_table(spark, data_dir, "accounts"))
+
+
+def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operators.quoted_lines(operators.project_report_columns(read_table(spark, data_dir, "job_records")))
+
+
+def prepend_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = college_usage(spark, data_dir)
+    return export.titled_report(spark, "college_usage", report, CLUSTER, PERIOD_START, PERIOD_END)
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = department_directory(spark, data_dir)
+    path = export.write_report(
+        spark, "department_directory", report, work_dir(spark, "reports"), CLUSTER,
+        old=LEGACY_TOKEN, new=NEW_TOKEN,
+    )
+    return export.read_document(spark, path)
+
+
+# Further rollups.
+
+
+def user_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts, people = _tables(spark, data_dir, "accounts", "people")
+    return usage.user_usage(feed(spark, data_dir), accounts, people, PERIOD_START, PERIOD_END)
+
+
+def institution_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.institution_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.partition_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def monthly_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.monthly_account_usage(
+        feed(spark, data_dir), read_table(spark, data_dir, "accounts"), FIRST_MONTH, LAST_MONTH
+    )
+
+
+def fiscal_year_college_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.fiscal_year_college_usage(
+        feed(spark, data_dir), read_table(spark, data_dir, "colleges"), FIRST_FISCAL_YEAR, LAST_FISCAL_YEAR
+    )
+
+
+def top_accounts_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.top_accounts_by_hours(
+        feed(spark, data_dir), read_table(spark, data_dir, "accounts"), PERIOD_START, PERIOD_END, TOP_ACCOUNTS
+    )
+
+
+def top_users_per_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.top_users_per_college(feed(spark, data_dir), PERIOD_START, PERIOD_END, TOP_USERS)
+
+
+def college_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.college_usage_share(
+        feed(spark, data_dir), read_table(spark, data_dir, "colleges"), PERIOD_START, PERIOD_END
+    )
+
+
+def usage_rollup_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.usage_rollup_hierarchy(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def account_usage_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.account_usage_change(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def inactive_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.inactive_account_usage(
+        feed(spark, data_dir), read_table(spark, data_dir, "accounts"), PERIOD_START, PERIOD_END
+    )
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.monthly_active_users(feed(spark, data_dir))
+
+
+def job_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.job_state_summary(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def queue_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.queue_wait_stats(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def queue_wait_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.queue_wait_percentiles_approx(feed(spark, data_dir))
+
+
+def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.distinct_users_approx(feed(spark, data_dir))
+
+
+# Audits.
+
+
+def label_disagreement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.label_disagreement_audit(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def orphan_job_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    a, c, d = _tables(spark, data_dir, "accounts", "colleges", "departments")
+    return audits.orphan_job_audit(feed(spark, data_dir), a, c, d, PERIOD_START, PERIOD_END)
+
+
+def boundary_crossing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.boundary_crossing_jobs(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_dimension_keys(load_tables(spark, data_dir, ("accounts", "people", "departments", "colleges")))
+
+
+def accounts_missing_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.accounts_missing_owner(*_tables(spark, data_dir, "accounts", "people"))
+
+
+def job_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.job_record_validation(read_table(spark, data_dir, "job_records"))
+
+
+def requeued_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.requeued_job_history(read_table(spark, data_dir, "job_records"))
+
+
+def memory_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.memory_request_summary(feed(spark, data_dir))
+
+
+def college_source_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.college_source_mismatch(
+        feed(spark, data_dir), read_table(spark, data_dir, "departments"), PERIOD_START, PERIOD_END
+    )
+
+
+def usage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    a, c, d = _tables(spark, data_dir, "accounts", "colleges", "departments")
+    return audits.usage_reconciliation(feed(spark, data_dir), a, c, d, PERIOD_START, PERIOD_END)
+
+
+def late_record_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_record_restatement(
+        read_table(spark, data_dir, "job_records"), PERIOD_START, PERIOD_END, RESTATEMENT_AS_OF
+    )
+
+
 def reference_params() -> dict[str, str]:
     """The parameters above, as the reference SQL files name them."""
-    return {"start": PERIOD_START, "end": PERIOD_END, "user": LISTED_USER}
+    return {
+        "start": PERIOD_START,
+        "end": PERIOD_END,
+        "user": LISTED_USER,
+        "old": LEGACY_TOKEN,
+        "new": NEW_TOKEN,
+        "cluster": CLUSTER,
+        "top_accounts": str(TOP_ACCOUNTS),
+        "top_users": str(TOP_USERS),
+        "first_month": FIRST_MONTH + "-01",
+        "last_month": LAST_MONTH + "-01",
+        "first_year": str(FIRST_FISCAL_YEAR),
+        "last_year": str(LAST_FISCAL_YEAR),
+        "as_of": RESTATEMENT_AS_OF,
+    }
