@@ -43,6 +43,16 @@ def join_on_key(
     return l.join(r, F.col("_lkey") == F.col("_rkey"), how).drop("_lkey", "_rkey")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where null equals null (a null key is a group of its own)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def join_account_owner(accounts: DataFrame, people: DataFrame) -> DataFrame:
     """Accounts with their owner's email: one row per matching people row."""
     p = people.select(F.col("name").alias("_person"), "email")

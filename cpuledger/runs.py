@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.operators import aggregates, filters, joins, ordering
 from cpuledger.operators.current import JobSource, current_jobs
-from cpuledger.plans import audits, export, operators, reports, usage
+from cpuledger.plans import audits, export, operators, reports, timeline, usage
 from cpuledger.session import work_dir
 from cpuledger.sources.tables import load_tables, read_table
 
@@ -312,6 +312,31 @@ def late_record_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Time-resolved views.
+
+SESSION_GAP_MINUTES = 30
+
+
+def hourly_cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.hourly_cpu_utilization(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def peak_concurrent_cpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.peak_concurrent_cpus(feed(spark, data_dir))
+
+
+def node_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.node_hours(feed(spark, data_dir))
+
+
+def time_limit_overrequest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.time_limit_overrequest(feed(spark, data_dir))
+
+
+def user_job_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.user_job_sessions(feed(spark, data_dir), SESSION_GAP_MINUTES)
+
+
 def reference_params() -> dict[str, str]:
     """The parameters above, as the reference SQL files name them."""
     return {
@@ -328,4 +353,5 @@ def reference_params() -> dict[str, str]:
         "first_year": str(FIRST_FISCAL_YEAR),
         "last_year": str(LAST_FISCAL_YEAR),
         "as_of": RESTATEMENT_AS_OF,
+        "gap_minutes": str(SESSION_GAP_MINUTES),
     }
