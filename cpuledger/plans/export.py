@@ -203,18 +203,69 @@ def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
     parts = [s.getPath() for s in fs.listStatus(st_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    part = parts[0]
-    if target.toUri().getScheme() in (None, "file"):
-        os.replace(part.toUri().getPath(), target.toUri().getPath())
-    else:
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(part, target):
-            raise RuntimeError(f"could not move {part} to {target}")
+    replace_file(spark, parts[0].toString(), target.toString())
     fs.delete(st_path, True)
     return target.toString()
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` onto ``target`` in one rename, replacing an existing target."""
+    src, fs = _hadoop(spark, source)
+    dst, _ = _hadoop(spark, target)
+    if dst.toUri().getScheme() in (None, "file"):
+        os.replace(src.toUri().getPath(), dst.toUri().getPath())
+        return
+    jvm = spark.sparkContext._jvm
+    gateway = spark.sparkContext._gateway
+    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    ctx.rename(src, dst, opts)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file (a few lines of metadata) atomically through the
+    cluster's file system: staged beside the target, then renamed onto it."""
+    target, fs = _hadoop(spark, path)
+    fs.mkdirs(target.getParent())
+    tmp = f"{target.getParent().toString()}/.{target.getName()}.{uuid.uuid4().hex}"
+    tmp_path, _ = _hadoop(spark, tmp)
+    out = fs.create(tmp_path, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    replace_file(spark, tmp, path)
+
+
+def read_small_texts(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Names and contents of the small text files in ``folder`` (none if it is missing)."""
+    base, fs = _hadoop(spark, folder)
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        p = status.getPath()
+        if p.getName().startswith("."):
+            continue
+        stream = fs.open(p)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        found.append((p.getName(), "\n".join(lines)))
+    return found
+
+
 def read_document(spark: SparkSession, path: str) -> DataFrame:
     """A written document read back as ``(position, line)``, position from 1."""
     raw = spark.read.option("lineSep", "\n").text(path)
@@ -239,3 +290,80 @@ def write_report(
     file_name = report_file_name(name, cluster, user)
     doc = titled_report(spark, name, report, cluster, start, end, user, old, new)
     return write_document(spark, doc, f"{out_dir.rstrip('/')}/{file_name}")
+
+
+def write_user_listings(
+    spark: SparkSession,
+    listings: DataFrame,
+    out_dir: str,
+    cluster: str,
+    start: str,
+    end: str,
+    old: str | None = None,
+    new: str | None = None,
+) -> list[str]:
+    """Write one quoted listing file per login, each with its preamble.
+
+    ``listings`` holds ``user_key`` and the listing's 21 columns. All files are
+    written by one Spark job: the documents are range-partitioned by login and
+    line order, so a login with very many jobs is spread over several tasks
+    and its listing becomes a folder of consecutive part files (read in name
+    order); every other listing is moved into place as a single file. Logins
+    holding a path separator are skipped and returned.
+    """
+    check_name_part(cluster, "cluster")
+    parse_bound(start), parse_bound(end)
+    bad = F.col("user_key").contains("/") | F.col("user_key").contains("\\")
+    skipped = sorted(r[0] for r in listings.where(bad).select("user_key").distinct().collect())
+    good = listings.where(~bad)
+    layout = LAYOUTS["user_jobs"]
+    head_lines = [
+        F.concat(F.lit(f"{cluster} {layout.title} "), F.col("user_key")),
+        F.lit(f"from {start} to {end}"),
+        F.lit(""),
+        F.lit(",".join(layout.headings)),
+    ]
+    heads = good.select("user_key").distinct().select(
+        "user_key",
+        F.posexplode(F.array(*head_lines)).alias("_k", "line"),
+    ).select("user_key", F.lit(0).alias("_s"), F.col("_k").cast("bigint").alias("_a"),
+             F.lit(None).cast("timestamp_ntz").alias("_b"), "line")
+    cols = [c for c in good.columns if c != "user_key"]
+    body = good.select(
+        "user_key", F.lit(1).alias("_s"), F.col("job_id").alias("_a"), F.col("start_ts").alias("_b"),
+        render_quoted(good.select(*cols)).alias("line"),
+    )
+    docs = heads.unionByName(body)
+    if old is not None:
+        docs = docs.withColumn("line", relabel(F.col("line"), old, new))
+    order = ["user_key", "_s", F.col("_a").asc_nulls_first(), F.col("_b").asc_nulls_first()]
+    staging = f"{out_dir.rstrip('/')}/.listings.{uuid.uuid4().hex}"
+    (
+        docs.repartitionByRange("user_key", "_s", "_a", "_b")
+        .sortWithinPartitions(*order)
+        .select("user_key", "line")
+        .write.option("lineSep", "\n")
+        .partitionBy("user_key")
+        .text(staging)
+    )
+    st, fs = _hadoop(spark, staging)
+    jvm = spark.sparkContext._jvm
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    for status in fs.listStatus(st):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith("user_key="):
+            continue
+        user = unescape(name[len("user_key="):])
+        target = f"{out_dir.rstrip('/')}/{LAYOUTS['user_jobs'].stem}_{user}_{cluster}.csv"
+        parts = sorted(
+            (s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")),
+            key=lambda p: p.getName(),
+        )
+        if len(parts) == 1:
+            replace_file(spark, parts[0].toString(), target)
+        else:
+            dst, _ = _hadoop(spark, target)
+            if not fs.exists(dst):
+                fs.rename(status.getPath(), dst)
+    fs.delete(st, True)
+    return skipped

@@ -22,6 +22,7 @@ from string import Template
 from cpuledger.schemas import JOB_COLUMNS
 
 _RANK = ("mod_ts", "end_ts", "cpu_hours")
+_INCLUDE = re.compile(r"\$\{sql(_full)?:([a-z_]+)\}")
 _CURRENT = re.compile(r"\$\{current_jobs(?:\[([a-z_]+)\])?(?::([a-z_, ]+))?\}")
 
 
@@ -50,5 +51,12 @@ def reference_sql(name: str, **params: object) -> str:
         cols = [c.strip() for c in m.group(2).split(",")] if m.group(2) else None
         return current_jobs_sql(cols, m.group(1) or "job_records")
 
-    text = _CURRENT.sub(current, sql_text(name))
+    def include(m: re.Match) -> str:
+        body = sql_text(m.group(2)).strip()
+        if m.group(1):
+            body = re.sub(r"\$\{current_jobs(\[[a-z_]+\])?:[a-z_, ]+\}", r"${current_jobs\1}", body)
+        return body
+
+    text = _INCLUDE.sub(include, sql_text(name))
+    text = _CURRENT.sub(current, text)
     return Template(text).substitute(values)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cpuledger.operators import aggregates, filters, joins, ordering
 from cpuledger.operators.current import JobSource, current_jobs
-from cpuledger.plans import audits, export, operators, reports, timeline, usage
+from cpuledger.plans import audits, batch, export, operators, reports, snapshot, timeline, usage
+from cpuledger.streaming import feed as feed_streams
 from cpuledger.session import work_dir
 from cpuledger.sources.tables import load_tables, read_table
 
@@ -337,6 +338,80 @@ def user_job_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.user_job_sessions(feed(spark, data_dir), SESSION_GAP_MINUTES)
 
 
+# The current-job table, lookup snapshots and whole report runs.
+
+# Records written before this instant form the existing table that the rest of
+# the feed is merged into.
+MERGE_CUT = "2018-07-01 00:00:00"
+MERGE_PIECES = 3
+BATCH_LOGINS = (LISTED_USER,)
+
+
+def jobs_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_dir(spark, "current_jobs")
+    return snapshot.jobs_snapshot_build(
+        spark, read_table(spark, data_dir, "job_records"), f"{base}/table", f"{base}/quarantine"
+    )
+
+
+def jobs_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "job_records")
+    table = work_dir(spark, "current_jobs") + "/table"
+    cut = F.lit(MERGE_CUT).cast("timestamp_ntz")
+    snapshot.jobs_snapshot_build(spark, records.where(F.col("mod_ts") < cut), table)
+    return snapshot.merge_feed(spark, table, records, MERGE_PIECES)
+
+
+def dimension_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = load_tables(spark, data_dir, ("accounts", "people", "departments", "colleges"))
+    return batch.dimension_snapshot_load(spark, tables, work_dir(spark, "lookups"))
+
+
+def all_user_job_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = reports.all_user_job_listings(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+    export.write_user_listings(
+        spark, listing, work_dir(spark, "listings"), CLUSTER, PERIOD_START, PERIOD_END, LEGACY_TOKEN, NEW_TOKEN
+    )
+    return listing
+
+
+def monthly_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.monthly_report_batch(
+        spark, load_tables(spark, data_dir), CLUSTER, PERIOD_START, PERIOD_END, BATCH_LOGINS,
+        work_dir(spark, "reports"), LEGACY_TOKEN, NEW_TOKEN,
+    )
+
+
+# Streams over the feed, each run until the records present have been processed.
+
+
+def job_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_dir(spark, "ingest")
+    stream = feed_streams.feed_stream(spark, f"{data_dir.rstrip('/')}/job_records.parquet")
+    feed_streams.ingest(spark, stream, f"{base}/table", f"{base}/checkpoint", available_now=True).awaitTermination()
+    return snapshot.read_snapshot(spark, f"{base}/table").drop(snapshot.END_MONTH)
+
+
+def streaming_college_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_dir(spark, "college_daily")
+    stream = feed_streams.feed_stream(spark, f"{data_dir.rstrip('/')}/job_records.parquet")
+    feed_streams.college_daily(
+        spark, stream, f"{base}/table", f"{base}/daily", f"{base}/checkpoint", available_now=True
+    ).awaitTermination()
+    return feed_streams.read_daily(spark, f"{base}/daily")
+
+
+def streaming_hourly_partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_dir(spark, "hourly_partition")
+    stream = feed_streams.feed_stream(spark, f"{data_dir.rstrip('/')}/job_records.parquet")
+    feed_streams.run_hourly_partition_usage(
+        stream, f"{base}/hours", f"{base}/checkpoint", available_now=True
+    ).awaitTermination()
+    return spark.read.schema(
+        "hour timestamp_ntz, partition_key string, records bigint, cpu_hours decimal(28,4)"
+    ).parquet(f"{base}/hours")
+
+
 def reference_params() -> dict[str, str]:
     """The parameters above, as the reference SQL files name them."""
     return {
@@ -354,4 +429,5 @@ def reference_params() -> dict[str, str]:
         "last_year": str(LAST_FISCAL_YEAR),
         "as_of": RESTATEMENT_AS_OF,
         "gap_minutes": str(SESSION_GAP_MINUTES),
+        "login": LISTED_USER,
     }
