@@ -21,7 +21,7 @@ bad AS (SELECT DISTINCT rid FROM spans
         WHERE span LIKE '%-%' AND CAST(split_part(span, '-', 1) AS BIGINT) > CAST(split_part(span, '-', 2) AS BIGINT)),
 single AS (SELECT rid, month, h, prefix || span AS host FROM spans WHERE span NOT LIKE '%-%'),
 ranged AS (
-  SELECT rid, month, h, prefix || lpad(CAST(n AS VARCHAR), CAST(length(split_part(span, '-', 1)) AS INTEGER), '0') AS host
+  SELECT rid, month, h, prefix || lpad(CAST(n AS VARCHAR), CAST(greatest(length(split_part(span, '-', 1)), length(CAST(n AS VARCHAR))) AS INTEGER), '0') AS host
   FROM (SELECT *, unnest(generate_series(CAST(split_part(span, '-', 1) AS BIGINT),
                                          CAST(split_part(span, '-', 2) AS BIGINT))) AS n
         FROM spans WHERE span LIKE '%-%' AND rid NOT IN (SELECT rid FROM bad))),

@@ -173,7 +173,12 @@ def expand_hosts(node_list: Column) -> Column:
         width = F.length(a[0])
         nums = F.sequence(a[0].cast("bigint"), F.coalesce(a[1], a[0]).cast("bigint"))
         return F.when(F.size(a) == 1, F.array(F.concat(prefix, a[0]))).otherwise(
-            F.transform(nums, lambda n: F.concat(prefix, F.lpad(n.cast("string"), width, "0")))
+            F.transform(
+                nums,
+                lambda n: F.concat(
+                    prefix, F.lpad(n.cast("string"), F.greatest(width, F.length(n.cast("string"))), "0")
+                ),
+            )
         )
 
     def item_hosts(x: Column) -> Column:

@@ -425,3 +425,42 @@ def distinct_users_approx(jobs: JobSource, rsd: float = 0.01) -> DataFrame:
         .select("account_key", "jobs", F.col("users_approx").cast("bigint").alias("users_approx"))
         .orderBy(F.col("account_key").asc_nulls_first())
     )
+
+
+def usage_anomaly_detection(jobs: JobSource, baseline_months: int = 6, min_active: int = 3, sigmas: float = 3.0) -> DataFrame:
+    """Account-months whose CPU hours jump far above the account's recent months.
+
+    Monthly hours are summed per account key and month of the job's end. Each
+    month's total is copied forward to serve as baseline for the next
+    ``baseline_months`` months, so the baseline statistics are plain grouped
+    sums (months without jobs count 0); no window spans an account's history.
+    """
+    j = jobs.current(["account", "cpu_hours", "end_ts"]).where(F.col("end_ts").isNotNull())
+    monthly = j.groupBy(
+        norm("account").alias("account_key"), F.trunc(F.col("end_ts").cast("date"), "month").alias("month")
+    ).agg(F.sum(F.coalesce(F.col("cpu_hours"), F.lit(0))).cast("decimal(18,4)").alias("h"))
+    spread = monthly.select(
+        "account_key",
+        F.explode(F.array(*[F.add_months("month", k) for k in range(1, baseline_months + 1)])).alias("month"),
+        "h",
+    )
+    base = spread.groupBy("account_key", "month").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.sum("h").alias("s"),
+        F.sum(F.col("h") * F.col("h")).alias("q"),
+    )
+    from cpuledger.operators.joins import join_null_safe
+
+    both = join_null_safe(monthly, base, ["account_key", "month"])
+    n = float(baseline_months)
+    mean = F.col("s").cast("double") / F.lit(n)
+    var = F.col("q").cast("double") / F.lit(n) - mean * mean
+    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    return (
+        both.where((F.col("active") >= min_active) & (F.col("h").cast("double") > mean + F.lit(sigmas) * sd))
+        .select(
+            "account_key", "month", F.col("h").cast("double").alias("cpu_hours"),
+            mean.alias("baseline_mean"), sd.alias("baseline_sd"),
+        )
+        .orderBy(F.col("account_key").asc_nulls_first(), "month")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.operators import aggregates, filters, joins, ordering
 from cpuledger.operators.current import JobSource, current_jobs
-from cpuledger.plans import audits, batch, export, operators, reports, snapshot, timeline, usage
+from cpuledger.plans import audits, batch, export, graph, models, operators, reports, sketches, snapshot, timeline, usage
 from cpuledger.streaming import feed as feed_streams
 from cpuledger.session import work_dir
 from cpuledger.sources.tables import load_tables, read_table
@@ -412,6 +412,33 @@ def streaming_hourly_partition_usage(spark: SparkSession, data_dir: str) -> Data
     ).parquet(f"{base}/hours")
 
 
+# Patterns and predictions.
+
+HEAVY_HITTER_SHARE = 0.01
+# Jobs submitted before this instant train the models; later ones are predicted.
+MODEL_CUT = "2018-07-01 00:00:00"
+
+
+def usage_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.usage_anomaly_detection(feed(spark, data_dir))
+
+
+def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.collaboration_groups(spark, feed(spark, data_dir))
+
+
+def heavy_hitter_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_users_approx(feed(spark, data_dir), HEAVY_HITTER_SHARE)
+
+
+def runtime_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.runtime_prediction(feed(spark, data_dir), MODEL_CUT)
+
+
+def job_failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.job_failure_prediction(feed(spark, data_dir), MODEL_CUT)
+
+
 def reference_params() -> dict[str, str]:
     """The parameters above, as the reference SQL files name them."""
     return {

@@ -102,14 +102,10 @@ def read_jdbc(
     if name != "job_records" or partition_column is None:
         return _jdbc_cast(reader.option("dbtable", table).load(), schema, name)
     if bounds is None:
-        row = (
-            reader.option(
-                "query",
-                f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}",
-            )
-            .load()
-            .first()
-        )
+        # MIN and MAX are pushed down to the database: one row comes back.
+        whole = reader.option("dbtable", table).option("pushDownAggregate", "true").load()
+        col = next(c for c in whole.columns if c.lower() == partition_column.lower())
+        row = whole.agg(F.min(col), F.max(col)).first()
         lo, hi = (row[0], row[1]) if row is not None else (None, None)
         bounds = (int(lo), int(hi)) if lo is not None else (0, 0)
     df = (

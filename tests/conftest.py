@@ -84,3 +84,17 @@ def duckdb_rows(data_dir: str, sql: str):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
+
+
+def table_dir(name: str) -> str:
+    """One of the test-table folders (sf0.001, sf0.01, sf0.1, odd)."""
+    return os.path.join(data_root(), name)
+
+
+def reference_names() -> list[str]:
+    """Queries that have a reference SQL file and a ready-to-run job."""
+    from cpuledger import runs
+
+    folder = os.path.join(ROOT, "cpuledger", "plans", "sql")
+    names = sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))
+    return [n for n in names if hasattr(runs, n)]
