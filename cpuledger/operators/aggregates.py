@@ -49,15 +49,20 @@ def labelled_totals(
 ) -> DataFrame:
     """One row per group: the summed ``hours`` and the picked ``labels``.
 
-    ``rows`` may already be partial sums; the label weight of a combination is
+    ``rows`` should already be partial sums (a few rows per label combination);
+    the label weight of a combination is
     the sum of its rows' hours with nulls as 0. Output columns: the key names,
     the labels, ``_total`` (unrounded, null when every value is null) and any
     ``extra`` aggregates, which are computed over the combination rows.
     """
     key_names = [k for k, _ in keys]
-    combos = rows.groupBy(*[c.alias(k) for k, c in keys], *labels).agg(
-        F.sum(hours).alias("_h"), *extra
-    )
+    keyed = rows
+    for k, c in keys:
+        keyed = keyed.withColumn(k, c)
+    # One exchange on the group key serves both aggregates below; the rows are
+    # partial sums already, so no map-side combining is lost.
+    keyed = keyed.repartition(*key_names)
+    combos = keyed.groupBy(*key_names, *labels).agg(F.sum(hours).alias("_h"), *extra)
     extra_names = [c for c in combos.columns if c not in key_names + list(labels) + ["_h"]]
     weight = F.lit(0) - F.coalesce(F.col("_h"), F.lit(0))
     picked = combos.groupBy(*key_names).agg(

@@ -85,15 +85,43 @@ class JobSource:
             return self.df.select(*cols)
         return current_jobs(self.df, cols)
 
-    def in_period(self, start: str, end: str, columns: Sequence[str]) -> DataFrame:
-        """Current jobs wholly inside ``[start, end]``."""
+    def current_where(self, predicate: Column, columns: Sequence[str], needs: Sequence[str] = ()) -> DataFrame:
+        """Current jobs satisfying ``predicate``, with ``columns``.
+
+        On the raw feed the predicate is first applied to the records
+        themselves: a job whose current record satisfies it has at least one
+        record that does, so only jobs with such a record (a narrow scan with
+        the predicate pushed to the Parquet reader) take part in the per-job
+        deduplication. When few jobs qualify (one login, one month) the
+        candidates are broadcast by adaptive execution and the other records
+        never reach a shuffle. ``needs`` names further columns the predicate
+        reads.
+        """
+        cols = list(dict.fromkeys(list(columns) + list(needs)))
+        if self.is_snapshot:
+            return self.df.where(predicate).select(*columns)
+        candidates = self.df.where(predicate).select(F.col("job_id").alias("_candidate"))
+        records = self.df.join(candidates, F.col("job_id") == F.col("_candidate"), "left_semi")
+        return current_jobs(records, cols).where(predicate).select(*columns)
+
+    def in_period(
+        self,
+        start: str,
+        end: str,
+        columns: Sequence[str],
+        extra: Column | None = None,
+        extra_needs: Sequence[str] = (),
+    ) -> DataFrame:
+        """Current jobs wholly inside ``[start, end]`` (and satisfying ``extra``)."""
         from cpuledger.functions.periods import bound, in_period
 
-        cols = list(dict.fromkeys(list(columns) + ["start_ts", "end_ts"]))
+        predicate = in_period(start, end)
+        if extra is not None:
+            predicate = predicate & extra
         if self.is_snapshot and "end_month" in self.df.columns:
             lo = F.trunc(bound(start), "month")
             pruned = self.df.where(
                 (F.col("end_month") >= lo) & (F.col("end_month") <= F.trunc(bound(end), "month"))
             )
-            return pruned.where(in_period(start, end)).select(*columns)
-        return self.current(cols).where(in_period(start, end)).select(*columns)
+            return pruned.where(predicate).select(*columns)
+        return self.current_where(predicate, columns, ["start_ts", "end_ts", *extra_needs])

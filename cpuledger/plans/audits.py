@@ -84,9 +84,9 @@ def orphan_job_audit(
 def boundary_crossing_jobs(jobs: JobSource, start: str, end: str) -> DataFrame:
     """Jobs overlapping the period without lying inside it, and which bound they cross."""
     lo, hi = bound(start), bound(end)
-    j = jobs.current(["job_id", "start_ts", "end_ts", "cpu_hours"])
     s, e = F.col("start_ts"), F.col("end_ts")
     crossing = s.isNotNull() & e.isNotNull() & (s < hi) & (e > lo) & ~((s >= lo) & (e <= hi))
+    j = jobs.current_where(crossing, ["job_id", "start_ts", "end_ts", "cpu_hours"])
     side = F.when((s < lo) & (e <= hi), "start").when((s >= lo) & (e > hi), "end").otherwise("both")
     return j.where(crossing).select("job_id", "start_ts", "end_ts", "cpu_hours", side.alias("side")).orderBy(
         "job_id"
@@ -256,10 +256,10 @@ def usage_reconciliation(
     """Where a period's hours go: counted, lost to the bounds, lost or multiplied by each lookup."""
     lo, hi = bound(start), bound(end)
     dims = {"account": accounts, "college": colleges, "department": departments}
-    j = jobs.current([*dims, "cpu_hours", "start_ts", "end_ts"])
     s, e = F.col("start_ts"), F.col("end_ts")
     inside = in_period(start, end)
     crossing = s.isNotNull() & e.isNotNull() & (s < hi) & (e > lo) & ~inside
+    j = jobs.current_where(inside | crossing, [*dims, "cpu_hours", "start_ts", "end_ts"])
     partial = (
         j.where(inside | crossing)
         .groupBy(inside.alias("_inside"), *[norm(d).alias(d) for d in dims])

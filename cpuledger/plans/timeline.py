@@ -44,7 +44,8 @@ def hourly_cpu_utilization(jobs: JobSource, start: str, end: str) -> DataFrame:
     lo, hi = parse_bound(start), parse_bound(end)
     if lo.minute or lo.second or lo.microsecond or hi.minute or hi.second or hi.microsecond:
         raise ValueError("the period must start and end on whole hours")
-    j = _ran(jobs.current(["partition", "cpus_req", "start_ts", "end_ts"])).where(
+    overlaps = (F.col("start_ts") < bound(end)) & (F.col("end_ts") > bound(start))
+    j = _ran(jobs.current_where(overlaps, ["partition", "cpus_req", "start_ts", "end_ts"])).where(
         F.col("cpus_req").isNotNull()
     )
     s = F.greatest(F.col("start_ts"), bound(start))

@@ -115,8 +115,11 @@ def monthly_account_usage(
     against that one month: one pass over the jobs, no per-month rescans.
     """
     m0, m1 = _month_start(first), _month_start(last)
-    j = jobs.current(["account", "cpu_hours", "start_ts", "end_ts"])
     month = F.trunc(F.col("start_ts").cast("date"), "month")
+    j = jobs.current_where(
+        (month >= F.lit(m0)) & (month <= F.lit(m1)) & F.col("end_ts").isNotNull(),
+        ["account", "cpu_hours", "start_ts", "end_ts"],
+    )
     inside = j.where(
         F.col("end_ts").isNotNull()
         & (F.col("end_ts") <= F.add_months(month, 1).cast("timestamp_ntz"))
@@ -140,8 +143,11 @@ def fiscal_year_college_usage(
     A job can only lie inside the fiscal year it starts in; it counts there when
     it also ends by the next 1 July.
     """
-    j = jobs.current(["college", "cpu_hours", "start_ts", "end_ts"])
     year = F.year("start_ts") - F.when(F.month("start_ts") < 7, 1).otherwise(0)
+    j = jobs.current_where(
+        (year >= F.lit(int(first_year))) & (year <= F.lit(int(last_year))) & F.col("end_ts").isNotNull(),
+        ["college", "cpu_hours", "start_ts", "end_ts"],
+    )
     next_july = F.make_timestamp_ntz(year + 1, F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     inside = j.where(
         F.col("end_ts").isNotNull()
@@ -279,9 +285,9 @@ def _shift_back(start: str, end: str) -> str:
 def account_usage_change(jobs: JobSource, start: str, end: str) -> DataFrame:
     """Each account's hours in the period against the equally long period before."""
     before_start = _shift_back(start, end)
-    j = jobs.current(["account", "cpu_hours", "start_ts", "end_ts"])
     now = in_period(start, end)
     before = in_period(before_start, start)
+    j = jobs.current_where(now | before, ["account", "cpu_hours", "start_ts", "end_ts"])
     out = (
         j.where(now | before)
         .groupBy(norm("account").alias("account_key"))
