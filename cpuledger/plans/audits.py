@@ -58,23 +58,35 @@ def orphan_job_audit(
     jobs: JobSource, accounts: DataFrame, colleges: DataFrame, departments: DataFrame,
     start: str, end: str,
 ) -> DataFrame:
-    """Job keys of the period that no lookup table knows, with the hours dropped."""
+    """Job keys of the period that no lookup table knows, with the hours dropped.
+
+    One pass: the period's jobs are summed per (account, college, department)
+    key triple, each triple is matched against the three lookups' keys
+    (broadcast, size-checked), and the unmatched keys are exploded into one row
+    per dimension before the final grouping.
+    """
     parse_bound(start), parse_bound(end)
     dims = {"account": accounts, "college": colleges, "department": departments}
-    partial = (
+    groups = (
         jobs.in_period(start, end, [*dims, "cpu_hours"])
         .groupBy(*[norm(d).alias(d) for d in dims])
         .agg(F.count(F.lit(1)).alias("jobs"), F.sum("cpu_hours").alias("cpu_hours"))
     )
-    parts = []
     for dim, table in dims.items():
-        per_key = partial.groupBy(F.col(dim).alias("key_value")).agg(
-            F.sum("jobs").alias("jobs"), F.sum("cpu_hours").alias("cpu_hours")
+        known = bounded_broadcast(
+            _lookup_keys(table).select(F.col("_key").alias(f"_{dim}_key"), F.lit(True).alias(f"_{dim}_known"))
         )
-        known = bounded_broadcast(_lookup_keys(table).select("_key"))
-        orphan = per_key.join(known, per_key["key_value"] == known["_key"], "left_anti")
-        parts.append(orphan.select(F.lit(dim).alias("dimension"), "key_value", "jobs", "cpu_hours"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        groups = groups.join(known, groups[dim] == known[f"_{dim}_key"], "left")
+    orphans = F.array(*[
+        F.when(F.col(f"_{dim}_known").isNull(), F.struct(F.lit(dim).alias("dimension"), F.col(dim).alias("key_value")))
+        for dim in dims
+    ])
+    out = (
+        groups.select(F.explode(orphans).alias("o"), "jobs", "cpu_hours")
+        .where(F.col("o").isNotNull())
+        .groupBy("o.dimension", "o.key_value")
+        .agg(F.sum("jobs").alias("jobs"), F.sum("cpu_hours").alias("cpu_hours"))
+    )
     return out.select(
         "dimension", "key_value", F.col("jobs").cast("bigint").alias("jobs"),
         F.col("cpu_hours").cast("decimal(28,4)").alias("cpu_hours"),
@@ -253,39 +265,50 @@ def usage_reconciliation(
     jobs: JobSource, accounts: DataFrame, colleges: DataFrame, departments: DataFrame,
     start: str, end: str,
 ) -> DataFrame:
-    """Where a period's hours go: counted, lost to the bounds, lost or multiplied by each lookup."""
+    """Where a period's hours go: counted, lost to the bounds, lost or multiplied by each lookup.
+
+    One pass: the jobs inside or crossing the period are summed per
+    (inside, account key, college key, department key); each group learns how
+    many rows of each lookup hold its key (broadcast, size-checked); a single
+    aggregate then forms all eight measures, which are unpivoted into rows.
+    """
     lo, hi = bound(start), bound(end)
     dims = {"account": accounts, "college": colleges, "department": departments}
     s, e = F.col("start_ts"), F.col("end_ts")
     inside = in_period(start, end)
     crossing = s.isNotNull() & e.isNotNull() & (s < hi) & (e > lo) & ~inside
     j = jobs.current_where(inside | crossing, [*dims, "cpu_hours", "start_ts", "end_ts"])
-    partial = (
+    groups = (
         j.where(inside | crossing)
         .groupBy(inside.alias("_inside"), *[norm(d).alias(d) for d in dims])
         .agg(F.count(F.lit(1)).alias("jobs"), F.sum("cpu_hours").alias("cpu_hours"))
     )
-
-    def measure(name: str, rows: DataFrame, hours: Column) -> DataFrame:
-        return rows.agg(
-            F.coalesce(F.sum("jobs"), F.lit(0)).cast("bigint").alias("jobs"),
-            F.coalesce(F.sum(hours), F.lit(0)).cast("decimal(38,4)").alias("cpu_hours"),
-        ).select(F.lit(name).alias("measure"), "jobs", "cpu_hours")
-
-    ins = partial.where("_inside")
-    parts = [
-        measure("inside", ins, F.col("cpu_hours")),
-        measure("crossing", partial.where(~F.col("_inside")), F.col("cpu_hours")),
-    ]
     for dim, table in dims.items():
-        keys = bounded_broadcast(_lookup_keys(table))
-        m = ins.join(keys, ins[dim] == keys["_key"], "left")
-        parts.append(measure(f"{dim}_matched", m.where(F.col("_rows").isNotNull()), F.col("cpu_hours") * F.col("_rows")))
-        parts.append(measure(f"{dim}_unmatched", m.where(F.col("_rows").isNull()), F.col("cpu_hours")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keys = bounded_broadcast(
+            _lookup_keys(table).select(F.col("_key").alias(f"_{dim}_key"), F.col("_rows").alias(f"_{dim}_rows"))
+        )
+        groups = groups.join(keys, groups[dim] == keys[f"_{dim}_key"], "left")
+
+    def pair(name: str, cond: Column, hours: Column) -> list[Column]:
+        return [
+            F.coalesce(F.sum(F.when(cond, F.col("jobs"))), F.lit(0)).cast("bigint").alias(f"{name}__jobs"),
+            F.coalesce(F.sum(F.when(cond, hours)), F.lit(0)).cast("decimal(38,4)").alias(f"{name}__hours"),
+        ]
+
+    ins = F.col("_inside")
+    h = F.col("cpu_hours")
+    measures = [("inside", ins, h), ("crossing", ~ins, h)]
+    for dim in dims:
+        n = F.col(f"_{dim}_rows")
+        measures.append((f"{dim}_matched", ins & n.isNotNull(), h * n))
+        measures.append((f"{dim}_unmatched", ins & n.isNull(), h))
+    totals = groups.agg(*[c for name, cond, hours in measures for c in pair(name, cond, hours)])
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(f"{name}__jobs").alias("jobs"),
+                 F.col(f"{name}__hours").alias("cpu_hours"))
+        for name, _, _ in measures
+    ])
+    return totals.select(F.explode(rows).alias("r")).select("r.measure", "r.jobs", "r.cpu_hours")
 
 
 def late_record_restatement(records: DataFrame, start: str, end: str, as_of: str) -> DataFrame:
