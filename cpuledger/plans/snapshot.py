@@ -31,6 +31,8 @@ from cpuledger.schemas import JOB_COLUMNS, JOB_RECORDS
 from cpuledger.session import checkpoint_root
 
 END_MONTH = "end_month"
+# Largest batch, in jobs, whose job numbers are pushed to the table scan as a list.
+ID_LIST_LIMIT = 20_000
 SNAPSHOT_SCHEMA = T.StructType(JOB_RECORDS.fields + [T.StructField(END_MONTH, T.DateType())])
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,10 +46,15 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
+def _layout(df: DataFrame) -> DataFrame:
+    """Spread every month over many tasks and sort each file by job number, so
+    files carry tight job_id ranges that lookups by job_id can skip on."""
+    return df.repartitionByRange(END_MONTH, "job_id").sortWithinPartitions(END_MONTH, "job_id")
+
+
 def _write_partitions(df: DataFrame, path: str) -> None:
     (
-        df.select(*JOB_COLUMNS, END_MONTH)
-        .repartition(END_MONTH)
+        _layout(df.select(*JOB_COLUMNS, END_MONTH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(END_MONTH)
@@ -81,7 +88,7 @@ def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quar
     """
     current = with_end_month(current_jobs(records))
     (
-        current.repartition(END_MONTH)
+        _layout(current)
         .write.mode("overwrite")
         .partitionBy(END_MONTH)
         .parquet(path)
@@ -112,9 +119,15 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> list:
     """
     checkpoint_root(spark)
     existing = read_snapshot(spark, path)
-    incoming = current_jobs(batch.select(*JOB_COLUMNS))
+    incoming = current_jobs(batch.select(*JOB_COLUMNS)).checkpoint()
     ids = incoming.select("job_id")
-    old = existing.join(ids, "job_id", "left_semi")
+    few = [r[0] for r in ids.limit(ID_LIST_LIMIT + 1).collect()]
+    if len(few) <= ID_LIST_LIMIT:
+        # A small batch: the job numbers go to the Parquet reader, which skips
+        # the files and row groups whose job_id range holds none of them.
+        old = existing.where(F.col("job_id").isin(few))
+    else:
+        old = existing.join(ids, "job_id", "left_semi")
     merged = with_end_month(current_jobs(old.select(*JOB_COLUMNS).unionByName(incoming)))
     touched = old.select(END_MONTH).unionByName(merged.select(END_MONTH)).distinct()
     touched = touched.checkpoint()

@@ -160,7 +160,9 @@ def expand_hosts(node_list: Column) -> Column:
     """
     items = F.regexp_extract_all(node_list, F.lit(HOST_ITEM), 0)
     whole = F.array_join(items, ",") == node_list
-    ok_item = lambda x: x.rlike(_PLAIN) | x.rlike(_BRACKET)
+
+    def ok_item(x: Column) -> Column:
+        return x.rlike(_PLAIN) | x.rlike(_BRACKET)
 
     def spans(x: Column) -> Column:
         return F.split(F.regexp_extract(x, _BRACKET, 2), ",")
