@@ -66,17 +66,21 @@ class JobSource:
     bound also prunes whole partitions.
     """
 
-    def __init__(self, df: DataFrame, is_snapshot: bool) -> None:
+    def __init__(self, df: DataFrame, is_snapshot: bool, reversed_months: Sequence = ()) -> None:
         self.df = df
         self.is_snapshot = is_snapshot
+        self.reversed_months = list(reversed_months)
 
     @classmethod
     def feed(cls, records: DataFrame) -> "JobSource":
         return cls(records, False)
 
     @classmethod
-    def snapshot(cls, jobs: DataFrame) -> "JobSource":
-        return cls(jobs, True)
+    def snapshot(cls, jobs: DataFrame, reversed_months: Sequence = ()) -> "JobSource":
+        """A current-job table; ``reversed_months`` lists the end months holding
+        records that end before they start (see
+        :func:`cpuledger.plans.snapshot.reversed_months`)."""
+        return cls(jobs, True, reversed_months)
 
     def current(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Current jobs with ``columns`` (all record columns by default)."""
@@ -119,9 +123,11 @@ class JobSource:
         if extra is not None:
             predicate = predicate & extra
         if self.is_snapshot and "end_month" in self.df.columns:
+            # A job inside the period ends in one of the period's months, unless
+            # it ends before it starts; the table lists the months holding those.
             lo = F.trunc(bound(start), "month")
-            pruned = self.df.where(
-                (F.col("end_month") >= lo) & (F.col("end_month") <= F.trunc(bound(end), "month"))
-            )
-            return pruned.where(predicate).select(*columns)
+            months = (F.col("end_month") >= lo) & (F.col("end_month") <= F.trunc(bound(end), "month"))
+            if self.reversed_months:
+                months = months | F.col("end_month").isin(*self.reversed_months)
+            return self.df.where(months).where(predicate).select(*columns)
         return self.current_where(predicate, columns, ["start_ts", "end_ts", *extra_needs])

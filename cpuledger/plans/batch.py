@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpuledger.operators.current import JobSource
 from cpuledger.plans import export, reports, snapshot
 from cpuledger.plans.audits import dimension_key_health
 from cpuledger.schemas import LOOKUP_TABLES, TABLES
@@ -41,7 +40,7 @@ def monthly_report_batch(
     _, fs = export._hadoop(spark, staging)
     try:
         snapshot.jobs_snapshot_build(spark, tables["job_records"], f"{staging}/current_jobs")
-        jobs = JobSource.snapshot(snapshot.read_snapshot(spark, f"{staging}/current_jobs"))
+        jobs = snapshot.job_source(spark, f"{staging}/current_jobs")
         planned = [
             ("account_directory", reports.account_directory(tables["accounts"], tables["people"]), None),
             ("department_directory", reports.department_directory(tables["departments"]), None),

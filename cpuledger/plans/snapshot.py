@@ -68,6 +68,37 @@ def _commit(spark: SparkSession, path: str, high: _dt.datetime | None, rows_note
     write_small_text(spark, f"{path.rstrip('/')}/_commits/{stamp}.json", body)
 
 
+_REVERSED = "_reversed_months"
+
+
+def _reversed_months_of(df: DataFrame) -> set:
+    """End months holding a record that ends before it starts."""
+    rows = df.where(F.col("end_ts") < F.col("start_ts")).select(END_MONTH).distinct().collect()
+    return {r[0] for r in rows}
+
+
+def _save_reversed(spark: SparkSession, path: str, months: set) -> None:
+    body = json.dumps(sorted(m.isoformat() for m in months if m is not None))
+    write_small_text(spark, f"{path.rstrip('/')}/{_REVERSED}/months.json", body)
+
+
+def reversed_months(spark: SparkSession, path: str) -> list[_dt.date]:
+    """Months of the table that hold records ending before they start.
+
+    Such a record can lie inside a period whose months it is not filed under,
+    so period reads add these (few) months to the ones they prune to.
+    """
+    found = read_small_texts(spark, f"{path.rstrip('/')}/{_REVERSED}")
+    return [_dt.date.fromisoformat(m) for _, text in found for m in json.loads(text)]
+
+
+def job_source(spark: SparkSession, path: str):
+    """The current-job table at ``path`` as a report input."""
+    from cpuledger.operators.current import JobSource
+
+    return JobSource.snapshot(read_snapshot(spark, path), reversed_months(spark, path))
+
+
 def last_commit(spark: SparkSession, path: str) -> _dt.datetime | None:
     """Highest ``mod_ts`` recorded by a finished build or merge of the table."""
     best = None
@@ -95,6 +126,7 @@ def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quar
     )
     if quarantine is not None:
         job_record_validation(records).write.mode("overwrite").parquet(quarantine)
+    _save_reversed(spark, path, _reversed_months_of(read_snapshot(spark, path)))
     high = read_snapshot(spark, path).agg(F.max("mod_ts")).first()[0]
     _commit(spark, path, high, "build")
     return read_snapshot(spark, path).select(*JOB_COLUMNS)
@@ -144,6 +176,8 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> list:
         if m not in months_out:
             folder = f"{path.rstrip('/')}/{END_MONTH}={m.isoformat() if m else _NULL_PARTITION}"
             spark.createDataFrame([], JOB_RECORDS).write.mode("overwrite").parquet(folder)
+    kept = {m for m in reversed_months(spark, path) if m not in set(months)}
+    _save_reversed(spark, path, kept | _reversed_months_of(out))
     return months
 
 

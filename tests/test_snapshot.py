@@ -103,3 +103,20 @@ def test_stream_college_daily_matches_batch(spark, scratch_dir):
     q.awaitTermination()
     want = feed.daily_college_rows(S.with_end_month(current_jobs(records))).drop("end_month")
     assert same(feed.read_daily(spark, os.path.join(scratch_dir, "d")), want)
+
+
+def test_period_reads_of_the_table_keep_records_that_end_before_they_start(spark, scratch_dir):
+    from cpuledger.operators.current import JobSource
+    from cpuledger.plans import reports as R
+
+    # Ends before it starts, yet lies inside the period by the containment rule.
+    odd = job_row(90, "ann", "alpha", "serial", "2017-08-10 00:00:00", "2017-06-20 00:00:00", "4",
+                  "cs", "CS", "ENG")
+    t = frames(spark, jobs=JOBS + [odd])
+    table = os.path.join(scratch_dir, "t")
+    S.jobs_snapshot_build(spark, t["job_records"], table)
+    assert [m.isoformat() for m in S.reversed_months(spark, table)] == ["2017-06-01"]
+    on_table = R.college_usage(S.job_source(spark, table), t["colleges"], "2017-07-01", "2018-07-01")
+    on_feed = R.college_usage(JobSource.feed(t["job_records"]), t["colleges"], "2017-07-01", "2018-07-01")
+    assert on_table.collect() == on_feed.collect()
+    assert on_table.collect()[0].cpu_hours == 7
