@@ -2,6 +2,6 @@
 
 from cpuledger.functions.keys import norm
 from cpuledger.functions.numbers import round_half_away
-from cpuledger.functions.periods import bound, in_period, parse_bound
+from cpuledger.functions.periods import bound, check_period, in_period, parse_bound
 
-__all__ = ["bound", "in_period", "norm", "parse_bound", "round_half_away"]
+__all__ = ["bound", "check_period", "in_period", "norm", "parse_bound", "round_half_away"]

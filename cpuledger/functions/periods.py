@@ -30,6 +30,12 @@ def parse_bound(text: str) -> _dt.datetime:
     return _dt.datetime.strptime(text, fmt)
 
 
+def check_period(start: str, end: str) -> None:
+    """Reject a period whose bounds are not well-formed dates or timestamps."""
+    parse_bound(start)
+    parse_bound(end)
+
+
 def bound(text: str) -> Column:
     """A validated bound as a wall-clock ``timestamp_ntz`` literal."""
     value = parse_bound(text)

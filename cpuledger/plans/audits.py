@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
-from cpuledger.functions.periods import bound, in_period, parse_bound
+from cpuledger.functions.periods import bound, check_period, in_period
 from cpuledger.operators.current import JobSource, current_jobs, version_order
 from cpuledger.operators.joins import bounded_broadcast
 from cpuledger.schemas import JOB_COLUMNS
@@ -22,7 +22,7 @@ ZERO_START = "1970-01-01 00:00:00"
 
 def label_disagreement_audit(jobs: JobSource, start: str, end: str) -> DataFrame:
     """Accounts whose period jobs are booked to more than one organisation tuple."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     labels = ["department", "department_report_name", "college", "institution"]
     combos = (
         jobs.in_period(start, end, ["account", *labels, "cpu_hours"])
@@ -65,7 +65,7 @@ def orphan_job_audit(
     (broadcast, size-checked), and the unmatched keys are exploded into one row
     per dimension before the final grouping.
     """
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     dims = {"account": accounts, "college": colleges, "department": departments}
     groups = (
         jobs.in_period(start, end, [*dims, "cpu_hours"])
@@ -216,7 +216,7 @@ def memory_request_summary(jobs: JobSource) -> DataFrame:
 
 def college_source_mismatch(jobs: JobSource, departments: DataFrame, start: str, end: str) -> DataFrame:
     """Period jobs whose own college differs from their department's college."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     partial = (
         jobs.in_period(start, end, ["department", "college", "cpu_hours"])
         .groupBy(norm("department").alias("department_key"), norm("college").alias("job_college_key"))
@@ -313,7 +313,7 @@ def usage_reconciliation(
 
 def late_record_restatement(records: DataFrame, start: str, end: str, as_of: str) -> DataFrame:
     """How late and superseding records changed a period's college totals after ``as_of``."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     cols = ["college", "cpu_hours", "start_ts", "end_ts"]
 
     def view(rs: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cpuledger.plans import export, reports, snapshot
 from cpuledger.plans.audits import dimension_key_health

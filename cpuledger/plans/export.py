@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cpuledger.functions.periods import parse_bound
+from cpuledger.functions.periods import check_period, parse_bound
 from cpuledger.functions.text import render_plain, render_quoted, relabel
 from cpuledger.operators.ordering import with_positions
 
@@ -312,7 +312,7 @@ def write_user_listings(
     holding a path separator are skipped and returned.
     """
     check_name_part(cluster, "cluster")
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     bad = F.col("user_key").contains("/") | F.col("user_key").contains("\\")
     skipped = sorted(r[0] for r in listings.where(bad).select("user_key").distinct().collect())
     good = listings.where(~bad)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
 from cpuledger.functions.numbers import round_half_away
-from cpuledger.functions.periods import bound, in_period, parse_bound
+from cpuledger.functions.periods import bound, check_period, in_period, parse_bound
 from cpuledger.operators.aggregates import labelled_totals
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import bounded_broadcast, join_on_key
@@ -35,7 +35,7 @@ def user_usage(
     Lookups are reduced to one row per normalised key before the (left) joins,
     so they never multiply hours; unmatched logins and accounts still appear.
     """
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     labels = ["user_id", "full_name", "account", "department", "college"]
     partial = (
         jobs.in_period(start, end, [*labels, "cpu_hours"])
@@ -55,7 +55,7 @@ def user_usage(
 
 def institution_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     """CPU hours and job counts per institution the jobs are booked to."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     partial = (
         jobs.in_period(start, end, ["institution", "cpu_hours"])
         .groupBy("institution")
@@ -72,7 +72,7 @@ def institution_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
 
 def partition_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     """CPU hours, jobs and distinct users per job queue."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     inside = jobs.in_period(start, end, ["partition", "user_id", "cpu_hours"])
     partial = inside.groupBy("partition").agg(
         F.sum("cpu_hours").alias("cpu_hours"), F.count(F.lit(1)).alias("jobs")
@@ -175,7 +175,7 @@ def fiscal_year_college_usage(
 
 def account_totals(jobs: JobSource, accounts: DataFrame, start: str, end: str) -> DataFrame:
     """Account usage rows with the unrounded total (``_total``) and key (``_key``)."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     org = ["department", "department_report_name", "college", "institution"]
     partial = (
         jobs.in_period(start, end, ["account", *org, "cpu_hours"])
@@ -215,7 +215,7 @@ def top_users_per_college(jobs: JobSource, start: str, end: str, k: int) -> Data
     Hours are summed per college and login first (map-side combined), so each
     ranking window sees one row per login, never the jobs themselves.
     """
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     sums = (
         jobs.in_period(start, end, ["college", "user_id", "cpu_hours"])
         .where(F.col("user_id").isNotNull())
@@ -259,7 +259,7 @@ def usage_rollup_hierarchy(jobs: JobSource, start: str, end: str) -> DataFrame:
     Jobs are first summed per four-key combination; the rollup (five grouping
     levels) then runs over those partial sums only.
     """
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     keys = ["institution", "college", "department", "account"]
     partial = (
         jobs.in_period(start, end, [*keys, "cpu_hours"])
@@ -307,7 +307,7 @@ def account_usage_change(jobs: JobSource, start: str, end: str) -> DataFrame:
 
 def inactive_account_usage(jobs: JobSource, accounts: DataFrame, start: str, end: str) -> DataFrame:
     """Hours charged in the period to accounts whose every row is inactive or deleted."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     row_flag = (F.col("active") == "0") | (F.col("deleted") == "1")
     flagged = (
         accounts.where(F.col("name").isNotNull())
@@ -349,7 +349,7 @@ def state_class(c: Column | str = "state") -> Column:
 
 def job_state_summary(jobs: JobSource, start: str, end: str) -> DataFrame:
     """Jobs and CPU hours per job queue and final state class in the period."""
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     inside = jobs.in_period(start, end, ["partition", "state", "cpu_hours"])
     partial = inside.groupBy("partition", "state").agg(
         F.count(F.lit(1)).alias("jobs"), F.sum("cpu_hours").alias("cpu_hours")
@@ -384,7 +384,7 @@ def queue_wait_stats(jobs: JobSource, start: str, end: str) -> DataFrame:
     group's waits at or below it), computed by ``percentile_disc``, whose
     per-group state is a count per distinct wait value, merged across tasks.
     """
-    parse_bound(start), parse_bound(end)
+    check_period(start, end)
     j = _started(jobs.in_period(start, end, ["partition", "eligible_ts", "start_ts"]))
     w = j.select(norm("partition").alias("partition_key"), wait_seconds().alias("wait_s"))
     return w.groupBy("partition_key").agg(
