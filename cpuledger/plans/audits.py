@@ -154,6 +154,13 @@ def job_record_validation(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_flagged_records(spark, records: DataFrame, path: str) -> DataFrame:
+    """Write the validation flags of the feed to a quarantine table at ``path``
+    (replacing an earlier one) and return the table as written."""
+    job_record_validation(records).write.mode("overwrite").parquet(path)
+    return spark.read.schema("job_id bigint, mod_ts timestamp_ntz, check_name string").parquet(path)
+
+
 def requeued_job_history(records: DataFrame) -> DataFrame:
     """Jobs reported more than once with different content, with superseded hours.
 

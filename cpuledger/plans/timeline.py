@@ -273,24 +273,29 @@ def user_job_sessions(jobs: JobSource, gap_minutes: float = 30.0) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("cpu_hours").alias("h")
     ).withColumn("slice", F.col("submit_ts").cast("date"))
     in_slice = Window.partitionBy("user_key", "slice").orderBy("submit_ts")
-    pts = pts.withColumn("_prev", F.lag("submit_ts").over(in_slice))
-    slices = pts.groupBy("user_key", "slice").agg(F.max("submit_ts").alias("_last"))
-    by_slice = Window.partitionBy("user_key").orderBy("slice")
-    slices = slices.withColumn("_prev_slice_last", F.lag("_last").over(by_slice))
-    pts = pts.join(slices.select("user_key", "slice", "_prev_slice_last"), ["user_key", "slice"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_last"))
-    pts = pts.withColumn(
-        "_new", F.when(prev.isNull() | (_micros(prev, F.col("submit_ts")) > F.lit(gap_us)), 1).otherwise(0)
+    prev = F.lag("submit_ts").over(in_slice)
+    pts = pts.withColumn("_first", prev.isNull()).withColumn(
+        "_gap_new", F.when(prev.isNotNull() & (_micros(prev, F.col("submit_ts")) > F.lit(gap_us)), 1).otherwise(0)
+    )
+    # One row per (login, slice): its first and last submission and the session
+    # starts inside it; a running sum over a login's slices numbers the sessions.
+    slices = pts.groupBy("user_key", "slice").agg(
+        F.min("submit_ts").alias("_t0"), F.max("submit_ts").alias("_t1"), F.sum("_gap_new").alias("_k")
     )
-    counts = pts.groupBy("user_key", "slice").agg(F.sum("_new").alias("_k"))
-    before = Window.partitionBy("user_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_k").over(before), F.lit(0)))
-    running = Window.partitionBy("user_key", "slice").orderBy("submit_ts").rowsBetween(
-        Window.unboundedPreceding, 0
+    by_slice = Window.partitionBy("user_key").orderBy("slice")
+    last_before = F.lag("_t1").over(by_slice)
+    slices = slices.withColumn(
+        "_first_new",
+        F.when(last_before.isNull() | (_micros(last_before, F.col("_t0")) > F.lit(gap_us)), 1).otherwise(0),
     )
-    pts = pts.join(counts.select("user_key", "slice", "_offset"), ["user_key", "slice"]).withColumn(
-        "_session", F.col("_offset") + F.sum("_new").over(running)
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_k") + F.col("_first_new")).over(before), F.lit(0))
     )
+    running = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    pts = pts.join(slices.select("user_key", "slice", "_first_new", "_offset"), ["user_key", "slice"])
+    is_new = F.when(F.col("_first"), F.col("_first_new")).otherwise(F.col("_gap_new"))
+    pts = pts.withColumn("_session", F.col("_offset") + F.sum(is_new).over(running))
     return (
         pts.groupBy("user_key", "_session")
         .agg(

@@ -285,7 +285,9 @@ def accounts_missing_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.job_record_validation(read_table(spark, data_dir, "job_records"))
+    return audits.quarantine_flagged_records(
+        spark, read_table(spark, data_dir, "job_records"), work_dir(spark, "quarantine")
+    )
 
 
 def requeued_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
