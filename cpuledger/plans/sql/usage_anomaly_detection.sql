@@ -4,7 +4,7 @@ monthly AS (
          CAST(sum(coalesce(cpu_hours, 0)) AS DECIMAL(18,4)) AS h
   FROM cur WHERE end_ts IS NOT NULL GROUP BY 1, 2),
 base AS (
-  SELECT m.account_key, m.month, count(b.h) AS active, sum(b.h) AS s, sum(b.h * b.h) AS q
+  SELECT m.account_key, m.month, count(b.h) AS active, sum(b.h) AS s, sum(CAST(b.h AS DECIMAL(38,4)) * CAST(b.h AS DECIMAL(38,4))) AS q
   FROM monthly m JOIN monthly b
     ON b.account_key IS NOT DISTINCT FROM m.account_key
    AND b.month >= m.month - INTERVAL 6 MONTH AND b.month < m.month
