@@ -57,16 +57,19 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     """``(node, root)`` for every node of the undirected graph ``edges(x, y)``;
     ``root`` is the least node of the node's connected part."""
     checkpoint_root(spark)
-    current = _canonical(edges).checkpoint()
+    first = current = _canonical(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Different sizes mean a change; equal sizes need the exact comparison.
+        changed = nxt_size != size or nxt.exceptAll(current).limit(1).count() > 0
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    nodes = edges.select(F.col("x").alias("node")).unionByName(edges.select(F.col("y").alias("node"))).distinct()
+    nodes = first.select(F.col("x").alias("node")).unionByName(first.select(F.col("y").alias("node"))).distinct()
     roots = current.groupBy(F.col("x").alias("node")).agg(F.min("y").alias("root"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 

@@ -79,3 +79,16 @@ def test_wider_period_never_loses_a_record(spark, draw):
     narrow = {tuple(r) for r in filter_period(t["job_records"], "2017-08-01", "2017-12-01").collect()}
     wide = {tuple(r) for r in filter_period(t["job_records"], "2017-07-01", "2018-01-01").collect()}
     assert narrow <= wide
+
+
+@SETTINGS
+@given(st.lists(job, min_size=1, max_size=40), st.randoms(use_true_random=False))
+def test_current_jobs_do_not_depend_on_feed_order(spark, draw, rnd):
+    from cpuledger.operators.current import current_jobs
+
+    rows = rows_from(draw)
+    shuffled = list(rows)
+    rnd.shuffle(shuffled)
+    a = frames(spark, jobs=rows)["job_records"]
+    b = frames(spark, jobs=shuffled + shuffled[:3])["job_records"].repartition(4)
+    assert sorted(map(repr, current_jobs(a).collect())) == sorted(map(repr, current_jobs(b).collect()))
