@@ -98,6 +98,8 @@ def read_jdbc(
     table = dbtable or name
     opts = dict(options or {})
     opts.setdefault("preferTimestampNTZ", "true")
+    # Stream rows from the database in batches instead of buffering a result.
+    opts.setdefault("fetchsize", "10000")
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
     if name != "job_records" or partition_column is None:
         return _jdbc_cast(reader.option("dbtable", table).load(), schema, name)
