@@ -313,9 +313,7 @@ def write_user_listings(
     """
     check_name_part(cluster, "cluster")
     check_period(start, end)
-    bad = F.col("user_key").contains("/") | F.col("user_key").contains("\\")
-    skipped = sorted(r[0] for r in listings.where(bad).select("user_key").distinct().collect())
-    good = listings.where(~bad)
+    good = listings
     layout = LAYOUTS["user_jobs"]
     head_lines = [
         F.concat(F.lit(f"{cluster} {layout.title} "), F.col("user_key")),
@@ -349,11 +347,15 @@ def write_user_listings(
     st, fs = _hadoop(spark, staging)
     jvm = spark.sparkContext._jvm
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    skipped = []
     for status in fs.listStatus(st):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith("user_key="):
             continue
         user = unescape(name[len("user_key="):])
+        if "/" in user or "\\" in user or user in (".", ".."):
+            skipped.append(user)
+            continue
         target = f"{out_dir.rstrip('/')}/{LAYOUTS['user_jobs'].stem}_{user}_{cluster}.csv"
         parts = sorted(
             (s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")),
@@ -366,4 +368,4 @@ def write_user_listings(
             if not fs.exists(dst):
                 fs.rename(status.getPath(), dst)
     fs.delete(st, True)
-    return skipped
+    return sorted(skipped)

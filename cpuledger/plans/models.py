@@ -28,6 +28,7 @@ from cpuledger.functions.periods import bound
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import bounded_broadcast, join_null_safe
 from cpuledger.plans.audits import memory_total_mb
+from cpuledger.session import checkpoint_root
 
 ZERO_START = "1970-01-01 00:00:00"
 SUBMISSION_COLUMNS = ["user_id", "account", "partition", "qos", "cpus_req", "memory", "time_limit", "job_name", "submit_ts"]
@@ -56,13 +57,16 @@ def runtime_prediction(jobs: JobSource, cut: str, min_support: int = 3) -> DataF
         & (F.col("start_ts") != bound(ZERO_START)) & (F.col("end_ts") >= F.col("start_ts"))
     )
     runtime = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")).cast("double") / 1e6
+    checkpoint_root(j.sparkSession)
+    # The narrow per-job features are written once; the several aggregates
+    # and size checks below then read them instead of re-deriving current jobs.
     feats = j.select(
         "job_id", "submit_ts",
         name_stem(F.col("job_name")).alias("stem"),
         F.col("time_limit"),
         norm("partition").alias("pk"),
         F.log1p(runtime).alias("lrt"),
-    )
+    ).checkpoint()
     cutoff = bound(cut)
     train = feats.where(F.col("submit_ts") < cutoff)
     test = feats.where(F.col("submit_ts") >= cutoff).select("job_id", "stem", "time_limit", "pk")
@@ -106,12 +110,16 @@ def job_failure_prediction(jobs: JobSource, cut: str, smoothing: float = 20.0) -
         F.col("state").isNotNull() & ~F.upper(F.col("state")).startswith("CANCELLED")
     )
     y = F.when(F.col("state").isin(*FAILED_STATES), 1.0).otherwise(0.0)
-    rows = j.select("job_id", "submit_ts", y.alias("y"), F.explode(_failure_features(j)).alias("p")).select(
+    checkpoint_root(j.sparkSession)
+    # One narrow row per job (label and features) is written once and read by
+    # the prior, the training aggregate and the scoring below.
+    per_job = j.select("job_id", "submit_ts", y.alias("y"), _failure_features(j).alias("fs")).checkpoint()
+    rows = per_job.select("job_id", "submit_ts", "y", F.explode("fs").alias("p")).select(
         "job_id", "submit_ts", "y", F.col("p.f").alias("f"), F.col("p.v").alias("v")
     )
     cutoff = bound(cut)
     train = rows.where(F.col("submit_ts") < cutoff)
-    prior = j.where(F.col("submit_ts") < cutoff).agg(F.avg(y)).first()[0]
+    prior = per_job.where(F.col("submit_ts") < cutoff).agg(F.avg("y")).first()[0]
     if prior is None or prior <= 0 or prior >= 1:
         prior = 0.5
     base = math.log(prior / (1 - prior))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
 from cpuledger.operators.current import JobSource
+from cpuledger.session import checkpoint_root
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
@@ -57,6 +58,9 @@ def heavy_hitter_users_approx(jobs: JobSource, phi: float = 0.01, epsilon: float
     j = jobs.current(["user_id", "cpu_hours"]).select(
         norm("user_id").alias("key"), F.coalesce(F.col("cpu_hours"), F.lit(0)).cast("double").alias("w")
     )
+    checkpoint_root(j.sparkSession)
+    # Written once: the totals and the summaries below read it twice.
+    j = j.checkpoint()
     total, positive_total = j.agg(F.sum("w"), F.sum(F.greatest(F.col("w"), F.lit(0.0)))).first()
     total, positive_total = total or 0.0, positive_total or 0.0
     # Enough counters that W+/(k+1) stays below epsilon * T.
