@@ -31,14 +31,19 @@ def _lit_replace(c: Column, old: str, new: str) -> Column:
 
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """A value as report text (null stays null)."""
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # Wall-clock text straight from the value, untouched by any time zone.
+        whole = F.substring(c.cast("string"), 1, 19)
+        micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(whole), c)
+        return F.when(micros == 0, whole).otherwise(
+            F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
+        )
+    if isinstance(dtype, T.TimestampType):
         whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        return F.when(c.isNull(), F.lit(None)).when(
-            F.date_format(c, "SSSSSS") == "000000", whole
-        ).otherwise(frac)
+        return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return c.cast("string")
     return c.cast("string")
 
 

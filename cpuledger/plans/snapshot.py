@@ -181,6 +181,11 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> list:
     return months
 
 
+def _ntz(value: _dt.datetime):
+    """A wall-clock literal, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def merge_feed(
     spark: SparkSession, path: str, records: DataFrame, pieces: int = 1
 ) -> DataFrame:
@@ -191,16 +196,16 @@ def merge_feed(
     the result is the same however the records are cut into pieces.
     """
     done = last_commit(spark, path)
-    todo = records if done is None else records.where(F.col("mod_ts") > F.lit(done).cast("timestamp_ntz"))
+    todo = records if done is None else records.where(F.col("mod_ts") > _ntz(done))
     lo, hi = todo.agg(F.min("mod_ts"), F.max("mod_ts")).first()
     if lo is not None:
         step = (hi - lo) / max(1, pieces)
         bounds = [lo + step * (i + 1) for i in range(max(1, pieces) - 1)] + [hi]
         prev = None
         for b in bounds:
-            cond = F.col("mod_ts") <= F.lit(b).cast("timestamp_ntz")
+            cond = F.col("mod_ts") <= _ntz(b)
             if prev is not None:
-                cond = cond & (F.col("mod_ts") > F.lit(prev).cast("timestamp_ntz"))
+                cond = cond & (F.col("mod_ts") > _ntz(prev))
             merge_batch(spark, path, todo.where(cond))
             _commit(spark, path, b, "merge")
             prev = b

@@ -26,6 +26,13 @@ def _micros(a: Column, b: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", a, b)
 
 
+def hour_floor(c: Column) -> Column:
+    """The clock hour a wall-clock timestamp falls in, computed without any time
+    zone (``date_trunc`` would pass the value through the session's zone)."""
+    since = _micros(bound(ZERO_START), c)
+    return F.timestamp_add("MICROSECOND", F.lit(0) - F.pmod(since, F.lit(_HOUR_US)), c)
+
+
 def _ran(j: DataFrame, strict: bool = True) -> DataFrame:
     """Jobs that actually ran: times known, a real start, end after (or at) start."""
     s, e = F.col("start_ts"), F.col("end_ts")
@@ -52,7 +59,7 @@ def hourly_cpu_utilization(jobs: JobSource, start: str, end: str) -> DataFrame:
     e = F.least(F.col("end_ts"), bound(end))
     j = j.select(norm("partition").alias("partition_key"), F.col("cpus_req").cast("bigint").alias("c"),
                  s.alias("s"), e.alias("e")).where(F.col("e") > F.col("s"))
-    hs, he = F.date_trunc("hour", "s"), F.date_trunc("hour", "e")
+    hs, he = hour_floor(F.col("s")), hour_floor(F.col("e"))
     one_hour = F.expr("INTERVAL 1 HOUR")
     same = hs == he
     # Rows of (hour, microseconds x cpus used in it, jobs touching it, step of

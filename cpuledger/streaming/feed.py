@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cpuledger.functions.keys import norm
 from cpuledger.plans import snapshot
+from cpuledger.plans.timeline import hour_floor
 from cpuledger.schemas import JOB_RECORDS
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -129,7 +130,7 @@ def hourly_partition_usage(stream: DataFrame, lateness: str = "6 hours") -> Data
     )
     return s.groupBy(
         F.window("_et", "1 hour"),
-        F.date_trunc("hour", "end_ts").alias("hour"),
+        hour_floor(F.col("end_ts")).alias("hour"),
         norm("partition").alias("partition_key"),
     ).agg(
         F.count(F.lit(1)).alias("records"),
