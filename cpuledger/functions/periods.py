@@ -42,6 +42,34 @@ def bound(text: str) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def as_utc(c: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` read as if it were UTC, as a zoned timestamp.
+
+    Built from the value's own fields, so no session time zone takes part
+    (Spark's timestamp arithmetic on ``timestamp_ntz`` passes values through the
+    session zone, which moves wall-clock times that fall in a daylight-saving gap).
+    """
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
+    )
+
+
+def wall_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp."""
+    return F.unix_micros(as_utc(c))
+
+
+def micros_between(a: Column, b: Column) -> Column:
+    """Microseconds from wall-clock time ``a`` to ``b`` (negative if ``b`` is earlier)."""
+    return wall_micros(b) - wall_micros(a)
+
+
+def hour_floor(c: Column) -> Column:
+    """The clock hour a wall-clock timestamp falls in."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def in_period(start: str, end: str, start_col: str = "start_ts", end_col: str = "end_ts") -> Column:
     """Predicate: the job lies wholly inside ``[start, end]``, bounds included."""
     return (F.col(start_col) >= bound(start)) & (F.col(end_col) <= bound(end))

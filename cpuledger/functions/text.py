@@ -34,7 +34,7 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         # Wall-clock text straight from the value, untouched by any time zone.
         whole = F.substring(c.cast("string"), 1, 19)
-        micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(whole), c)
+        micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint") % F.lit(1_000_000)
         return F.when(micros == 0, whole).otherwise(
             F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
         )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
-from cpuledger.functions.periods import bound
+from cpuledger.functions.periods import bound, micros_between
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import bounded_broadcast, join_null_safe
 from cpuledger.plans.audits import memory_total_mb
@@ -56,7 +56,7 @@ def runtime_prediction(jobs: JobSource, cut: str, min_support: int = 3) -> DataF
         F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
         & (F.col("start_ts") != bound(ZERO_START)) & (F.col("end_ts") >= F.col("start_ts"))
     )
-    runtime = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")).cast("double") / 1e6
+    runtime = micros_between(F.col("start_ts"), F.col("end_ts")).cast("double") / 1e6
     checkpoint_root(j.sparkSession)
     # The narrow per-job features are written once; the several aggregates
     # and size checks below then read them instead of re-deriving current jobs.

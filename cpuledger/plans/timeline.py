@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
-from cpuledger.functions.periods import bound, parse_bound
+from cpuledger.functions.periods import bound, hour_floor, micros_between, parse_bound, wall_micros
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import join_null_safe
 
@@ -21,16 +21,7 @@ ZERO_START = "1970-01-01 00:00:00"
 _HOUR_US = 3_600_000_000
 
 
-def _micros(a: Column, b: Column) -> Column:
-    """Microseconds from ``a`` to ``b``."""
-    return F.timestamp_diff("MICROSECOND", a, b)
-
-
-def hour_floor(c: Column) -> Column:
-    """The clock hour a wall-clock timestamp falls in, computed without any time
-    zone (``date_trunc`` would pass the value through the session's zone)."""
-    since = _micros(bound(ZERO_START), c)
-    return F.timestamp_add("MICROSECOND", F.lit(0) - F.pmod(since, F.lit(_HOUR_US)), c)
+_micros = micros_between
 
 
 def _ran(j: DataFrame, strict: bool = True) -> DataFrame:
@@ -144,7 +135,7 @@ def peak_concurrent_cpus(jobs: JobSource) -> DataFrame:
     )
     cand = levels.unionByName(midnight).where(F.col("level") > 0)
     best = cand.groupBy("partition_key", "day").agg(
-        F.max(F.struct(F.col("level"), (F.lit(0) - _micros(bound(ZERO_START), F.col("t"))).alias("neg"),
+        F.max(F.struct(F.col("level"), (F.lit(0) - wall_micros(F.col("t"))).alias("neg"),
                        F.col("t"))).alias("b")
     )
     return best.select(

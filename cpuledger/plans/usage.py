@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
 from cpuledger.functions.numbers import round_half_away
-from cpuledger.functions.periods import bound, check_period, in_period, parse_bound
+from cpuledger.functions.periods import bound, check_period, in_period, micros_between, parse_bound
 from cpuledger.operators.aggregates import labelled_totals
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import bounded_broadcast, join_on_key
@@ -366,7 +366,7 @@ ZERO_START = "1970-01-01 00:00:00"
 
 def wait_seconds() -> Column:
     """Queue wait: start minus eligible time, in whole seconds."""
-    return F.timestamp_diff("SECOND", F.col("eligible_ts"), F.col("start_ts"))
+    return (micros_between(F.col("eligible_ts"), F.col("start_ts")) / F.lit(1_000_000)).cast("bigint")
 
 
 def _started(j: DataFrame) -> DataFrame:

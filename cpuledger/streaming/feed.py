@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cpuledger.functions.keys import norm
 from cpuledger.plans import snapshot
-from cpuledger.plans.timeline import hour_floor
+from cpuledger.functions.periods import as_utc, hour_floor
 from cpuledger.schemas import JOB_RECORDS
 
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,7 +120,7 @@ def hourly_partition_usage(stream: DataFrame, lateness: str = "6 hours") -> Data
     arrive after their hour was closed are not in this output; the current-job
     table and the daily college usage take them into account.
     """
-    event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("end_ts")))
+    event_time = as_utc(F.col("end_ts"))
     s = (
         stream.where(F.col("end_ts").isNotNull())
         .withColumn("_et", event_time)
