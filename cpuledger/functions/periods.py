@@ -42,22 +42,41 @@ def bound(text: str) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def as_utc(c: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` read as if it were UTC, as a zoned timestamp.
+def wall_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock ``timestamp_ntz``.
 
-    Built from the value's own fields, so no session time zone takes part
-    (Spark's timestamp arithmetic on ``timestamp_ntz`` passes values through the
-    session zone, which moves wall-clock times that fall in a daylight-saving gap).
+    Computed from the value's own date and clock fields, so no session time
+    zone takes part (Spark's timestamp arithmetic on ``timestamp_ntz`` passes
+    values through the session zone, which moves wall-clock times that fall in
+    a daylight-saving gap).
     """
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
+    days = F.datediff(c.cast("date"), F.lit(_dt.date(1970, 1, 1)))
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days.cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
     )
 
 
-def wall_micros(c: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp."""
-    return F.unix_micros(as_utc(c))
+def from_wall_micros(x: Column) -> Column:
+    """The wall-clock ``timestamp_ntz`` lying ``x`` microseconds after 1970-01-01."""
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(x / day_us)
+    rest = x - days * day_us
+    day = F.date_add(F.lit(_dt.date(1970, 1, 1)), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / F.lit(3_600_000_000)).cast("int"),
+        F.pmod((rest / F.lit(60_000_000)).cast("bigint"), F.lit(60)).cast("int"),
+        (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )
+
+
+def as_utc(c: Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` read as if it were UTC, as a zoned timestamp."""
+    return F.timestamp_micros(wall_micros(c))
 
 
 def micros_between(a: Column, b: Column) -> Column:

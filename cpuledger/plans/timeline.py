@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
-from cpuledger.functions.periods import bound, hour_floor, micros_between, parse_bound, wall_micros
+from cpuledger.functions.periods import bound, from_wall_micros, micros_between, parse_bound, wall_micros
 from cpuledger.operators.current import JobSource
 from cpuledger.operators.joins import join_null_safe
 
@@ -46,31 +46,33 @@ def hourly_cpu_utilization(jobs: JobSource, start: str, end: str) -> DataFrame:
     j = _ran(jobs.current_where(overlaps, ["partition", "cpus_req", "start_ts", "end_ts"])).where(
         F.col("cpus_req").isNotNull()
     )
-    s = F.greatest(F.col("start_ts"), bound(start))
-    e = F.least(F.col("end_ts"), bound(end))
+    # All per-job arithmetic is on wall-clock microseconds (longs); only the
+    # output rows are turned back into clock hours.
+    s = wall_micros(F.greatest(F.col("start_ts"), bound(start)))
+    e = wall_micros(F.least(F.col("end_ts"), bound(end)))
     j = j.select(norm("partition").alias("partition_key"), F.col("cpus_req").cast("bigint").alias("c"),
                  s.alias("s"), e.alias("e")).where(F.col("e") > F.col("s"))
-    hs, he = hour_floor(F.col("s")), hour_floor(F.col("e"))
-    one_hour = F.expr("INTERVAL 1 HOUR")
+    hour = F.lit(_HOUR_US)
+    hs = F.col("s") - F.pmod(F.col("s"), hour)
+    he = F.col("e") - F.pmod(F.col("e"), hour)
     same = hs == he
     # Rows of (hour, microseconds x cpus used in it, jobs touching it, step of
     # cpus, step of jobs); steps start the full hours and stop after them.
     first = F.struct(hs.alias("hour"),
-                     (F.when(same, _micros(F.col("s"), F.col("e")))
-                      .otherwise(_micros(F.col("s"), hs + one_hour)) * F.col("c")).alias("us"),
+                     (F.when(same, F.col("e") - F.col("s")).otherwise(hs + hour - F.col("s")) * F.col("c")).alias("us"),
                      F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("dc"), F.lit(0).alias("dn"))
-    last = F.struct(he.alias("hour"), (_micros(he, F.col("e")) * F.col("c")).alias("us"),
+    last = F.struct(he.alias("hour"), ((F.col("e") - he) * F.col("c")).alias("us"),
                     F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("dc"), F.lit(0).alias("dn"))
-    up = F.struct((hs + one_hour).alias("hour"), F.lit(0).cast("bigint").alias("us"),
+    up = F.struct((hs + hour).alias("hour"), F.lit(0).cast("bigint").alias("us"),
                   F.lit(0).alias("n"), F.col("c").alias("dc"), F.lit(1).alias("dn"))
     down = F.struct(he.alias("hour"), F.lit(0).cast("bigint").alias("us"),
                     F.lit(0).alias("n"), (F.lit(0) - F.col("c")).alias("dc"), F.lit(-1).alias("dn"))
-    empty = F.array().cast("array<struct<hour:timestamp_ntz,us:bigint,n:int,dc:bigint,dn:int>>")
+    empty = F.array().cast("array<struct<hour:bigint,us:bigint,n:int,dc:bigint,dn:int>>")
     parts = F.when(same, F.array(first)).otherwise(
         F.concat(
             F.array(first),
             F.when(F.col("e") > he, F.array(last)).otherwise(empty),
-            F.when(he > hs + one_hour, F.array(up, down)).otherwise(empty),
+            F.when(he > hs + hour, F.array(up, down)).otherwise(empty),
         )
     )
     rows = j.select("partition_key", F.explode(parts).alias("r")).select("partition_key", "r.*")
@@ -79,9 +81,7 @@ def hourly_cpu_utilization(jobs: JobSource, start: str, end: str) -> DataFrame:
     )
     # Every hour between a queue's first and last row, so steps carry across quiet hours.
     span = per_hour.groupBy("partition_key").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    hours = span.select(
-        "partition_key", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
+    hours = span.select("partition_key", F.explode(F.sequence("h0", "h1", F.lit(_HOUR_US))).alias("hour"))
     full = join_null_safe(hours, per_hour, ["partition_key", "hour"], "left").na.fill(
         0, ["us", "n", "dc", "dn"]
     )
@@ -90,7 +90,7 @@ def hourly_cpu_utilization(jobs: JobSource, start: str, end: str) -> DataFrame:
     use_us = F.col("us") + F.col("rate") * F.lit(_HOUR_US)
     jobs_n = F.col("n") + F.col("inner")
     return (
-        full.select("hour", "partition_key", jobs_n.cast("bigint").alias("jobs"),
+        full.select(from_wall_micros(F.col("hour")).alias("hour"), "partition_key", jobs_n.cast("bigint").alias("jobs"),
                     (use_us.cast("double") / F.lit(float(_HOUR_US))).alias("cpu_hours"))
         .where(F.col("cpu_hours") > 0)
         .orderBy("hour", F.col("partition_key").asc_nulls_first())
@@ -269,22 +269,22 @@ def user_job_sessions(jobs: JobSource, gap_minutes: float = 30.0) -> DataFrame:
     )
     pts = j.groupBy(norm("user_id").alias("user_key"), "submit_ts").agg(
         F.count(F.lit(1)).alias("n"), F.sum("cpu_hours").alias("h")
-    ).withColumn("slice", F.col("submit_ts").cast("date"))
+    ).withColumn("slice", F.col("submit_ts").cast("date")).withColumn("_us", wall_micros(F.col("submit_ts")))
     in_slice = Window.partitionBy("user_key", "slice").orderBy("submit_ts")
-    prev = F.lag("submit_ts").over(in_slice)
+    prev = F.lag("_us").over(in_slice)
     pts = pts.withColumn("_first", prev.isNull()).withColumn(
-        "_gap_new", F.when(prev.isNotNull() & (_micros(prev, F.col("submit_ts")) > F.lit(gap_us)), 1).otherwise(0)
+        "_gap_new", F.when(prev.isNotNull() & (F.col("_us") - prev > F.lit(gap_us)), 1).otherwise(0)
     )
     # One row per (login, slice): its first and last submission and the session
     # starts inside it; a running sum over a login's slices numbers the sessions.
     slices = pts.groupBy("user_key", "slice").agg(
-        F.min("submit_ts").alias("_t0"), F.max("submit_ts").alias("_t1"), F.sum("_gap_new").alias("_k")
+        F.min("_us").alias("_t0"), F.max("_us").alias("_t1"), F.sum("_gap_new").alias("_k")
     )
     by_slice = Window.partitionBy("user_key").orderBy("slice")
     last_before = F.lag("_t1").over(by_slice)
     slices = slices.withColumn(
         "_first_new",
-        F.when(last_before.isNull() | (_micros(last_before, F.col("_t0")) > F.lit(gap_us)), 1).otherwise(0),
+        F.when(last_before.isNull() | (F.col("_t0") - last_before > F.lit(gap_us)), 1).otherwise(0),
     )
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn(
