@@ -73,18 +73,17 @@ def institution_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
 def partition_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     """CPU hours, jobs and distinct users per job queue."""
     check_period(start, end)
-    inside = jobs.in_period(start, end, ["partition", "user_id", "cpu_hours"])
-    partial = inside.groupBy("partition").agg(
-        F.sum("cpu_hours").alias("cpu_hours"), F.count(F.lit(1)).alias("jobs")
+    # One partial aggregate per (queue spelling, login) feeds both the labelled
+    # totals and the distinct-login count.
+    partial = (
+        jobs.in_period(start, end, ["partition", "user_id", "cpu_hours"])
+        .groupBy("partition", norm("user_id").alias("_u"))
+        .agg(F.sum("cpu_hours").alias("cpu_hours"), F.count(F.lit(1)).alias("jobs"))
     )
     out = labelled_totals(
         partial, [("_key", norm("partition"))], ["partition"], extra=[F.sum("jobs").alias("jobs")]
     )
-    users = (
-        inside.select(norm("partition").alias("_key"), norm("user_id").alias("_u"))
-        .groupBy("_key")
-        .agg(F.count_distinct("_u").alias("users"))
-    )
+    users = partial.groupBy(norm("partition").alias("_key")).agg(F.count_distinct("_u").alias("users"))
     return (
         out.join(users, out["_key"].eqNullSafe(users["_key"]), "left")
         .select(
