@@ -120,3 +120,33 @@ def test_period_reads_of_the_table_keep_records_that_end_before_they_start(spark
     on_feed = R.college_usage(JobSource.feed(t["job_records"]), t["colleges"], "2017-07-01", "2018-07-01")
     assert on_table.collect() == on_feed.collect()
     assert on_table.collect()[0].cpu_hours == 7
+
+
+def test_hourly_queue_stream_emits_closed_hours_once(spark, scratch_dir):
+    # Made-up feed drops: each list is one file the feed writes, in arrival order.
+    def rec(jid, end, hours, queue="serial"):
+        return job_row(jid, "ann", "alpha", queue, "2017-07-01 09:00:00", f"2017-07-01 {end}", hours,
+                       "cs", "CS", "ENG", mod_ts=f"2017-07-01 {end}")
+
+    drops = [
+        [rec(1, "10:05:00", "1"), rec(2, "11:10:00", "2"), rec(2, "11:10:00", "2"), rec(3, "11:20:00", "4", "GPU ")],
+        [rec(4, "20:00:00", "8"), rec(5, "10:30:00", "16")],
+        [rec(6, "10:45:00", "32"), rec(7, "21:00:00", "64")],
+        [rec(8, "10:50:00", "128"), rec(9, "22:00:00", "256")],
+    ]
+    folder = os.path.join(scratch_dir, "drops")
+    for i, rows in enumerate(drops):
+        frames(spark, jobs=rows)["job_records"].coalesce(1).write.parquet(os.path.join(folder, f"drop-{i}"))
+    out, ck = os.path.join(scratch_dir, "hours"), os.path.join(scratch_dir, "ck")
+    stream = feed.feed_stream(spark, folder + "/*/*.parquet", max_files_per_trigger=1)
+    feed.run_hourly_partition_usage(stream, out, ck, lateness="6 hours", available_now=True).awaitTermination()
+    got = sorted((str(r.hour), r.partition_key, r.records, str(r.cpu_hours)) for r in spark.read.parquet(out).collect())
+    # Hours 10 and 11 close (and are emitted) with the third drop, which still
+    # counts job 6; job 8 arrives after hour 10 was emitted and is left out, and
+    # hour 10 is not emitted again. The repeat of job 2 counts once. Later hours
+    # are still open.
+    assert got == [
+        ("2017-07-01 10:00:00", "serial", 3, "49.0000"),
+        ("2017-07-01 11:00:00", "gpu", 1, "4.0000"),
+        ("2017-07-01 11:00:00", "serial", 1, "2.0000"),
+    ]
