@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The reference deployment's legacy organisation token and its new name.
+# The legacy organisation token of the original deployment, and its new name.
 LEGACY_TOKEN = "a2c2"
 NEW_NAME = "ARC"
 

@@ -9,7 +9,7 @@ stem: the name with every run of digits replaced by ``#`` (``run_12.sh`` and
 * Run time: the median log run time of training jobs with the same stem and
   time limit (at least ``min_support`` of them), else of the same time limit,
   else of the same job queue, else of all training jobs. The median minimises
-  the mean absolute error of log run times, the measure used to judge it.
+  the mean absolute error of log run times, the measure it is evaluated by.
 * Failure: a naive-Bayes score. For each submission feature the training
   failure rate of its value is smoothed towards the overall rate and turned
   into a log-odds offset; a job's score is the overall log-odds plus its
