@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpuledger.llm import byte_bpe, decontamination, line_rules, quality, secret_scan, token_files, toxicity
+from cpuledger.llm import (
+    byte_bpe,
+    decontamination,
+    line_rules,
+    ngram_join,
+    quality,
+    secret_scan,
+    token_files,
+    toxicity,
+)
 from cpuledger.llm.samples import labelled_sample
 from cpuledger.session import work_dir
 
@@ -117,3 +126,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         secret_scan.span_list(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"),
     )
+
+
+def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word runs."""
+    return ngram_join.link_documents(table(spark, data_dir, "documents"))
