@@ -22,9 +22,11 @@ Columns = dict[str, pa.Array]
 
 
 def parts(batch: pa.RecordBatch, column: str, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in consecutive parts of about ``part_bytes`` (texts) or
-    as many items (lists) of ``column``, at least a row each."""
+    """``batch`` in consecutive parts of about ``part_bytes`` (texts,
+    or structs with a ``text``) or as many items (lists) of ``column``, at least a row each."""
     values = batch.column(column)
+    if pa.types.is_struct(values.type):
+        values = values.field("text")
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // part_bytes

@@ -17,6 +17,7 @@ from cpuledger.llm import (
     line_rules,
     ngram_join,
     quality,
+    repeats,
     secret_scan,
     token_files,
     toxicity,
@@ -34,7 +35,7 @@ def vocabulary_file(name: str) -> str:
 
 
 #: Most labelled documents that a classifier is fitted on.
-SAMPLE_SIZE = 10_000
+SAMPLE_SIZE = 6_000
 
 
 def _fold(parts: int) -> Column:
@@ -131,3 +132,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their four-word runs."""
     return ngram_join.link_documents(table(spark, data_dir, "documents"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of twenty words or more that stand earlier in the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
