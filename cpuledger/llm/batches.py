@@ -99,7 +99,7 @@ class PieceMemory:
     it starts anew, so its memory stays bounded and its answers are the same.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
