@@ -1,9 +1,11 @@
 """Total orders and consecutive positions.
 
 Positions 1..n are assigned without moving all rows into one task: the rows are
-range-partitioned and sorted, each sorted partition is counted, and a row's
-position is the number of rows in earlier partitions plus its index within its
-own partition. Only one count per partition reaches the Spark driver.
+range-partitioned and sorted once and written to the checkpoint folder with
+their place, each sorted partition is counted, and a row's position is the
+number of rows in earlier partitions plus its index within its own. Counts and
+rows come from the same written sort: a second run of it may be cut into other
+partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpuledger.functions.keys import norm
+from cpuledger.session import checkpoint_root
 
 # monotonically_increasing_id puts the partition id above the lower 33 bits.
 _ROW_BITS = 33
@@ -27,10 +30,12 @@ def with_positions(
     With ``order=None`` the rows keep the order ``df`` already has (a DataFrame
     ending in a sort, or a single file read in file order).
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order) if order is not None else df
     tagged = (
         ordered.withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cpuledger.plans import export, reports, snapshot
 from cpuledger.plans.audits import dimension_key_health
@@ -53,11 +53,12 @@ def monthly_report_batch(
         for name, report, user in planned:
             layout = export.LAYOUTS[name]
             file_name = export.report_file_name(name, cluster, user)
+            seen = Observation()
             export.write_report(
                 spark, name, report, f"{staging}/files", cluster,
-                start if layout.period else None, end if layout.period else None, user, old, new,
+                start if layout.period else None, end if layout.period else None, user, old, new, seen,
             )
-            written.append((file_name, report.count()))
+            written.append((file_name, seen.get["data_lines"]))
         for file_name, _ in written:
             export.replace_file(spark, f"{staging}/files/{file_name}", f"{out_dir.rstrip('/')}/{file_name}")
     finally:

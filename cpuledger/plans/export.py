@@ -3,8 +3,9 @@
 A document is a DataFrame of ``(position, line)``: the title, an optional period
 line, an optional blank line, the headings, then one line per report row in
 report order. It is written as ``<stem>_<cluster>.csv``, replacing any earlier
-file: the lines are written to a staging folder next to the target and the
-finished file is then renamed onto the target in one step.
+file: tasks write the sorted lines side by side to a staging folder next to the
+target, the parts are joined in order into one file, and that is renamed onto
+the target in one step.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,32 +183,58 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
-    """Write ``(position, line)`` rows as one text file at ``path``, replacing it.
+    """Write ``(position, line)`` rows as one text file at ``path``, replacing it."""
+    return write_lines(spark, lines.orderBy("position").select("line"), path)
 
-    The file is assembled by one task (a document is one file); it is staged
-    next to the target and moved onto it in one rename, so readers see either
-    the old or the new document, never a partial one.
+
+def write_lines(spark: SparkSession, lines: DataFrame, path: str, head: Sequence[str] = ()) -> str:
+    """Write ``head`` and then the one text column of ``lines`` as one file at ``path``, replacing it.
+
+    ``lines`` must end in its sort: its partitions are written in parallel and
+    joined in their order.
     """
     target, fs = _hadoop(spark, path)
     parent = target.getParent()
     fs.mkdirs(parent)
     staging = f"{parent.toString()}/.{target.getName()}.{uuid.uuid4().hex}"
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("position")
-        .select("line")
-        .write.option("lineSep", "\n")
-        .text(staging)
-    )
+    lines.write.option("lineSep", "\n").text(staging)
     st_path, _ = _hadoop(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(st_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    replace_file(spark, parts[0].toString(), target.toString())
+    join_parts(spark, st_path, target.toString(), head)
     fs.delete(st_path, True)
     return target.toString()
 
 
+def join_parts(spark: SparkSession, folder, target: str, head: Sequence[str] = ()) -> None:
+    """Make one file of ``head`` and the part files in ``folder`` and put it in place of ``target``.
+
+    Bytes are streamed from file to file, so memory doesn't grow with them. The
+    joined file is built in ``folder``, which the caller made and deletes. A
+    folder that stands at ``target`` is kept under a name of its own.
+    """
+    dst, fs = _hadoop(spark, target)
+    if fs.exists(dst) and fs.getFileStatus(dst).isDirectory():
+        fs.rename(dst, _hadoop(spark, f"{target}.old-{uuid.uuid4().hex}")[0])
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    parts = sorted(found, key=lambda p: p.getName())
+    if len(parts) == 1 and not head:
+        replace_file(spark, parts[0].toString(), target)
+        return
+    jvm = spark.sparkContext._jvm
+    joined = f"{folder.toString()}/joined"
+    out = fs.create(_hadoop(spark, joined)[0], True)
+    try:
+        out.write(bytearray("".join(f"{line}\n" for line in head).encode("utf-8")))
+        for part in parts:
+            source = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    replace_file(spark, joined, target)
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target`` in one rename, replacing an existing target."""
     src, fs = _hadoop(spark, source)
@@ -285,11 +312,27 @@ def write_report(
     user: str | None = None,
     old: str | None = None,
     new: str | None = None,
+    seen: Observation | None = None,
 ) -> str:
-    """Write one titled report as ``<stem>_<cluster>.csv`` in ``out_dir``."""
+    """Write one titled report as ``<stem>_<cluster>.csv`` in ``out_dir``.
+
+    ``report`` must end in its sort. ``seen`` gets ``data_lines``, the number of
+    report rows written.
+    """
+    layout = LAYOUTS[name]
     file_name = report_file_name(name, cluster, user)
-    doc = titled_report(spark, name, report, cluster, start, end, user, old, new)
-    return write_document(spark, doc, f"{out_dir.rstrip('/')}/{file_name}")
+    if layout.period:
+        parse_bound(start)
+        parse_bound(end)
+    head = preamble(layout, cluster, start, end, user)
+    lines = report.select((render_quoted(report) if layout.quoted else render_plain(report)).alias("line"))
+    if old is not None:
+        first = spark.createDataFrame([(i, line) for i, line in enumerate(head)], LINES_SCHEMA)
+        head = [r.line for r in first.select("position", relabel(F.col("line"), old, new).alias("line")).orderBy("position").collect()]
+        lines = lines.select(relabel(F.col("line"), old, new).alias("line"))
+    if seen is not None:
+        lines = lines.observe(seen, F.count(F.lit(1)).alias("data_lines"))
+    return write_lines(spark, lines, f"{out_dir.rstrip('/')}/{file_name}", head)
 
 
 def write_user_listings(
@@ -306,10 +349,9 @@ def write_user_listings(
 
     ``listings`` holds ``user_key`` and the listing's 21 columns. All files are
     written by one Spark job: the documents are range-partitioned by login and
-    line order, so a login with very many jobs is spread over several tasks
-    and its listing becomes a folder of consecutive part files (read in name
-    order); every other listing is moved into place as a single file. Logins
-    holding a path separator are skipped and returned.
+    line order, so a login with very many jobs is spread over several tasks;
+    its parts are then joined in order. Each login has one file, which replaces
+    its earlier one. Logins holding a path separator are skipped and returned.
     """
     check_name_part(cluster, "cluster")
     check_period(start, end)
@@ -339,7 +381,7 @@ def write_user_listings(
     (
         docs.repartitionByRange("user_key", "_s", "_a", "_b")
         .sortWithinPartitions(*order)
-        .select("user_key", "line")
+        .select(F.concat(F.lit("u"), "user_key").alias("user_key"), "line")
         .write.option("lineSep", "\n")
         .partitionBy("user_key")
         .text(staging)
@@ -352,20 +394,11 @@ def write_user_listings(
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith("user_key="):
             continue
-        user = unescape(name[len("user_key="):])
+        user = unescape(name[len("user_key="):])[1:]
         if "/" in user or "\\" in user or user in (".", ".."):
             skipped.append(user)
             continue
         target = f"{out_dir.rstrip('/')}/{LAYOUTS['user_jobs'].stem}_{user}_{cluster}.csv"
-        parts = sorted(
-            (s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")),
-            key=lambda p: p.getName(),
-        )
-        if len(parts) == 1:
-            replace_file(spark, parts[0].toString(), target)
-        else:
-            dst, _ = _hadoop(spark, target)
-            if not fs.exists(dst):
-                fs.rename(status.getPath(), dst)
+        join_parts(spark, status.getPath(), target)
     fs.delete(st, True)
     return sorted(skipped)

@@ -103,8 +103,8 @@ def peak_concurrent_cpus(jobs: JobSource) -> DataFrame:
     A job holds its CPUs on ``[start_ts, end_ts)``. The held level at an
     instant is the running sum of +cpus at starts and -cpus at ends; it is
     built from a running sum over each queue's days (one row per day) plus a
-    running sum inside each day. The level carried into a day is its value at
-    midnight, so days covered only by long-running jobs are reported too.
+    running sum inside each day. Each day has a step at midnight, of 0 if nothing
+    starts or ends then, so days covered only by long-running jobs are reported too.
     """
     j = _ran(jobs.current(["partition", "cpus_req", "start_ts", "end_ts"])).where(
         F.col("cpus_req").isNotNull()
@@ -126,14 +126,13 @@ def peak_concurrent_cpus(jobs: JobSource) -> DataFrame:
     days = join_null_safe(days, per_day, ["partition_key", "day"], "left").na.fill(0, ["net"])
     before = Window.partitionBy("partition_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("carry", F.coalesce(F.sum("net").over(before), F.lit(0)))
+    midnight = days.select("partition_key", F.col("day").cast("timestamp_ntz").alias("t"), F.lit(0).alias("d"), "day")
+    ev = ev.unionByName(midnight).groupBy("partition_key", "day", "t").agg(F.sum("d").alias("d"))
     within = Window.partitionBy("partition_key", "day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     levels = join_null_safe(ev, days.select("partition_key", "day", "carry"), ["partition_key", "day"]).select(
         "partition_key", "day", "t", (F.col("carry") + F.sum("d").over(within)).alias("level")
     )
-    midnight = days.select(
-        "partition_key", "day", F.col("day").cast("timestamp_ntz").alias("t"), F.col("carry").alias("level")
-    )
-    cand = levels.unionByName(midnight).where(F.col("level") > 0)
+    cand = levels.where(F.col("level") > 0)
     best = cand.groupBy("partition_key", "day").agg(
         F.max(F.struct(F.col("level"), (F.lit(0) - wall_micros(F.col("t"))).alias("neg"),
                        F.col("t"))).alias("b")

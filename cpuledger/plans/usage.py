@@ -70,6 +70,36 @@ def institution_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     ).orderBy(F.col("_key").asc_nulls_first()).drop("_key")
 
 
+def qos_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
+    """Jobs and CPU hours per quality-of-service class and job queue: how much ran at each priority."""
+    check_period(start, end)
+    return (
+        jobs.in_period(start, end, ["qos", "partition", "cpu_hours"])
+        .groupBy(norm("qos").alias("qos_key"), norm("partition").alias("partition_key"))
+        .agg(F.count(F.lit(1)).alias("jobs"), round_half_away(F.sum("cpu_hours")).alias("cpu_hours"))
+        .orderBy(F.col("qos_key").asc_nulls_first(), F.col("partition_key").asc_nulls_first())
+    )
+
+
+def exit_code_summary(jobs: JobSource) -> DataFrame:
+    """Jobs and CPU hours per job queue, exit status and signal: user errors apart from system kills.
+
+    Codes that aren't two whole numbers with a colon between them count as null.
+    """
+    code = F.regexp_extract_all("exit_code", F.lit(r"^([0-9]+):([0-9]+)$"), 0)
+    whole = F.split(F.get(code, 0), ":")
+    return (
+        jobs.current(["partition", "exit_code", "cpu_hours"])
+        .groupBy(
+            norm("partition").alias("partition_key"),
+            F.get(whole, 0).try_cast("bigint").alias("exit_status"),
+            F.get(whole, 1).try_cast("bigint").alias("signal"),
+        )
+        .agg(F.count(F.lit(1)).alias("jobs"), F.sum("cpu_hours").alias("cpu_hours"))
+        .orderBy(*[F.col(c).asc_nulls_first() for c in ("partition_key", "exit_status", "signal")])
+    )
+
+
 def partition_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     """CPU hours, jobs and distinct users per job queue."""
     check_period(start, end)
@@ -104,28 +134,33 @@ def _month_start(text: str) -> _dt.date:
     return d.replace(day=1)
 
 
+def _next_month(month: _dt.date) -> _dt.date:
+    return (month + _dt.timedelta(days=31)).replace(day=1)
+
+
+def _each_fitting(jobs: DataFrame, earliest: Column, latest: Column, name: str, step: Column) -> DataFrame:
+    """Each job once for every period from ``earliest`` to ``latest``, not at all if there is none."""
+    periods = F.when(earliest <= latest, F.sequence(earliest, latest, step))
+    return jobs.withColumn(name, F.explode(periods))
+
+
 def monthly_account_usage(
     jobs: JobSource, accounts: DataFrame, first: str, last: str
 ) -> DataFrame:
     """CPU hours per account and calendar month, each month counted like the
     account usage report (a job crossing a month boundary counts nowhere).
 
-    A job can only lie inside the month it starts in, so every job is tested
-    against that one month: one pass over the jobs, no per-month rescans.
+    A job counts in every month that contains both its start and its end. That
+    is at most one month, but for records that end before they start and for
+    those without length on a boundary.
     """
     m0, m1 = _month_start(first), _month_start(last)
-    month = F.trunc(F.col("start_ts").cast("date"), "month")
-    j = jobs.current_where(
-        (month >= F.lit(m0)) & (month <= F.lit(m1)) & F.col("end_ts").isNotNull(),
-        ["account", "cpu_hours", "start_ts", "end_ts"],
-    )
-    inside = j.where(
-        F.col("end_ts").isNotNull()
-        & (F.col("end_ts") <= F.add_months(month, 1).cast("timestamp_ntz"))
-        & (month >= F.lit(m0))
-        & (month <= F.lit(m1))
-    )
-    partial = inside.groupBy("account", month.alias("month")).agg(F.sum("cpu_hours").alias("cpu_hours"))
+    j = jobs.in_period(str(m0), str(_next_month(m1)), ["account", "cpu_hours", "start_ts", "end_ts"])
+    ends = F.trunc(F.col("end_ts").cast("date"), "month")
+    earliest = F.when(F.col("end_ts") > ends.cast("timestamp_ntz"), ends).otherwise(F.add_months(ends, -1))
+    latest = F.least(F.trunc(F.col("start_ts").cast("date"), "month"), F.lit(m1))
+    inside = _each_fitting(j, F.greatest(earliest, F.lit(m0)), latest, "month", F.expr("INTERVAL 1 MONTH"))
+    partial = inside.groupBy("account", "month").agg(F.sum("cpu_hours").alias("cpu_hours"))
     acc = accounts.select(F.col("name").alias("_name"))
     joined = join_on_key(partial, "account", acc, "_name")
     out = labelled_totals(joined, [("_key", norm("_name")), ("month", F.col("month"))], ["_name"])
@@ -139,22 +174,22 @@ def fiscal_year_college_usage(
 ) -> DataFrame:
     """College usage for each fiscal year (1 July to 1 July) in one pass.
 
-    A job can only lie inside the fiscal year it starts in; it counts there when
-    it also ends by the next 1 July.
+    A job counts in every year that contains both its start and its end (see
+    ``monthly_account_usage``).
     """
-    year = F.year("start_ts") - F.when(F.month("start_ts") < 7, 1).otherwise(0)
-    j = jobs.current_where(
-        (year >= F.lit(int(first_year))) & (year <= F.lit(int(last_year))) & F.col("end_ts").isNotNull(),
-        ["college", "cpu_hours", "start_ts", "end_ts"],
-    )
-    next_july = F.make_timestamp_ntz(year + 1, F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    inside = j.where(
-        F.col("end_ts").isNotNull()
-        & (F.col("end_ts") <= next_july)
-        & (year >= F.lit(int(first_year)))
-        & (year <= F.lit(int(last_year)))
-    )
-    partial = inside.groupBy("college", year.cast("int").alias("fiscal_year")).agg(
+    first_year, last_year = int(first_year), int(last_year)
+    j = jobs.in_period(
+        f"{first_year}-07-01", f"{last_year + 1}-07-01", ["college", "cpu_hours", "start_ts", "end_ts"]
+    )
+
+    def year(t: str) -> Column:
+        return F.year(t) - F.when(F.month(t) < 7, 1).otherwise(0)
+
+    begins = F.make_timestamp_ntz(year("end_ts"), F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    earliest = year("end_ts") - F.when(F.col("end_ts") > begins, 0).otherwise(1)
+    latest = F.least(year("start_ts"), F.lit(last_year))
+    inside = _each_fitting(j, F.greatest(earliest, F.lit(first_year)), latest, "fiscal_year", F.lit(1))
+    partial = inside.groupBy("college", "fiscal_year").agg(
         F.sum("cpu_hours").alias("cpu_hours")
     )
     col = colleges.select(

@@ -194,6 +194,14 @@ def institution_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.institution_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
 
+def qos_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.qos_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
+def exit_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.exit_code_summary(feed(spark, data_dir))
+
+
 def partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.partition_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
