@@ -12,7 +12,9 @@ inflected.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,16 @@ from cpuledger.llm.batches import add_columns
 
 _SENTENCE_ENDS = r"[.!?\n]+"
 _STEMS = (4, 5, 6)
+_AT_ONCE = 500
 #: Pull of the weights towards zero, in documents.
 DECAY = 0.5
 _EDGES = ".,;:!?\"'()[]{}<>*-_#$%&|/\\~"
 
 
-def word_features(word: str) -> set[str]:
-    """The word in lower case without punctuation around it, and its beginnings."""
+def word_features(word: str) -> set[int]:
+    """Checksums of the word, in lower case without punctuation around it, and of its beginnings."""
     word = word.strip(_EDGES).lower()
-    return {word, *(word[:n] + "~" for n in _STEMS if len(word) > n)} if word else set()
+    return {crc32(f.encode()) for f in (word, *(word[:n] + "~" for n in _STEMS if len(word) > n))} if word else set()
 
 
 @dataclass
@@ -60,9 +63,9 @@ def _probability(logit: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weights of words and word beginnings, and the log odds of a sentence that has none of them."""
+    """Weights of words and word beginnings (by ``word_features``), and the log odds of a sentence that has none of them."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     bias: float
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Sentences]:
@@ -78,6 +81,20 @@ class ToxicityModel:
         return -np.expm1(clean), p, found
 
 
+def _features(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """Every feature of every word, and the sentence it is in."""
+    flat, sizes = array("q"), array("q")
+    for word in found.words.dictionary.to_pylist():
+        own = word_features(word)
+        flat.extend(own)
+        sizes.append(len(own))
+    flat, sizes = np.array(flat, np.int64), np.array(sizes, np.int64)
+    codes = found.words.indices.to_numpy(zero_copy_only=False)
+    counts, starts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+    places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    return flat[places], np.repeat(found.sentence, counts)
+
+
 def fit(texts: list[str | None], labels: list[int], rounds: int = 400, most_features: int = 20_000) -> ToxicityModel:
     """Fit the sentence model to document labels by gradient steps on the noisy-or's likelihood.
 
@@ -87,34 +104,35 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 400, most_feat
     y = np.asarray(labels, dtype=float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, -12.0 if not y.sum() else 0.0)
-    found = sentences_of(pa.array(texts, pa.string()))
-    names: dict[str, int] = {}
-    of_word = [[names.setdefault(f, len(names)) for f in sorted(word_features(w))] for w in found.words.dictionary.to_pylist()]
-    codes = found.words.indices.to_numpy(zero_copy_only=False)
-    sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
-    starts = np.cumsum(sizes) - sizes
-    flat = np.fromiter((f for own in of_word for f in own), np.int64, sizes.sum())
-    counts = sizes[codes]
-    places = np.arange(counts.sum()) + np.repeat(starts[codes] - np.cumsum(counts) + counts, counts)
-    feature, sentence = flat[places], np.repeat(found.sentence, counts)
-
-    pairs = np.unique(found.document[sentence] * np.int64(len(names)) + feature)
-    has, which = np.divmod(pairs, len(names))
-    toxic, other = (np.bincount(which, weights, len(names)) for weights in (y[has], 1 - y[has]))
+    features, sentences, documents, seen = [], [], [], []
+    for start in range(0, len(texts), _AT_ONCE):  # in parts, as each word has several features
+        found = sentences_of(pa.array(texts[start : start + _AT_ONCE], pa.string()))
+        feature, sentence = _features(found)
+        pairs = np.unique(found.document[sentence] << 32 | feature)
+        toxic = y[start:][pairs >> 32]
+        names, which = np.unique(pairs & 0xFFFFFFFF, return_inverse=True)
+        seen.append((names, np.bincount(which, toxic), np.bincount(which, 1 - toxic)))
+        features.append(feature.astype(np.uint32))
+        sentences.append((sentence + sum(map(len, documents))).astype(np.int32))
+        documents.append(found.document + start)
+    names, which = np.unique(np.concatenate([n for n, _, _ in seen]), return_inverse=True)
+    toxic, other = (np.bincount(which, np.concatenate([s[k] for s in seen])) for k in (1, 2))
     share = (toxic + other) / len(y)
     gap = toxic / y.sum() - other / (len(y) - y.sum())
     strength = np.abs(gap) / np.sqrt(share * (1 - share) * (1 / y.sum() + 1 / (len(y) - y.sum())) + 1e-12)
     strong = np.flatnonzero((strength > 3.5) & (toxic + other >= 3))
-    strong = strong[np.argsort(-strength[strong], kind="stable")[:most_features]]
-    column = np.full(len(names), -1)
-    column[strong] = np.arange(len(strong))
-    kept = column[feature] >= 0
-    feature, sentence = column[feature[kept]], sentence[kept]
+    strong = np.sort(names[strong[np.argsort(-strength[strong], kind="stable")[:most_features]]])
+    if not len(strong):
+        return ToxicityModel({}, -12.0)
+    kept = [np.isin(f, strong) for f in features]
+    feature = np.searchsorted(strong, np.concatenate([f[k] for f, k in zip(features, kept)]))
+    sentence = np.concatenate([s[k] for s, k in zip(sentences, kept)])
+    all_documents = np.concatenate(documents)
 
     # All sentences without a known feature have the same probability: only their number counts.
     telling, sentence = np.unique(sentence, return_inverse=True)
-    document = found.document[telling]
-    plain = np.bincount(found.document, minlength=len(y)) - np.bincount(document, minlength=len(y))
+    document = all_documents[telling]
+    plain = np.bincount(all_documents, minlength=len(y)) - np.bincount(document, minlength=len(y))
     weights = np.zeros(len(strong) + 1)  # the last one is the bias
     weights[-1] = -6.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -128,8 +146,7 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 400, most_feat
         gradient[:-1] -= DECAY * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    named = list(names)
-    return ToxicityModel({named[f]: float(w) for f, w in zip(strong, weights)}, float(weights[-1]))
+    return ToxicityModel(dict(zip(strong.tolist(), weights.tolist())), float(weights[-1]))
 
 
 def fit_on_sample(sample: DataFrame, text_col: str = "text", longest: int = 20_000) -> ToxicityModel:
