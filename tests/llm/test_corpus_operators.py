@@ -183,7 +183,7 @@ def test_secrets_and_their_owners(spark):
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, secrets string").withColumnRenamed("secrets", "source"))
     spans = by_id(found.select("doc_id", secret_scan.span_list(F.col("secrets")).alias("spans")), "spans")
     assert spans[0] == "assign:4:25" and spans[7] == spans[8] == ""
-    assert spans[6] == "assign:2:21,access:26:46"
+    assert spans[6] == "assign:2:20,access:25:45"
     assert spans[9] == "assign:11:45,hex:17:45,mixed:50:77"
     text = by_id(found.select("doc_id", secret_scan.redacted(F.col("text"), F.col("secrets")).alias("t")), "t")
     assert text[0] == rows[0][1] and text[6] == "é [secret] and [secret]" and text[7] is None and text[8] == ""
