@@ -7,8 +7,8 @@ looks at all pairs:
 * Index lists. Sets of similar size are cut into the same parts of the hash
   range, more parts than the elements in which two linked sets can differ; so
   linked sets have an equal part. The hash of a part, its position included, is
-  a list of the index, and only sets that meet in a list are candidates. Each
-  list yields links to its first member, not pairs.
+  a list of the index. A set that shares too few lists to link to any other is
+  skipped; of the rest, each list yields links to its first member, not pairs.
 * Candidates that hang together are compared in blocks of bounded size, ordered
   by set size; blocks too far apart in that order are skipped.
 * Within two blocks, the answers for one set are computed first. Near copies
@@ -47,8 +47,13 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(lows, np.int64)
 
 
-def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index lists that each set is in, and the offsets of the sets in them.
+def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index lists that each set is in, the offsets of the sets in them, and how many it must share.
+
+    A set that links to another in a size class shares at least as many lists
+    with it as it has parts beyond the elements in which they can differ. The
+    last bit of a list tells the two classes of a set apart; the third result
+    has a column for either.
 
     A set is in the lists of its own size class, and in those of the next one if
     a larger set there can link to it. Parts without elements count only for sets
@@ -59,6 +64,7 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
     own = np.searchsorted(lows, sizes, "right") - 1
     largest = 100 * sizes // percent
     keys, owners = [], []
+    needed = np.full((len(sizes), 2), np.iinfo(np.int32).max, np.int64)
     for up in (0, 1):
         chosen = np.flatnonzero((sizes > 0) & ((up == 0) | (largest >= lows[np.minimum(own + 1, len(lows) - 1)])))
         if not len(chosen):
@@ -77,18 +83,23 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
         first = np.flatnonzero(start)
         content = np.add.reduceat(mixed(values), first) if len(first) else np.empty(0, np.uint64)
         key = mixed(content + mixed((part[first] << 8 | level[owner[first]]).astype(np.uint64)))
-        keys.append(key)
+        keys.append(_marked(key, level[owner[first]]))
         owners.append(chosen[owner[first]])
         filled = np.bincount(owner[first], minlength=len(chosen))
+        needed[chosen, level & 1] = np.maximum(filled - allowed, 1)
         for i in np.flatnonzero(filled <= allowed):
             missing = np.setdiff1d(np.arange(parts[i]), part[first][owner[first] == i])
-            keys.append(mixed(mixed((missing << 8 | level[i]).astype(np.uint64))))
+            keys.append(_marked(mixed(mixed((missing << 8 | level[i]).astype(np.uint64))), level[i]))
             owners.append(np.full(len(missing), chosen[i]))
     if not keys:
-        return np.empty(0, np.uint64), np.zeros(len(sizes) + 1, np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(sizes) + 1, np.int64), needed
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)), needed
+
+
+def _marked(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(1) << np.uint64(1) | np.asarray(level & 1).astype(np.uint64)
 
 
 def _big_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -101,21 +112,40 @@ def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
 
 
+_SETS = "n_shingles bigint, set_id bigint, lists array<bigint>, need_even bigint, need_odd bigint"
+
+
 def with_sets(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
     """``docs`` with ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``lists``."""
 
     def columns(texts: pa.Array) -> dict[str, pa.Array]:
         elements, offsets = shingle_sets(texts, size)
-        lists, list_offsets = part_hashes(elements, offsets, percent)
+        lists, list_offsets, needed = part_hashes(elements, offsets, percent)
         sizes = np.diff(offsets)
         ids = _set_ids(elements, offsets)
         return {
             "n_shingles": pa.array(sizes),
             "set_id": pa.array(ids.view(np.int64), mask=sizes == 0),
             "lists": _big_lists(lists, list_offsets),
+            "need_even": pa.array(needed[:, 0]),
+            "need_odd": pa.array(needed[:, 1]),
         }
 
-    return add_columns(docs, text_col, "n_shingles bigint, set_id bigint, lists array<bigint>", lambda: columns)
+    return add_columns(docs, text_col, _SETS, lambda: columns)
+
+
+def promising(sets: DataFrame) -> DataFrame:
+    """The sets that share enough lists with others to link to any."""
+    entries = sets.select(F.explode("lists").alias("list"), "set_id").repartition("list")  # once for both uses
+    grouped = entries.groupBy("list").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    shared = grouped.where("low != high").select("list")
+    counts = (
+        entries.join(shared, "list", "left_semi")
+        .distinct()
+        .groupBy("set_id")
+        .agg(F.count_if(F.expr("list & 1 = 0")).alias("even"), F.count_if(F.expr("list & 1 = 1")).alias("odd"))
+    )
+    return sets.join(counts, "set_id").where("even >= need_even OR odd >= need_odd")
 
 
 def candidates(sets: DataFrame) -> DataFrame:
@@ -258,7 +288,7 @@ def link_documents(
     kept = docs.drop("n_shingles", "component_id")
     sets = with_sets(kept.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", size, percent).drop("text")
     sets = sets.checkpoint()
-    edges = candidates(sets.where("set_id IS NOT NULL")).checkpoint()
+    edges = candidates(promising(sets.where("set_id IS NOT NULL"))).checkpoint()
     clusters = connected_components(spark, edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
     first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"))
