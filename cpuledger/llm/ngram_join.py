@@ -31,7 +31,7 @@ from cpuledger.session import checkpoint_root
 
 _CLASS_RATIO = 1.5
 #: Shingles in a block of sets that are compared with another block in memory.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 100_000
 
 
 def _most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
