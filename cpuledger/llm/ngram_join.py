@@ -30,8 +30,11 @@ from cpuledger.plans.graph import connected_components
 from cpuledger.session import checkpoint_root
 
 _CLASS_RATIO = 1.5
-#: Shingles in a block of sets that are compared with another block in memory.
+#: Shingles, and sets, in a block of sets that are compared with another block in memory.
 BLOCK_SHINGLES = 100_000
+BLOCK_SETS = 2_000
+#: Columns of the 0/1 matrices that overlaps are counted with.
+_MATRIX_COLUMNS = 4_096
 
 
 def _most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -173,6 +176,17 @@ def candidates(sets: DataFrame) -> DataFrame:
     return grouped.mapInArrow(run, "x bigint, y bigint").distinct()
 
 
+def _matrices(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> Iterator[np.ndarray]:
+    """The 0/1 matrix with ones at ``rows``, ``columns``, a few columns at a time."""
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    for start in range(0, width, _MATRIX_COLUMNS):
+        low, high = np.searchsorted(columns, [start, start + _MATRIX_COLUMNS])
+        piece = np.zeros((height, min(_MATRIX_COLUMNS, width - start)), np.float32)
+        piece[rows[low:high], columns[low:high] - start] = 1
+        yield piece
+
+
 def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the lowest number of a set that it hangs together with through links from ``left`` to ``right``."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -184,20 +198,15 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent:
     shared = np.bincount(owner, hub[column], len(sets)).astype(np.int64)
     overlap = shared[left][:, None] + shared[right][None, :] - sizes[0]
     extra = ~hub[column]
-    present = np.zeros((len(sets), int(hub.sum())), bool)
     place = np.cumsum(hub) - 1
-    present[owner[~extra], place[column[~extra]]] = True
-    absent = ~present
-    absent = absent[:, absent.sum(axis=0) > 1]
-    often = np.bincount(column[extra], minlength=len(hub)) > 1
-    extra &= often[column]
+    for present in _matrices(owner[~extra], place[column[~extra]], len(sets), int(hub.sum())):
+        absent = 1 - present
+        absent = absent[:, absent.sum(axis=0) > 1]
+        overlap += np.rint(absent[left] @ absent[right].T).astype(np.int64)
+    extra &= (np.bincount(column[extra], minlength=len(hub)) > 1)[column]
     names, new = np.unique(column[extra], return_inverse=True)
-    added = np.zeros((len(sets), len(names)), bool)
-    added[owner[extra], new] = True
-    for part in (absent, added):
-        for start in range(0, part.shape[1], 4096):
-            piece = part[:, start : start + 4096].astype(np.float32)
-            overlap += np.rint(piece[left] @ piece[right].T).astype(np.int64)
+    for added in _matrices(owner[extra], new, len(sets), len(names)):
+        overlap += np.rint(added[left] @ added[right].T).astype(np.int64)
     union = sizes[left][:, None] + sizes[right][None, :] - overlap
     link = 100 * overlap >= percent * union
     label = np.arange(len(sets))
@@ -215,13 +224,14 @@ def _compared(members: DataFrame, percent: int) -> DataFrame:
     """Links among ``members`` (``cluster``, ``set_id``, ``n_shingles``, ``elements``), a spanning few for each two blocks."""
     level = F.floor(F.log("n_shingles") / F.lit(-np.log(percent / 100)))
     counted = members.select("cluster", "n_shingles", level.alias("level"))
-    whole = counted.groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
-    by_level = counted.groupBy("cluster", "level").agg(F.sum("n_shingles").alias("in_level")).join(whole, "cluster")
-    large = F.col("total") > BLOCK_SHINGLES
+    blocks_full = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)
+    whole = counted.groupBy("cluster").agg(blocks_full.alias("total"))
+    by_level = counted.groupBy("cluster", "level").agg(blocks_full.alias("in_level")).join(whole, "cluster")
+    large = F.col("total") > 1
     plan = by_level.select(
         "cluster", "level",
         F.when(large, F.col("level")).otherwise(0).alias("step"),
-        F.when(large, F.ceil(F.col("in_level") / BLOCK_SHINGLES)).otherwise(1).alias("chunks"),
+        F.when(large, F.ceil("in_level")).otherwise(1).alias("chunks"),
     )
     blocks = plan.select("cluster", "step", F.explode(F.sequence(F.lit(0), F.col("chunks").cast("int") - 1)).alias("chunk")).distinct()
     a, b = blocks.alias("a"), blocks.alias("b")
