@@ -32,9 +32,9 @@ from cpuledger.session import checkpoint_root
 _CLASS_RATIO = 1.5
 #: Shingles, and sets, in a block of sets that are compared with another block in memory.
 BLOCK_SHINGLES = 100_000
-BLOCK_SETS = 2_000
+BLOCK_SETS = 1_000
 #: Columns of the 0/1 matrices that overlaps are counted with.
-_MATRIX_COLUMNS = 4_096
+_MATRIX_COLUMNS = 1_024
 
 
 def _most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
