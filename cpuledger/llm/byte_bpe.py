@@ -42,7 +42,7 @@ class Vocabulary:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT):
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         self.pattern = regex.compile(pattern)
-        self._memory = PieceMemory(self._encode_parts)
+        self._memory = PieceMemory(self._encode_parts, limit=400_000)
         pairs = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
