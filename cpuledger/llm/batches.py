@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 Columns = dict[str, pa.Array]
 
