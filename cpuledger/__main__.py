@@ -21,7 +21,8 @@ from cpuledger import runs
 
 REPORTS = (
     "account_directory", "department_directory", "account_usage", "college_usage",
-    "college_partition_usage", "department_partition_usage", "department_usage", "user_usage", "user_jobs",
+    "college_partition_usage", "department_partition_usage", "department_usage",
+    "institution_partition_usage", "user_usage", "user_jobs",
 )
 
 
@@ -46,6 +47,8 @@ def _report(spark, name: str, data_dir: str, a: argparse.Namespace):
         return reports.department_directory(t["departments"])
     if name == "user_jobs":
         return reports.user_jobs(jobs, a.user, a.start, a.end)
+    if name == "institution_partition_usage":
+        return usage.institution_partition_usage(jobs, a.start, a.end)
     if name == "user_usage":
         return usage.user_usage(jobs, t["accounts"], t["people"], a.start, a.end)
     lookup = {"account_usage": "accounts", "college_usage": "colleges", "college_partition_usage": "colleges"}

@@ -20,34 +20,31 @@ from cpuledger.schemas import JOB_COLUMNS
 RANK_COLUMNS = ("mod_ts", "end_ts", "cpu_hours")
 
 
+def version_columns(columns: Sequence[str]) -> list[str]:
+    """The columns that rank the records of one job, most significant first."""
+    known = [c for c in JOB_COLUMNS if c in columns]
+    others = [c for c in [*known, *(c for c in columns if c not in known)] if c not in RANK_COLUMNS and c != "job_id"]
+    return [c for c in RANK_COLUMNS if c in columns] + others
+
+
 def version_order(columns: Sequence[str]) -> list[Column]:
     """Newest-first ordering of the records of one job."""
-    known = [c for c in JOB_COLUMNS if c in columns]
-    rest = [c for c in known + [c for c in columns if c not in known]]
-    rest = [c for c in rest if c not in RANK_COLUMNS and c != "job_id"]
-    keys = [c for c in RANK_COLUMNS if c in columns] + rest
-    return [F.col(c).desc_nulls_last() for c in keys]
+    return [F.col(c).desc_nulls_last() for c in version_columns(columns)]
 
 
 def current_jobs(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``job_id``: its current record, columns as stored.
 
-    ``columns`` limits the output (and therefore the Parquet scan) to what a
-    report needs; ``job_id`` and the ranking columns are always read. The plan is
-    one shuffle on ``job_id`` (records of one job are few, so no key is hot),
-    a sort within partitions and a filter on the first row.
+    ``columns`` limits the output. All columns of ``records`` are ranked by, so
+    that every report takes the same record of a job. The plan is one shuffle on
+    ``job_id`` (records of one job are few, so no key is hot), a sort within
+    partitions and a filter on the first row.
     """
     wanted = list(columns) if columns is not None else list(JOB_COLUMNS)
     if "job_id" not in wanted:
         wanted = ["job_id"] + wanted
-    needed = list(dict.fromkeys(wanted + [c for c in RANK_COLUMNS]))
-    w = Window.partitionBy("job_id").orderBy(*version_order(needed))
-    return (
-        records.select(*needed)
-        .withColumn("_version", F.row_number().over(w))
-        .where(F.col("_version") == 1)
-        .select(*wanted)
-    )
+    w = Window.partitionBy("job_id").orderBy(*version_order(records.columns))
+    return records.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).select(*wanted)
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:

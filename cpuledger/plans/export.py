@@ -82,6 +82,11 @@ LAYOUTS = {
         "department usage",
         ["DEPT_NAME", "DEPT_DESCRIPTION", "DEPT_REPORTNAME", "COLLEGE", "CPU_HOURS"],
     ),
+    "institution_partition_usage": Layout(
+        "institution_partition_usage",
+        "institution usage",
+        ["INSTITUTION", "PARTITION", "CPU_HOURS"],
+    ),
     "user_usage": Layout(
         "user_usage",
         "user usage",

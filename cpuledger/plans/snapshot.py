@@ -7,34 +7,30 @@ it through :class:`cpuledger.operators.current.JobSource.snapshot`, so a period
 touches only the months it covers and no report repeats the deduplication.
 
 Upserts (:func:`merge_batch`) rewrite only the months that hold an old or a new
-version of a job in the batch, with Spark's dynamic partition overwrite. Each
-finished merge appends a commit file under ``_commits/`` naming the highest
-``mod_ts`` merged; :func:`merge_feed` resumes after the last commit. Because the
-current record is a maximum over versions, applying a batch again (after a stop
-between the partition rewrite and its commit file, say) changes nothing.
+version of a job in the batch. The new months and the highest ``mod_ts`` merged
+are published in one step (see :mod:`cpuledger.plans.published`), so a run that
+stops half-way leaves the table as it was. The current record is a maximum over
+versions, so applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cpuledger.operators.current import current_jobs
-from cpuledger.operators.joins import bounded_broadcast
+from cpuledger.operators.current import current_jobs, version_columns
+from cpuledger.plans import published
 from cpuledger.plans.audits import job_record_validation
-from cpuledger.plans.export import read_small_texts, write_small_text
+from cpuledger.plans.published import END_MONTH
 from cpuledger.schemas import JOB_COLUMNS, JOB_RECORDS
 from cpuledger.session import checkpoint_root
 
-END_MONTH = "end_month"
 # Largest batch, in jobs, whose job numbers are pushed to the table scan as a list.
 ID_LIST_LIMIT = 20_000
 SNAPSHOT_SCHEMA = T.StructType(JOB_RECORDS.fields + [T.StructField(END_MONTH, T.DateType())])
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_end_month(jobs: DataFrame) -> DataFrame:
@@ -42,44 +38,37 @@ def with_end_month(jobs: DataFrame) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current-job table with its ``end_month`` partition column."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    """The current-job table with its ``end_month`` partition column; no rows if there is none at ``path``."""
+    return published.read_table(spark, path, SNAPSHOT_SCHEMA)
 
 
 def _layout(df: DataFrame) -> DataFrame:
     """Spread every month over many tasks and sort each file by job number, so
     files carry tight job_id ranges that lookups by job_id can skip on."""
-    return df.repartitionByRange(END_MONTH, "job_id").sortWithinPartitions(END_MONTH, "job_id")
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        _layout(df.select(*JOB_COLUMNS, END_MONTH))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(END_MONTH)
-        .parquet(path)
+    return (
+        df.select(*JOB_COLUMNS, END_MONTH)
+        .repartitionByRange(END_MONTH, "job_id")
+        .sortWithinPartitions(END_MONTH, "job_id")
     )
 
 
-def _commit(spark: SparkSession, path: str, high: _dt.datetime | None, rows_note: str) -> None:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    body = json.dumps({"max_mod_ts": high.isoformat(sep=" ") if high else None, "note": rows_note})
-    write_small_text(spark, f"{path.rstrip('/')}/_commits/{stamp}.json", body)
-
+def _month_name(month: _dt.date | None) -> str:
+    return month.isoformat() if month else published.NO_MONTH
 
-_REVERSED = "_reversed_months"
 
+def _month_names(df: DataFrame) -> set[str]:
+    return {_month_name(r[0]) for r in df.select(END_MONTH).distinct().collect()}
 
-def _reversed_months_of(df: DataFrame) -> set:
-    """End months holding a record that ends before it starts."""
-    rows = df.where(F.col("end_ts") < F.col("start_ts")).select(END_MONTH).distinct().collect()
-    return {r[0] for r in rows}
 
-
-def _save_reversed(spark: SparkSession, path: str, months: set) -> None:
-    body = json.dumps(sorted(m.isoformat() for m in months if m is not None))
-    write_small_text(spark, f"{path.rstrip('/')}/{_REVERSED}/months.json", body)
+def _publish(
+    spark: SparkSession, path: str, written: dict[str, str], kept: dict[str, str], kept_reversed: set[str],
+    high: str | None,
+) -> None:
+    """Publish the months just ``written`` beside those ``kept``, and what is known of their rows."""
+    fresh = published.read_months(spark, path, SNAPSHOT_SCHEMA, written)
+    backwards = _month_names(fresh.where(F.col("end_ts") < F.col("start_ts")))
+    state = {"months": kept | written, "reversed": sorted(kept_reversed | backwards), "max_mod_ts": high}
+    published.publish(spark, path, state)
 
 
 def reversed_months(spark: SparkSession, path: str) -> list[_dt.date]:
@@ -88,8 +77,7 @@ def reversed_months(spark: SparkSession, path: str) -> list[_dt.date]:
     Such a record can lie inside a period whose months it is not filed under,
     so period reads add these (few) months to the ones they prune to.
     """
-    found = read_small_texts(spark, f"{path.rstrip('/')}/{_REVERSED}")
-    return [_dt.date.fromisoformat(m) for _, text in found for m in json.loads(text)]
+    return [_dt.date.fromisoformat(m) for m in published.read_state(spark, path).get("reversed", [])]
 
 
 def job_source(spark: SparkSession, path: str):
@@ -100,14 +88,14 @@ def job_source(spark: SparkSession, path: str):
 
 
 def last_commit(spark: SparkSession, path: str) -> _dt.datetime | None:
-    """Highest ``mod_ts`` recorded by a finished build or merge of the table."""
-    best = None
-    for _, text in read_small_texts(spark, f"{path.rstrip('/')}/_commits"):
-        value = json.loads(text).get("max_mod_ts")
-        if value:
-            t = _dt.datetime.fromisoformat(value)
-            best = t if best is None or t > best else best
-    return best
+    """Highest ``mod_ts`` of the records in the table, published with them."""
+    high = published.read_state(spark, path).get("max_mod_ts")
+    return _dt.datetime.fromisoformat(high) if high else None
+
+
+def _latest(records: DataFrame) -> str | None:
+    high = records.agg(F.max("mod_ts")).first()[0]
+    return high.isoformat(sep=" ") if high else None
 
 
 def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quarantine: str | None = None) -> DataFrame:
@@ -117,68 +105,44 @@ def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quar
     ``quarantine`` is given, the records failing a validation check are written
     there (the feed itself is never changed). Returns the table as written.
     """
-    current = with_end_month(current_jobs(records))
-    (
-        _layout(current)
-        .write.mode("overwrite")
-        .partitionBy(END_MONTH)
-        .parquet(path)
-    )
+    written = published.write_version(spark, _layout(with_end_month(current_jobs(records))), path)
     if quarantine is not None:
         job_record_validation(records).write.mode("overwrite").parquet(quarantine)
-    _save_reversed(spark, path, _reversed_months_of(read_snapshot(spark, path)))
-    high = read_snapshot(spark, path).agg(F.max("mod_ts")).first()[0]
-    _commit(spark, path, high, "build")
+    high = _latest(published.read_months(spark, path, SNAPSHOT_SCHEMA, written))
+    _publish(spark, path, written, {}, set(), high)
     return read_snapshot(spark, path).select(*JOB_COLUMNS)
 
 
-def ensure_table(spark: SparkSession, path: str) -> None:
-    """Create an empty current-job table at ``path`` unless one is there."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        spark.createDataFrame([], SNAPSHOT_SCHEMA).write.partitionBy(END_MONTH).parquet(path)
-
-
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> list:
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upsert feed records into the current-job table at ``path``.
 
     A batch record replaces the stored version of its job when it is newer
     (mod_ts, then end_ts, then cpu_hours); a job whose end moves to another
     month leaves its old month. Only months holding an old or a new version of
-    a batch job are rewritten; they are returned (``None`` for jobs without end).
+    a batch job are rewritten.
     """
     checkpoint_root(spark)
+    state = published.read_state(spark, path)
     existing = read_snapshot(spark, path)
     incoming = current_jobs(batch.select(*JOB_COLUMNS)).checkpoint()
     ids = incoming.select("job_id")
     few = [r[0] for r in ids.limit(ID_LIST_LIMIT + 1).collect()]
+    if not few:
+        return
     if len(few) <= ID_LIST_LIMIT:
         # A small batch: the job numbers go to the Parquet reader, which skips
         # the files and row groups whose job_id range holds none of them.
         old = existing.where(F.col("job_id").isin(few))
     else:
         old = existing.join(ids, "job_id", "left_semi")
-    merged = with_end_month(current_jobs(old.select(*JOB_COLUMNS).unionByName(incoming)))
-    touched = old.select(END_MONTH).unionByName(merged.select(END_MONTH)).distinct()
-    touched = touched.checkpoint()
-    keep = existing.join(
-        bounded_broadcast(touched.withColumnRenamed(END_MONTH, "_m")),
-        F.col(END_MONTH).eqNullSafe(F.col("_m")),
-        "left_semi",
-    ).join(ids, "job_id", "left_anti")
-    out = keep.select(*JOB_COLUMNS, END_MONTH).unionByName(merged.select(*JOB_COLUMNS, END_MONTH)).checkpoint()
-    _write_partitions(out, path)
-    months_out = {r[0] for r in out.select(END_MONTH).distinct().collect()}
-    months = [m for (m,) in touched.collect()]
-    for m in months:
-        if m not in months_out:
-            folder = f"{path.rstrip('/')}/{END_MONTH}={m.isoformat() if m else _NULL_PARTITION}"
-            spark.createDataFrame([], JOB_RECORDS).write.mode("overwrite").parquet(folder)
-    kept = {m for m in reversed_months(spark, path) if m not in set(months)}
-    _save_reversed(spark, path, kept | _reversed_months_of(out))
-    return months
+    old = old.checkpoint()
+    merged = with_end_month(current_jobs(old.select(*JOB_COLUMNS).unionByName(incoming))).checkpoint()
+    touched = _month_names(old) | _month_names(merged)
+    others = published.read_table(spark, path, SNAPSHOT_SCHEMA, touched).join(ids, "job_id", "left_anti")
+    written = published.write_version(spark, _layout(others.unionByName(merged)), path)
+    kept = {month: version for month, version in state["months"].items() if month not in touched}
+    high = max(filter(None, [state.get("max_mod_ts"), _latest(incoming)]), default=None)
+    _publish(spark, path, written, kept, set(state.get("reversed", [])) - touched, high)
 
 
 def _ntz(value: _dt.datetime):
@@ -186,17 +150,29 @@ def _ntz(value: _dt.datetime):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def _late(records: DataFrame, table: DataFrame) -> DataFrame:
+    """The records that outrank the stored version of their job, or whose job isn't stored."""
+    version = F.struct(*version_columns(JOB_COLUMNS))
+    stored = table.select("job_id", version.alias("_stored"))
+    found = records.join(stored, "job_id", "left").where(F.col("_stored").isNull() | (version > F.col("_stored")))
+    return found.select(*JOB_COLUMNS)
+
+
 def merge_feed(
     spark: SparkSession, path: str, records: DataFrame, pieces: int = 1
 ) -> DataFrame:
-    """Merge every feed record newer than the table's last commit, in ``pieces``
-    consecutive slices of ``mod_ts``, committing after each slice.
+    """Merge every feed record that the table doesn't reflect yet.
 
-    A run stopped part-way resumes after its last commit when called again;
-    the result is the same however the records are cut into pieces.
+    Records newer than the last commit are merged in ``pieces`` consecutive
+    slices of ``mod_ts``, each committed with its rows, so a run stopped part-way
+    resumes after its last commit when called again. Records that arrive with an
+    older ``mod_ts``, or none, are compared with the stored versions and merged
+    first. The result is the same however the records are cut into pieces.
     """
     done = last_commit(spark, path)
-    todo = records if done is None else records.where(F.col("mod_ts") > _ntz(done))
+    newer = F.col("mod_ts").isNotNull() if done is None else F.coalesce(F.col("mod_ts") > _ntz(done), F.lit(False))
+    merge_batch(spark, path, _late(records.where(~newer), read_snapshot(spark, path)))
+    todo = records.where(newer)
     lo, hi = todo.agg(F.min("mod_ts"), F.max("mod_ts")).first()
     if lo is not None:
         step = (hi - lo) / max(1, pieces)
@@ -207,6 +183,5 @@ def merge_feed(
             if prev is not None:
                 cond = cond & (F.col("mod_ts") > _ntz(prev))
             merge_batch(spark, path, todo.where(cond))
-            _commit(spark, path, b, "merge")
             prev = b
     return read_snapshot(spark, path).select(*JOB_COLUMNS)

@@ -5,25 +5,22 @@ independently of the Spark plan (which aggregates before joining). Tests run
 them with DuckDB over the same Parquet tables, registered as views under their
 table names, and compare the results.
 
-Placeholders: ``${current_jobs}`` expands to the current-record subquery over
-all columns and ``${current_jobs:c1,c2}`` to the one a query reading only those
-columns uses (distinct records that tie on mod_ts, end_ts and cpu_hours are
-resolved by the columns read, in table order). ``${start}``, ``${end}``,
+Placeholders: ``${current_jobs}`` expands to the subquery of current records and
+``${current_jobs[name]}`` to that over another source. ``${start}``, ``${end}``,
 ``${user}`` and other parameters are filled in as SQL literal contents.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from importlib import resources
 from string import Template
 
 from cpuledger.schemas import JOB_COLUMNS
 
 _RANK = ("mod_ts", "end_ts", "cpu_hours")
-_INCLUDE = re.compile(r"\$\{sql(_full)?:([a-z_]+)\}")
-_CURRENT = re.compile(r"\$\{current_jobs(?:\[([a-z_]+)\])?(?::([a-z_, ]+))?\}")
+_INCLUDE = re.compile(r"\$\{sql:([a-z_]+)\}")
+_CURRENT = re.compile(r"\$\{current_jobs(?:\[([a-z_]+)\])?\}")
 
 
 def sql_text(name: str) -> str:
@@ -31,10 +28,9 @@ def sql_text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def current_jobs_sql(columns: Sequence[str] | None = None, source: str = "job_records") -> str:
-    """Subquery: the current record per job_id, ranking ties by ``columns``."""
-    cols = list(JOB_COLUMNS) if columns is None else list(columns)
-    rest = [c for c in JOB_COLUMNS if c in cols and c not in _RANK and c != "job_id"]
+def current_jobs_sql(source: str = "job_records") -> str:
+    """Subquery: the current record per job_id."""
+    rest = [c for c in JOB_COLUMNS if c not in _RANK and c != "job_id"]
     order = ", ".join(f'"{c}" DESC NULLS LAST' for c in list(_RANK) + rest)
     return (
         "SELECT * EXCLUDE (_version) FROM ("
@@ -46,17 +42,6 @@ def current_jobs_sql(columns: Sequence[str] | None = None, source: str = "job_re
 def reference_sql(name: str, **params: object) -> str:
     """``<name>.sql`` with its parameters and current-jobs subqueries filled in."""
     values = {k: str(v).replace("'", "''") for k, v in params.items()}
-
-    def current(m: re.Match) -> str:
-        cols = [c.strip() for c in m.group(2).split(",")] if m.group(2) else None
-        return current_jobs_sql(cols, m.group(1) or "job_records")
-
-    def include(m: re.Match) -> str:
-        body = sql_text(m.group(2)).strip()
-        if m.group(1):
-            body = re.sub(r"\$\{current_jobs(\[[a-z_]+\])?:[a-z_, ]+\}", r"${current_jobs\1}", body)
-        return body
-
-    text = _INCLUDE.sub(include, sql_text(name))
-    text = _CURRENT.sub(current, text)
+    text = _INCLUDE.sub(lambda m: sql_text(m.group(1)).strip(), sql_text(name))
+    text = _CURRENT.sub(lambda m: current_jobs_sql(m.group(1) or "job_records"), text)
     return Template(text).substitute(values)

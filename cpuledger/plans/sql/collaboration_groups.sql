@@ -1,4 +1,4 @@
-WITH RECURSIVE cur AS (${current_jobs:user_id,account}),
+WITH RECURSIVE cur AS (${current_jobs}),
 e AS (SELECT DISTINCT '1' || lower(rtrim(user_id)) AS a, '0' || lower(rtrim(account)) AS b
       FROM cur WHERE user_id IS NOT NULL AND account IS NOT NULL),
 und AS (SELECT a AS x, b AS y FROM e UNION SELECT b, a FROM e),

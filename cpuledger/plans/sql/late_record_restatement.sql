@@ -1,6 +1,6 @@
 WITH early_records AS (SELECT * FROM job_records WHERE mod_ts <= TIMESTAMP '${as_of}'),
-a_cur AS (${current_jobs[early_records]:college,cpu_hours,start_ts,end_ts}),
-f_cur AS (${current_jobs:college,cpu_hours,start_ts,end_ts}),
+a_cur AS (${current_jobs[early_records]}),
+f_cur AS (${current_jobs}),
 a AS (SELECT lower(rtrim(college)) AS k, count(*) AS jobs, sum(cpu_hours) AS h FROM a_cur
       WHERE start_ts >= TIMESTAMP '${start}' AND end_ts <= TIMESTAMP '${end}' GROUP BY 1),
 f AS (SELECT lower(rtrim(college)) AS k, count(*) AS jobs, sum(cpu_hours) AS h FROM f_cur

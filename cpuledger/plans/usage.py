@@ -70,6 +70,54 @@ def institution_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     ).orderBy(F.col("_key").asc_nulls_first()).drop("_key")
 
 
+def institution_partition_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
+    """CPU hours per institution and job queue that the jobs are booked to, no subtotals."""
+    check_period(start, end)
+    labels = ["institution", "partition"]
+    partial = (
+        jobs.in_period(start, end, [*labels, "cpu_hours"]).groupBy(*labels).agg(F.sum("cpu_hours").alias("cpu_hours"))
+    )
+    out = labelled_totals(partial, [("_key", norm("institution")), ("_pkey", norm("partition"))], labels)
+    return (
+        out.select(*labels, round_half_away("_total").alias("cpu_hours"), "_key", "_pkey")
+        .orderBy(F.col("_key").asc_nulls_first(), F.col("_pkey").asc_nulls_first())
+        .drop("_key", "_pkey")
+    )
+
+
+def owner_usage(jobs: JobSource, accounts: DataFrame, people: DataFrame, start: str, end: str) -> DataFrame:
+    """CPU hours per account owner over all the accounts they own: the person behind several allocations.
+
+    A job counts once for each login that owns its account, however many lookup
+    rows say so. Accounts without an owner's login are left out.
+    """
+    check_period(start, end)
+    used = (
+        jobs.in_period(start, end, ["account", "cpu_hours"])
+        .groupBy(norm("account").alias("account_key"))
+        .agg(F.count(F.lit(1)).alias("jobs"), F.sum("cpu_hours").alias("cpu_hours"))
+    )
+    keyed = accounts.select(norm("user_id").alias("owner_key"), norm("name").alias("account_key"), "owner")
+    owned = keyed.where("owner_key IS NOT NULL").select("owner_key", "account_key").distinct()
+    names = keyed.groupBy("owner_key").agg(F.min("owner").alias("owner"))
+    emails = people.groupBy(norm("name").alias("owner_key")).agg(F.min("email").alias("email"))
+    totals = (
+        used.join(owned, "account_key")
+        .groupBy("owner_key")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("jobs").alias("jobs"),
+            round_half_away(F.sum("cpu_hours")).alias("cpu_hours"),
+        )
+    )
+    return (
+        totals.join(names, "owner_key")
+        .join(emails, "owner_key", "left")
+        .select("owner_key", "owner", "email", "accounts", "jobs", "cpu_hours")
+        .orderBy("owner_key")
+    )
+
+
 def qos_usage(jobs: JobSource, start: str, end: str) -> DataFrame:
     """Jobs and CPU hours per quality-of-service class and job queue: how much ran at each priority."""
     check_period(start, end)
@@ -430,6 +478,25 @@ def queue_wait_stats(jobs: JobSource, start: str, end: str) -> DataFrame:
     ).orderBy(F.col("partition_key").asc_nulls_first())
 
 
+def wait_by_request_size(jobs: JobSource) -> DataFrame:
+    """Wait statistics per job queue and size of the CPU request: whether wide jobs wait longer.
+
+    Requests are grouped from each power of two up to the next; a missing or
+    non-positive request is a group of its own. Percentiles as in
+    :func:`queue_wait_stats`.
+    """
+    j = _started(jobs.current(["partition", "cpus_req", "eligible_ts", "start_ts"]))
+    power = F.expr("CASE WHEN cpus_req >= 1 THEN shiftleft(1L, length(bin(cpus_req)) - 1) END")
+    w = j.select(norm("partition").alias("partition_key"), power.alias("cpus_from"), wait_seconds().alias("wait_s"))
+    return w.groupBy("partition_key", "cpus_from").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.avg("wait_s").cast("double").alias("mean_wait_s"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait_s)").cast("bigint").alias("p50_wait_s"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY wait_s)").cast("bigint").alias("p90_wait_s"),
+        F.max("wait_s").cast("bigint").alias("max_wait_s"),
+    ).orderBy(F.col("partition_key").asc_nulls_first(), F.col("cpus_from").asc_nulls_first())
+
+
 def queue_wait_percentiles_approx(jobs: JobSource, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile waits per job queue over all jobs.
 

@@ -33,48 +33,58 @@ def feed(spark: SparkSession, data_dir: str) -> JobSource:
     return JobSource.feed(read_table(spark, data_dir, "job_records"))
 
 
+def _delivered(spark: SparkSession, name: str, report: DataFrame, user: str | None = None) -> DataFrame:
+    """``report``, run once: written as its titled file in a new folder, and returned."""
+    folder = work_dir(spark, "reports")
+    rows = report.checkpoint()
+    period = (PERIOD_START, PERIOD_END) if export.LAYOUTS[name].period else (None, None)
+    export.write_report(spark, name, rows, folder, CLUSTER, *period, user, LEGACY_TOKEN, NEW_TOKEN)
+    return rows
+
+
 def account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.account_directory(
-        read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "people")
-    )
+    accounts, people = _tables(spark, data_dir, "accounts", "people")
+    return _delivered(spark, "account_directory", reports.account_directory(accounts, people))
 
 
 def department_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.department_directory(read_table(spark, data_dir, "departments"))
+    report = reports.department_directory(read_table(spark, data_dir, "departments"))
+    return _delivered(spark, "department_directory", report)
 
 
 def account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.account_usage(
-        feed(spark, data_dir), read_table(spark, data_dir, "accounts"), PERIOD_START, PERIOD_END
-    )
+    accounts = read_table(spark, data_dir, "accounts")
+    report = reports.account_usage(feed(spark, data_dir), accounts, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "account_usage", report)
 
 
 def college_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.college_usage(
-        feed(spark, data_dir), read_table(spark, data_dir, "colleges"), PERIOD_START, PERIOD_END
-    )
+    colleges = read_table(spark, data_dir, "colleges")
+    report = reports.college_usage(feed(spark, data_dir), colleges, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "college_usage", report)
 
 
 def college_partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.college_partition_usage(
-        feed(spark, data_dir), read_table(spark, data_dir, "colleges"), PERIOD_START, PERIOD_END
-    )
+    colleges = read_table(spark, data_dir, "colleges")
+    report = reports.college_partition_usage(feed(spark, data_dir), colleges, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "college_partition_usage", report)
 
 
 def department_partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.department_partition_usage(
-        feed(spark, data_dir), read_table(spark, data_dir, "departments"), PERIOD_START, PERIOD_END
-    )
+    departments = read_table(spark, data_dir, "departments")
+    report = reports.department_partition_usage(feed(spark, data_dir), departments, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "department_partition_usage", report)
 
 
 def department_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.department_usage(
-        feed(spark, data_dir), read_table(spark, data_dir, "departments"), PERIOD_START, PERIOD_END
-    )
+    departments = read_table(spark, data_dir, "departments")
+    report = reports.department_usage(feed(spark, data_dir), departments, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "department_usage", report)
 
 
 def user_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_jobs(feed(spark, data_dir), LISTED_USER, PERIOD_START, PERIOD_END)
+    report = reports.user_jobs(feed(spark, data_dir), LISTED_USER, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "user_jobs", report, LISTED_USER)
 
 
 TOP_ACCOUNTS = 10
@@ -169,12 +179,14 @@ def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepend_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = college_usage(spark, data_dir)
+    report = reports.college_usage(
+        feed(spark, data_dir), read_table(spark, data_dir, "colleges"), PERIOD_START, PERIOD_END
+    )
     return export.titled_report(spark, "college_usage", report, CLUSTER, PERIOD_START, PERIOD_END)
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = department_directory(spark, data_dir)
+    report = reports.department_directory(read_table(spark, data_dir, "departments"))
     path = export.write_report(
         spark, "department_directory", report, work_dir(spark, "reports"), CLUSTER,
         old=LEGACY_TOKEN, new=NEW_TOKEN,
@@ -187,13 +199,24 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts, people = _tables(spark, data_dir, "accounts", "people")
-    return usage.user_usage(feed(spark, data_dir), accounts, people, PERIOD_START, PERIOD_END)
+    report = usage.user_usage(feed(spark, data_dir), accounts, people, PERIOD_START, PERIOD_END)
+    return _delivered(spark, "user_usage", report)
 
 
 def institution_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.institution_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
 
+def institution_partition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = usage.institution_partition_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
+    return _delivered(spark, "institution_partition_usage", report)
+
+
+def owner_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts, people = _tables(spark, data_dir, "accounts", "people")
+    return usage.owner_usage(feed(spark, data_dir), accounts, people, PERIOD_START, PERIOD_END)
+
+
 def qos_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.qos_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
@@ -260,6 +283,10 @@ def queue_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.queue_wait_stats(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
 
+def wait_by_request_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.wait_by_request_size(feed(spark, data_dir))
+
+
 def queue_wait_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.queue_wait_percentiles_approx(feed(spark, data_dir))
 

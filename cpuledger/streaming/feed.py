@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cpuledger.functions.keys import norm
-from cpuledger.plans import snapshot
+from cpuledger.plans import published, snapshot
 from cpuledger.functions.periods import as_utc, hour_floor
 from cpuledger.schemas import JOB_RECORDS
 
@@ -44,7 +45,6 @@ def ingest(
     spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Keep the current-job table at ``table`` up to date from the feed stream."""
-    snapshot.ensure_table(spark, table)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         snapshot.merge_batch(spark, table, batch)
@@ -52,7 +52,15 @@ def ingest(
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
-DAILY_SCHEMA = "college_key string, day date, jobs bigint, cpu_hours decimal(28,4), end_month date"
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("college_key", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("jobs", T.LongType()),
+        T.StructField("cpu_hours", T.DecimalType(28, 4)),
+        T.StructField(published.END_MONTH, T.DateType()),
+    ]
+)
 
 
 def daily_college_rows(current: DataFrame) -> DataFrame:
@@ -67,6 +75,25 @@ def daily_college_rows(current: DataFrame) -> DataFrame:
     ).select("college_key", "day", "jobs", "cpu_hours", snapshot.END_MONTH)
 
 
+def refresh_daily(spark: SparkSession, table: str, daily: str) -> None:
+    """Bring the daily table up to the current-job table.
+
+    The daily table remembers which version of each month it was computed from,
+    so months that changed since, or lost their last job, are found whatever
+    happened in between.
+    """
+    source = published.read_state(spark, table)["months"]
+    state = published.read_state(spark, daily)
+    done = state.get("source", {})
+    changed = {m for m in source.keys() | done.keys() if source.get(m) != done.get(m)}
+    if not changed:
+        return
+    rows = daily_college_rows(published.read_table(spark, table, snapshot.SNAPSHOT_SCHEMA, changed))
+    written = published.write_version(spark, rows.repartition(snapshot.END_MONTH), daily)
+    kept = {m: version for m, version in state["months"].items() if m not in changed}
+    published.publish(spark, daily, {"months": kept | written, "source": source})
+
+
 def college_daily(
     spark: SparkSession, stream: DataFrame, table: str, daily: str, checkpoint: str,
     available_now: bool = False,
@@ -74,41 +101,18 @@ def college_daily(
     """Running CPU hours per college and day, corrected by late and superseding records.
 
     Each batch is upserted into the current-job table; then the daily rows of
-    every month the batch touched are recomputed from the current jobs and
-    replace those months in the daily table (partitioned by month).
+    every month that changed are recomputed from the current jobs.
     """
-    snapshot.ensure_table(spark, table)
-    spark.createDataFrame([], DAILY_SCHEMA).write.mode("append").partitionBy(snapshot.END_MONTH).parquet(daily)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        months = snapshot.merge_batch(spark, table, batch)
-        if not months:
-            return
-        current = snapshot.read_snapshot(spark, table)
-        wanted = F.lit(False)
-        for m in months:
-            wanted = wanted | (F.col(snapshot.END_MONTH).isNull() if m is None else (F.col(snapshot.END_MONTH) == F.lit(m)))
-        rows = daily_college_rows(current.where(wanted))
-        (
-            rows.repartition(snapshot.END_MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(snapshot.END_MONTH)
-            .parquet(daily)
-        )
-        written = {r[0] for r in rows.select(snapshot.END_MONTH).distinct().collect()}
-        for m in months:
-            if m not in written:
-                name = m.isoformat() if m else "__HIVE_DEFAULT_PARTITION__"
-                spark.createDataFrame([], DAILY_SCHEMA).drop(snapshot.END_MONTH).write.mode("overwrite").parquet(
-                    f"{daily.rstrip('/')}/{snapshot.END_MONTH}={name}"
-                )
+        snapshot.merge_batch(spark, table, batch)
+        refresh_daily(spark, table, daily)
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:
-    return spark.read.schema(DAILY_SCHEMA).parquet(daily).select("college_key", "day", "jobs", "cpu_hours")
+    return published.read_table(spark, daily, DAILY_SCHEMA).select("college_key", "day", "jobs", "cpu_hours")
 
 
 def hourly_partition_usage(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
