@@ -20,10 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The legacy organisation token of the original deployment, and its new name.
-LEGACY_TOKEN = "a2c2"
-NEW_NAME = "ARC"
-
 
 def _lit_replace(c: Column, old: str, new: str) -> Column:
     return F.replace(c, F.lit(old), F.lit(new))
@@ -73,7 +69,7 @@ def render_quoted(df: DataFrame) -> Column:
     return F.concat_ws(",", *[quoted_field(F.col(f.name), f.dataType) for f in df.schema.fields])
 
 
-def relabel(c: Column, old: str = LEGACY_TOKEN, new: str = NEW_NAME) -> Column:
+def relabel(c: Column, old: str, new: str) -> Column:
     """Replace every ``old`` (ASCII letters and digits, any letter case) by ``new``.
 
     Matches scan left to right without overlaps, also inside words, URLs and

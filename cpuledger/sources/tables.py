@@ -104,11 +104,12 @@ def read_jdbc(
     if name != "job_records" or partition_column is None:
         return _jdbc_cast(reader.option("dbtable", table).load(), schema, name)
     if bounds is None:
-        # MIN and MAX are pushed down to the database: one row comes back.
-        whole = reader.option("dbtable", table).option("pushDownAggregate", "true").load()
-        col = next(c for c in whole.columns if c.lower() == partition_column.lower())
-        row = whole.agg(F.min(col), F.max(col)).first()
-        lo, hi = (row[0], row[1]) if row is not None else (None, None)
+        # The database computes the range: one row comes back.
+        columns = reader.option("dbtable", table).load().columns
+        stored = next(c for c in columns if c.lower() == partition_column.lower())
+        quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(stored)
+        query = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) job_range"
+        lo, hi = reader.option("dbtable", query).load().first()
         bounds = (int(lo), int(hi)) if lo is not None else (0, 0)
     df = (
         reader.option("dbtable", table)
