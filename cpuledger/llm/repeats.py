@@ -26,7 +26,7 @@ from cpuledger.llm.shingles import mixed, word_hashes
 
 _ANCHOR_WORDS = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SEGMENTS = "anchor bigint, doc bigint, version int, start int, count int, windows binary"
+_SEGMENTS = "anchor bigint, doc bigint, place bigint, windows binary"
 _LEAST = np.iinfo(np.int64).min
 
 
@@ -48,10 +48,12 @@ def _hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def segments(texts: pa.Array, doc: np.ndarray, version: np.ndarray, window: int) -> pa.RecordBatch:
-    """Rows of ``_SEGMENTS``: neighbouring windows with one anchor, ``count`` from ``start`` on.
+    """Rows of ``_SEGMENTS``: neighbouring windows with one anchor.
 
-    ``windows`` has 32 bits for each, or nothing where an earlier segment of
-    these texts has the same words and all of them go.
+    ``place`` has the first one's start in its high half and the text's version in
+    the low one: fewer columns take less disk. ``windows`` has a 64-bit hash of
+    each, or only their number in 32 bits where an earlier segment of these texts
+    has the same words and all of them go.
     """
     words, offsets = word_hashes(texts)
     lengths = np.diff(offsets)
@@ -66,7 +68,7 @@ def segments(texts: pa.Array, doc: np.ndarray, version: np.ndarray, window: int)
     ranked = (grams & ~low_bits) | (places & low_bits)
     lowest = _doubled(ranked, window - min(_ANCHOR_WORDS, window) + 1, np.minimum)[at]
     anchor_at = at + ((lowest - at.astype(np.uint64)) & low_bits).astype(np.int64)
-    hashes = (_doubled(words, window, _hashed)[at] >> np.uint64(32)).astype(np.uint32)
+    hashes = _doubled(words, window, _hashed)[at]
     new = np.ones(len(at), bool)
     new[1:] = (anchor_at[1:] != anchor_at[:-1]) | (at[1:] != at[:-1] + 1) | (owner[at[1:]] != owner[at[:-1]])
     first = np.flatnonzero(new)
@@ -74,7 +76,7 @@ def segments(texts: pa.Array, doc: np.ndarray, version: np.ndarray, window: int)
     row = owner[at[first]]
     start = at[first] - offsets[row]
     anchor = grams[anchor_at[first]]
-    content = mixed(np.add.reduceat(mixed(hashes.astype(np.uint64)) * (at - at[first].repeat(count) + 1).astype(np.uint64), first) + anchor)
+    content = mixed(np.add.reduceat(mixed(hashes) * (at - at[first].repeat(count) + 1).astype(np.uint64), first) + anchor)
     order = np.lexsort((start, doc[row], count, content))
     same = np.zeros(len(order), bool)
     same[1:] = (content[order[1:]] == content[order[:-1]]) & (count[order[1:]] == count[order[:-1]])
@@ -82,19 +84,20 @@ def segments(texts: pa.Array, doc: np.ndarray, version: np.ndarray, window: int)
     head = order[group]
     gone = np.zeros(len(order), bool)
     gone[order] = same & ((doc[row[order]] != doc[row[head]]) | (start[order] != start[head]))
-    data = hashes.tobytes()
-    ends = (np.append(first, len(at)) * 4).tolist()
-    windows = [b"" if g else data[a:b] for g, a, b in zip(gone.tolist(), ends, ends[1:])]
+    data, numbers = hashes.tobytes(), count.astype(np.int32).tobytes()
+    ends = (np.append(first, len(at)) * 8).tolist()
+    windows = [numbers[4 * i : 4 * i + 4] if g else data[a:b] for i, (g, a, b) in enumerate(zip(gone.tolist(), ends, ends[1:]))]
     anchor = np.where(gone, mixed(anchor + doc[row].astype(np.uint64)), anchor)
-    columns = (anchor.view(np.int64), doc[row], version[row], start, count, windows)
+    place = start << 32 | version[row].astype(np.int64) & 0xFFFFFFFF
+    columns = (anchor.view(np.int64), doc[row], place, windows)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _arrow_types())], names=_NAMES)
 
 
-_NAMES = ["anchor", "doc", "version", "start", "count", "windows"]
+_NAMES = ["anchor", "doc", "place", "windows"]
 
 
 def _arrow_types() -> list[pa.DataType]:
-    return [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    return [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +106,13 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, doc, version, start, count = (batch.column(i).to_numpy() for i in range(5))
-        filled = pc.binary_length(batch.column(5)).to_numpy() > 0
-        settled = ~filled
+        anchor, doc, packed = (batch.column(i).to_numpy() for i in range(3))
+        start, version = packed >> 32, packed.astype(np.int32)
+        size = pc.binary_length(batch.column(3)).to_numpy()
+        settled = size == 4
+        filled = ~settled
+        count = size.astype(np.int64) // 8
+        count[settled] = np.frombuffer(b"".join(batch.column(3).filter(pa.array(settled)).to_pylist()), np.int32)
         # An anchor that stands alone has nothing to compare.
         near = np.zeros(len(anchor), bool)
         near[1:] |= anchor[1:] == anchor[:-1]
@@ -114,11 +121,11 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held is not None:
             near |= anchor == held[0]
         chosen = np.flatnonzero(near & filled)
-        flat = np.frombuffer(b"".join(batch.column(5).take(pa.array(chosen)).to_pylist()), np.uint32)
+        flat = np.frombuffer(b"".join(batch.column(3).take(pa.array(chosen)).to_pylist()), np.int64)
         counts = count[chosen]
         owner = np.repeat(chosen, counts)
         place = start[owner] + np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
-        keys = [anchor[owner], flat.astype(np.int64), doc[owner], place.astype(np.int64)]
+        keys = [anchor[owner], flat, doc[owner], place]
         old = 0
         if held is not None:
             old = len(held[1])
@@ -167,7 +174,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 yield segments(part.column("text"), part.column("doc").to_numpy(), part.column("version").to_numpy(), window)
 
     rows = keyed.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), F.col(text_col).alias("text"))
-    dealt = rows.mapInArrow(cut, _SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
+    dealt = rows.mapInArrow(cut, _SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
     ranges = dealt.mapInArrow(_later, "doc bigint, version int, start int, end int")
     by_doc = ranges.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("_gone"))
     joined = keyed.join(by_doc, (F.col("_doc") == F.col("doc")) & (F.col("_version") == F.col("version")), "left")

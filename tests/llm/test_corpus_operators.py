@@ -160,6 +160,14 @@ def test_repeated_passages_go(docs, texts, window):
     assert by_id(repeats.remove_repeats(docs, window), "n_words", "n_removed", "kept_text") == expected
 
 
+def test_passages_with_nearly_equal_hashes_stay(spark):
+    """The hashes of these two runs of twenty words agree in their first 32 bits."""
+    start = " ".join(f"w{i}" for i in range(18))
+    rows = [(1, f"{start} a605 b106"), (2, f"{start} a607 b5"), (3, f"{start} a605 b106")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert by_id(found, "n_removed") == {1: 0, 2: 0, 3: 20}
+
+
 def test_line_rules(spark, docs, texts):
     found = by_id(line_rules.apply_rules(docs), "n_words", "word_chars", "n_dup_lines", "n_repeat_words")
     for i, text in enumerate(texts):
