@@ -3,8 +3,8 @@
 Menus, notices and footers repeat across the pages of a host but not within a
 page, so rules on a single document miss them. Here normalised lines are hashed
 and counted by the distinct documents of their host that have them; lines above
-the limit are removed, and documents that lose too much are rejected. Only line
-hashes and counts are shuffled, never texts.
+the limit are removed, and documents that lose too much are rejected. Lines are
+counted by their hashes; texts are shuffled once, to meet the lines they lose.
 """
 
 from __future__ import annotations
@@ -92,12 +92,12 @@ def _normalised(line: Column) -> Column:
 def shared_lines(
     docs: DataFrame, host_col: str, text_col: str, most_documents: int, most_share: float
 ) -> DataFrame:
-    """For each ``host`` and ``content`` (hash of a text) that has lines above the limits: their hashes and words."""
+    """For each ``host`` and ``content`` (hash of a text) that has lines above the limits: their hashes."""
     lines = (
         docs.select(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text"))
         .select("host", "content", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _normalised))).alias("line"))
         .where("line != ''")
-        .select("host", "content", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("n_words"))
+        .select("host", "content", F.xxhash64("line").alias("line"))
     )
     seen = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents"))
     hosts = docs.groupBy(F.col(host_col).alias("host")).agg(F.countDistinct(F.xxhash64(text_col)).alias("host_documents"))
@@ -108,10 +108,8 @@ def shared_lines(
         .select(seen["host"].alias("common_host"), F.col("line").alias("common_line"))
     )
     matched = lines.join(common, lines["host"].eqNullSafe(common["common_host"]) & (F.col("line") == F.col("common_line")))
-    distinct = matched.select("host", "content", "line", "n_words").distinct()
-    return distinct.groupBy("host", "content").agg(
-        F.collect_list("line").alias("lines"), F.sum("n_words").alias("shared_words")
-    )
+    distinct = matched.select("host", "content", "line").distinct()
+    return distinct.groupBy("host", "content").agg(F.collect_list("line").alias("lines"))
 
 
 def apply_rules(
@@ -132,19 +130,17 @@ def apply_rules(
     stay; columns of the names added are replaced.
     """
     shared = shared_lines(docs, host_col, text_col, most_documents, most_share).select(
-        F.col("host").alias("_host"), F.col("content").alias("_content"), F.col("lines").alias("_lines"), "shared_words"
+        F.col("host").alias("_host"), F.col("content").alias("_content"), F.col("lines").alias("_lines")
     )
-    counted = with_word_counts(docs.drop("shared_words"), text_col).withColumn("_text_hash", F.xxhash64(text_col))
+    counted = with_word_counts(docs, text_col).withColumn("_text_hash", F.xxhash64(text_col))
     joined = counted.join(
         shared, counted[host_col].eqNullSafe(shared["_host"]) & (F.col("_text_hash") == F.col("_content")), "left"
     )
     left = F.filter(
         F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(_normalised(line)))
     )
-    enough = F.col("n_words") - F.coalesce("shared_words", F.lit(0)) >= least_left * F.col("n_words")
-    return joined.withColumns(
-        {
-            "clean_text": F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")),
-            "kept": ~F.col("base_failed") & enough,
-        }
-    ).drop("_host", "_content", "_lines", "_text_hash", "shared_words")
+    clean = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    # Counted in the text that is left: a document may have a shared line many times.
+    n_left = F.when(F.col("_lines").isNull(), F.col("n_words")).otherwise(F.size(words(F.col("clean_text"))))
+    kept = ~F.col("base_failed") & (n_left >= least_left * F.col("n_words"))
+    return joined.withColumn("clean_text", clean).withColumn("kept", kept).drop("_host", "_content", "_lines", "_text_hash")

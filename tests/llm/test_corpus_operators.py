@@ -183,6 +183,13 @@ def test_line_rules(spark, docs, texts):
     assert [i for i, kept in by_id(clean, "kept").items() if not kept] == [0]
 
 
+def test_all_copies_of_a_shared_line_count_as_lost(spark):
+    """Rows of a table of numbers are one line once digits are normalised."""
+    rows = [(i, "\n".join(str(1000 * i + k) for k in range(300)), "h") for i in range(1, 31)]
+    pages = line_rules.apply_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert set(by_id(pages, "clean_text", "base_failed", "kept").values()) == {("", False, False)}
+
+
 def test_secrets_and_their_owners(spark):
     """All credentials here are invented."""
     shared, own = "password = 'changeme1'", "é token: Zx81kk_77-q and AKIA" + "ABCD1234" * 2
