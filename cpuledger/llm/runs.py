@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cpuledger.llm import (
     byte_bpe,
     decontamination,
+    language_model,
     line_rules,
     ngram_join,
     quality,
@@ -138,3 +139,12 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of twenty words or more that stand earlier in the corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a word-pair model of nine tenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = language_model.score_texts(docs, _fold(10) != 0)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
