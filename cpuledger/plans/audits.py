@@ -15,6 +15,7 @@ from cpuledger.functions.keys import norm
 from cpuledger.functions.periods import bound, check_period, in_period
 from cpuledger.operators.current import JobSource, current_jobs, version_order
 from cpuledger.operators.joins import bounded_broadcast
+from cpuledger.plans.timeline import expand_hosts
 from cpuledger.schemas import JOB_COLUMNS
 
 ZERO_START = "1970-01-01 00:00:00"
@@ -343,3 +344,25 @@ def late_record_restatement(records: DataFrame, start: str, end: str, as_of: str
         F.col("f.hours").cast("decimal(28,4)").alias("hours_final"),
         restated.cast("decimal(29,4)").alias("restated"),
     ).orderBy(F.col("college_key").asc_nulls_first())
+
+
+def node_failure_audit(records: DataFrame) -> DataFrame:
+    """Per host its runs, and those that ended in node failure, to find hosts to repair or drain.
+
+    Every distinct record is a run: failed runs are often requeued, and then a
+    later record supersedes them. A failure is blamed on all hosts of the run.
+    """
+    # Copies are told by a hash of all columns; as it passes over nulls, their places are hashed too.
+    content = F.xxhash64(*records.columns, F.array(*[F.col(c).isNull() for c in records.columns]))
+    runs = records.select("job_id", content.alias("content"), "node_list", "state", "end_ts").distinct()
+    failed = F.col("state") == "NODE_FAIL"
+    by_list = runs.groupBy("node_list").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(failed).alias("failures"), F.max(F.when(failed, F.col("end_ts"))).alias("last")
+    )
+    hosts = by_list.select(F.explode(expand_hosts(F.col("node_list"))).alias("host"), "runs", "failures", "last")
+    return (
+        hosts.groupBy("host")
+        .agg(F.sum("runs").alias("runs"), F.sum("failures").alias("node_failures"), F.max("last").alias("last_failure_ts"))
+        .select("host", "runs", "node_failures", (F.col("node_failures") / F.col("runs")).alias("failure_share"), "last_failure_ts")
+        .orderBy("host")
+    )

@@ -133,3 +133,37 @@ def job_failure_prediction(jobs: JobSource, cut: str, smoothing: float = 20.0) -
     return logit.select("job_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))).alias("failure_probability")).orderBy(
         "job_id"
     )
+
+
+def college_usage_forecast(
+    records: DataFrame, cut: str, months: int, half_life: float = 6.0, usual_months: int = 12, most: float = 2.0
+) -> DataFrame:
+    """CPU hours of each college in each of the ``months`` months from ``cut`` on, a month's first day.
+
+    Learns from the records written before ``cut``. Usage has no season to speak
+    of, but single projects make months of several times the usual hours. So the
+    forecast is a mean of the past months in which a month's weight halves every
+    ``half_life`` months, and no month counts for more than ``most`` times the
+    median of the last ``usual_months``.
+    """
+    jobs = JobSource.feed(records.where(F.col("mod_ts") < bound(cut))).current(["college", "end_ts", "cpu_hours"])
+    checkpoint_root(records.sparkSession)
+    sums = (
+        jobs.where("college IS NOT NULL")
+        .groupBy(norm("college").alias("college_key"), F.trunc(F.col("end_ts").cast("date"), "month").alias("month"))
+        .agg(F.sum(F.coalesce("cpu_hours", F.lit(0))).cast("double").alias("hours"))
+        .checkpoint()
+    )
+    ahead = F.lit(cut).cast("date")
+    colleges, first = sums.select("college_key").distinct(), sums.agg(F.min("month")).first()[0]
+    past = F.sequence(F.least(F.lit(first).cast("date"), F.add_months(ahead, -1)), F.add_months(ahead, -1), F.expr("interval 1 month"))
+    every = colleges.select("college_key", F.explode(F.coalesce(past, F.array(F.add_months(ahead, -1)))).alias("month"))
+    series = every.join(sums, ["college_key", "month"], "left").select(
+        "college_key", F.months_between(ahead, "month").alias("age"), F.greatest(F.coalesce("hours", F.lit(0.0)), F.lit(0.0)).alias("hours")
+    )
+    usual = series.where(F.col("age") <= usual_months).groupBy("college_key").agg(F.median("hours").alias("usual"))
+    weight = F.pow(F.lit(0.5), F.col("age") / half_life)
+    level = F.sum(weight * F.least("hours", F.lit(most) * F.col("usual"))) / F.sum(weight)
+    levels = series.join(usual, "college_key").groupBy("college_key").agg(level.alias("predicted_cpu_hours"))
+    coming = F.explode(F.sequence(ahead, F.add_months(ahead, months - 1), F.expr("interval 1 month"))).alias("month")
+    return levels.select("college_key", coming, "predicted_cpu_hours").orderBy("college_key", "month")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cpuledger.operators import aggregates, filters, joins, ordering
 from cpuledger.operators.current import JobSource
-from cpuledger.plans import audits, batch, export, graph, models, operators, reports, sketches, snapshot, timeline, usage
+from cpuledger.plans import (
+    affiliation, audits, batch, export, graph, models, operators, publications, reports, sketches, snapshot, timeline, usage,
+)
 from cpuledger.streaming import feed as feed_streams
 from cpuledger.session import work_dir
 from cpuledger.sources.tables import load_tables, read_table
@@ -217,6 +219,11 @@ def owner_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.owner_usage(feed(spark, data_dir), accounts, people, PERIOD_START, PERIOD_END)
 
 
+def home_organisation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    affiliations = read_table(spark, data_dir, "affiliations")
+    return affiliation.home_organisation_usage(feed(spark, data_dir), affiliations, PERIOD_START, PERIOD_END)
+
+
 def qos_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.qos_usage(feed(spark, data_dir), PERIOD_START, PERIOD_END)
 
@@ -350,6 +357,10 @@ def late_record_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def node_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.node_failure_audit(read_table(spark, data_dir, "job_records"))
+
+
 # Time-resolved views.
 
 SESSION_GAP_MINUTES = 30
@@ -419,6 +430,21 @@ def monthly_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The job history as others read it.
+
+
+def job_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    lookups = _tables(spark, data_dir, "accounts", "people", "departments", "colleges")
+    labelled = publications.labelled_jobs(feed(spark, data_dir), *lookups)
+    return publications.build_job_lookup(spark, labelled, work_dir(spark, "job_lookup"))
+
+
+def job_trace_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    trace = publications.job_trace(feed(spark, data_dir)).checkpoint()
+    publications.write_trace(trace, work_dir(spark, "job_trace"))
+    return trace.drop("memory_kb")
+
+
 # Streams over the feed, each run until the records present have been processed.
 
 
@@ -476,6 +502,13 @@ def job_failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.job_failure_prediction(feed(spark, data_dir), MODEL_CUT)
 
 
+FORECAST_MONTHS = 6
+
+
+def college_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.college_usage_forecast(read_table(spark, data_dir, "job_records"), MODEL_CUT[:10], FORECAST_MONTHS)
+
+
 def reference_params() -> dict[str, str]:
     """The parameters above, as the reference SQL files name them."""
     return {

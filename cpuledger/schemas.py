@@ -71,12 +71,17 @@ DEPARTMENTS = T.StructType(
 
 COLLEGES = T.StructType([T.StructField(n, _S) for n in ("name", "description", "report_name")])
 
+AFFILIATIONS = T.StructType(
+    [T.StructField("login", _S), T.StructField("department", _S), T.StructField("since", T.DateType())]
+)
+
 TABLES: dict[str, T.StructType] = {
     "job_records": JOB_RECORDS,
     "accounts": ACCOUNTS,
     "people": PEOPLE,
     "departments": DEPARTMENTS,
     "colleges": COLLEGES,
+    "affiliations": AFFILIATIONS,
 }
 
 LOOKUP_TABLES = ("accounts", "people", "departments", "colleges")

@@ -1,4 +1,4 @@
-"""Typed readers for the five accounting tables.
+"""Typed readers for the accounting tables.
 
 A table is read from a Parquet snapshot or from the accounting database over
 JDBC and is then held to its fixed schema (see :mod:`cpuledger.schemas`): a
@@ -57,8 +57,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_tables(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None
 ) -> dict[str, DataFrame]:
-    """Read several tables (all five by default) from a Parquet folder."""
-    return {n: read_table(spark, data_dir, n) for n in (names or tuple(schemas.TABLES))}
+    """Read several tables (by default the job records and the four lookup tables) from a Parquet folder."""
+    return {n: read_table(spark, data_dir, n) for n in (names or ("job_records", *schemas.LOOKUP_TABLES))}
 
 
 def _jdbc_cast(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:

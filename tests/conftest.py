@@ -78,7 +78,7 @@ def duckdb_rows(data_dir: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("job_records", "accounts", "people", "departments", "colleges"):
+    for name in ("job_records", "accounts", "people", "departments", "colleges", "affiliations"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
