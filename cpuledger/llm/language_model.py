@@ -29,11 +29,11 @@ from cpuledger.llm.shingles import mixed, word_hashes
 from cpuledger.session import work_dir
 
 #: Characters of text in a chunk, and of all texts for each shard of the count table.
-CHUNK_CHARS = 8_000_000
-SHARD_CHARS = 24_000_000
+CHUNK_CHARS = 4_000_000
+SHARD_CHARS = 12_000_000
 
 _END = np.uint64(0x6A09E667F3BCC908)
-_PAIR_BYTES = 6  # of a pair's hash; words keep all eight
+_PAIR_BITS = 48  # of a pair's hash; words keep all 64
 _STEPS = 4  # bins an octave in which held-out estimates are gathered
 _EM_ROUNDS = 60
 
@@ -46,24 +46,29 @@ _COUNTED = (
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 on in as few bytes each as the largest needs, which the first byte tells."""
-    top = int(values.max()) if len(values) else 0
-    width = next(w for w in (1, 2, 4, 8) if top < 1 << 8 * w)
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+    """Whole numbers from 0 on, their lowest bytes first, then the next ones, as far as the largest needs.
+
+    The higher bytes of mostly small numbers are mostly zeros, which compress to little.
+    """
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    width = -(-int(values.max()).bit_length() // 8) if len(values) else 0
+    return bytes([width]) + planes[:width].tobytes() + bytes(0 if width else len(values))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0] or 1, -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, : len(planes)] = planes.T
+    return whole.view("<i8").ravel()
 
 
-def _short(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES].tobytes()
+def _packed_set(hashes: np.ndarray) -> bytes:
+    """Sorted distinct hashes as the gaps between them, which are smaller."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
 
 
-def _long(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // _PAIR_BYTES, 8), np.uint8)
-    whole[:, :_PAIR_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _PAIR_BYTES)
-    return whole.view("<u8").ravel()
+def _unpacked_set(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data).view(np.uint64), dtype=np.uint64)
 
 
 class _Chunk:
@@ -75,7 +80,7 @@ class _Chunk:
         self.offsets = offsets + np.arange(len(offsets))
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         pairs = mixed(np.roll(tokens, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens)
-        pairs &= np.uint64((1 << 8 * _PAIR_BYTES) - 1)
+        pairs >>= np.uint64(64 - _PAIR_BITS)
         self.words, self.word = np.unique(tokens, return_inverse=True)
         self.follows = np.ones(len(tokens), bool)  # a text's first token has no pair
         self.follows[self.offsets[:-1]] = False
@@ -92,11 +97,11 @@ def _requests(shards: int):
         learnt = table.column("training").to_numpy()[found.owner].astype(np.int64)
         word_counts = np.bincount(found.word, learnt, len(found.words)).astype(np.int64)
         pair_counts = np.bincount(found.pair, learnt, len(found.pairs) + 1).astype(np.int64)
-        word_places, pair_places = _dealt(found.words, shards), _dealt(found.pairs, shards)
         rows = []
-        for shard, (w, p) in enumerate(zip(word_places, pair_places)):
-            if len(w) or len(p):
-                rows.append((shard, key[0].as_py(), found.words[w].tobytes(), _packed(word_counts[w]), _short(found.pairs[p]), _packed(pair_counts[p])))
+        for shard, (w, p) in enumerate(_dealt(found, shards)):
+            words, pairs = found.words[w], found.pairs[p]
+            if len(words) or len(pairs):
+                rows.append((shard, key[0].as_py(), _packed_set(words), _packed(word_counts[w]), _packed_set(pairs), _packed(pair_counts[p])))
         types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
         names = ["shard", "chunk", "words", "word_counts", "pairs", "pair_counts"]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
@@ -104,11 +109,15 @@ def _requests(shards: int):
     return ask
 
 
-def _dealt(hashes: np.ndarray, shards: int) -> list[np.ndarray]:
-    """The places of ``hashes`` for each shard, in order."""
-    shard = (hashes % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
+def _dealt(found: _Chunk, shards: int) -> Iterator[tuple[slice, slice]]:
+    """For each shard, which words and which pairs of a chunk fall in its range of hashes."""
+
+    def ranges(hashes: np.ndarray, bits: int) -> Iterator[slice]:
+        edges = [(k << bits) // shards for k in range(1, shards)]
+        cuts = np.searchsorted(hashes, np.array(edges, np.uint64)).tolist()
+        return map(slice, [0, *cuts], [*cuts, len(hashes)])
+
+    return zip(ranges(found.words, 64), ranges(found.pairs, _PAIR_BITS))
 
 
 def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -123,8 +132,8 @@ def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np
 def _answers(table: pa.Table) -> pa.Table:
     """Rows of ``_ANSWERS`` for the requests to one shard."""
     rows = table.to_pylist()
-    words, new = _summed([np.frombuffer(r["words"], np.uint64) for r in rows], [_unpacked(r["word_counts"]) for r in rows])
-    pairs, _ = _summed([_long(r["pairs"]) for r in rows], [_unpacked(r["pair_counts"]) for r in rows])
+    words, new = _summed([_unpacked_set(r["words"]) for r in rows], [_unpacked(r["word_counts"]) for r in rows])
+    pairs, _ = _summed([_unpacked_set(r["pairs"]) for r in rows], [_unpacked(r["pair_counts"]) for r in rows])
     columns = (
         pa.array([r["chunk"] for r in rows], pa.int64()),
         pa.array([r["shard"] for r in rows], pa.int32()),
@@ -164,11 +173,12 @@ def _counted(shards: int):
             return pa.table([pa.array([], t) for t in types], names=names)
         found = _Chunk(texts.column("text"))
         word_totals, pair_totals = np.zeros(len(found.words), np.int64), np.zeros(len(found.pairs) + 1, np.int64)
-        word_places, pair_places = _dealt(found.words, shards), _dealt(found.pairs, shards)
+        places = list(_dealt(found, shards))
         new_words = 0
         for row in answers.to_pylist():
-            word_totals[word_places[row["shard"]]] = _unpacked(row["word_totals"])
-            pair_totals[pair_places[row["shard"]]] = _unpacked(row["pair_totals"])
+            words, pairs = places[row["shard"]]
+            word_totals[words] = _unpacked(row["word_totals"])
+            pair_totals[pairs] = _unpacked(row["pair_totals"])
             new_words += row["new_words"]
         of_word, of_pair = word_totals[found.word], pair_totals[found.pair]
 
