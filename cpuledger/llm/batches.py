@@ -37,7 +37,7 @@ def parts(batch: pa.RecordBatch, column: str, part_bytes: int = PART_BYTES) -> I
 
 
 def add_columns(
-    df: DataFrame, text_col: str, new: str, make: Callable[[], Callable[[pa.Array], Columns]]
+    df: DataFrame, text_col: str, new: str, make: Callable[[], Callable[[pa.Array], Columns]], part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """``df`` with the columns that ``new`` declares (as in ``"a int, b string"``).
 
@@ -53,7 +53,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = make()
         for batch in batches:
-            for part in parts(batch, text_col):
+            for part in parts(batch, text_col, part_bytes):
                 made = columns(part.column(text_col))
                 yield pa.RecordBatch.from_arrays(
                     [made[f.name] if f.name in made else part.column(f.name) for f in out], names=out.names
@@ -97,29 +97,30 @@ class PieceMemory:
 
     Words recur from batch to batch; each is then encoded once. Beyond the limit
     it starts anew, so its memory stays bounded and its answers are the same.
+    Pieces stay in Arrow: only what is new is ever handed on.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
-        self._codes: dict[str, int] = {}
-        self._values, self._offsets = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        self._known = pa.array([], pa.string())
+        self._values, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def rows(self, pieces: pa.Array, row_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of each row's pieces one after the other, and the offsets of the rows in them."""
-        if len(self._codes) > self._limit:
+        if len(self._known) > self._limit:
             self._clear()
         coded = pieces.dictionary_encode()
-        distinct, known = coded.dictionary.to_pylist(), self._codes
-        fresh = [p for p in distinct if p not in known]
-        if fresh:
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
+        own = pc.fill_null(pc.index_in(coded.dictionary, self._known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = own < 0
+        if new.any():
+            fresh = coded.dictionary.filter(pa.array(new))
+            own[new] = len(self._known) + np.arange(len(fresh))
             values, offsets = self._encode(fresh)
-            self._offsets.append(offsets[1:] + self._offsets[-1][-1])
-            self._values.append(values.astype(np.int32))
-            self._values, self._offsets = [np.concatenate(self._values)], [np.concatenate(self._offsets)]
-        own = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
+            self._known = pa.concat_arrays([self._known, fresh])
+            self._offsets = np.concatenate([self._offsets, offsets[1:] + self._offsets[-1]])
+            self._values = np.concatenate([self._values, values.astype(np.int32)])
         codes = own[coded.indices.to_numpy(zero_copy_only=False)] if len(pieces) else np.empty(0, np.int64)
-        return joined_lists(codes, row_offsets, self._values[0], self._offsets[0])
+        return joined_lists(codes, row_offsets, self._values, self._offsets)

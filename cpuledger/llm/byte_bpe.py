@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from cpuledger.llm.batches import PieceMemory, add_columns, joined_lists, list_array, list_parts
@@ -30,18 +31,38 @@ from cpuledger.llm.batches import PieceMemory, add_columns, joined_lists, list_a
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Two blanks in a row; texts that have them are cut by SPLIT alone.
 _RUN_OF_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][ ]|[ ][\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+#: Bytes of text that are encoded together: the more, the fewer times a piece is looked up.
+PART_BYTES = 4 << 20
 _NONE = np.iinfo(np.int64).max
 _SHIFT = 20
 _ROW_LIMIT = 1024  # bytes; longer pieces get a tree of their own
 _CELLS = 1 << 19
 
 
+def stand_ins() -> dict[int, str]:
+    """Characters that are a letter or a number to one of the libraries only, and others that are what tiktoken takes them for.
+
+    The libraries follow different versions of Unicode, so their patterns would
+    cut texts with rare letters differently.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = {}
+    for pattern, instead in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
+        finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        theirs = set(finder.decode(finder.encode_ordinary(every)))
+        ours = set("".join(regex.findall(pattern, every)))
+        found |= {ord(c): instead for c in theirs - ours} | {ord(c): found.get(ord(c), "!") for c in ours - theirs}
+    return found
+
+
 class Vocabulary:
     """Ranks of byte strings, and the merges that lead to them."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT):
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         self.pattern = regex.compile(pattern)
+        self._stand_ins = stand_ins()
+        self._unlike = frozenset(map(chr, self._stand_ins))
         self._memory = PieceMemory(self._encode_parts, limit=400_000)
         pairs = {}
         for token, rank in self.ranks.items():
@@ -180,12 +201,17 @@ class Vocabulary:
                 update(before[at], key(before[at]))
         return [t for t in token if t >= 0]
 
-    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _pieces(self, part: str) -> list[str]:
+        if not part.isascii() and not self._unlike.isdisjoint(part):
+            return [part[m.start() : m.end()] for m in self.pattern.finditer(part.translate(self._stand_ins))]
+        return self.pattern.findall(part)
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of parts of texts that begin and end between two pieces."""
         seen: dict[str, int] = {}
         pieces, ends = [], [0]
-        for part in parts:
-            pieces += [seen.setdefault(p, len(seen)) for p in self.pattern.findall(part)]
+        for part in parts.to_pylist():
+            pieces += [seen.setdefault(p, len(seen)) for p in self._pieces(part)]
             ends.append(len(pieces))
         ids, offsets = self.encode_pieces([p.encode() for p in seen])
         return joined_lists(np.array(pieces, np.int64), np.array(ends), ids, offsets)
@@ -234,7 +260,7 @@ def encode_texts(
         vocabulary = _vocabulary(content, pattern)
         return lambda texts: {ids_col: vocabulary.encode(texts)}
 
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make, PART_BYTES)
 
 
 def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:

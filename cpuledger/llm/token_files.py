@@ -10,10 +10,9 @@ in the page index, so that reading one document opens one page of a file.
 
 from __future__ import annotations
 
-import unicodedata
 import zlib
-from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cpuledger.llm.batches import PieceMemory, add_columns, list_array, list_parts
+from cpuledger.llm.batches import PieceMemory, add_columns, joined_lists, list_array, list_parts
 
+#: Bytes of text that are encoded together: the more, the fewer times a word is looked up.
+PART_BYTES = 4 << 20
 #: Version 2 pages allow delta encoding where a dictionary doesn't pay.
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -36,11 +37,16 @@ LAYOUT = {
 }
 
 
+#: Words of Latin letters, perhaps with points and commas after them: one piece for the tokenizer's model, and points.
+_PLAIN_WORD = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}]+[.,]*$"
+
+
 class WordEncoder:
     """A tokenizer that drops white space, applied to each distinct word once.
 
     Such a tokenizer never joins anything across white space, so a text's ids
-    are those of its words in order.
+    are those of its words in order. Plain words go straight to the tokenizer's
+    model: the steps before it would only put them in lower case.
     """
 
     def __init__(self, definition: str):
@@ -49,34 +55,32 @@ class WordEncoder:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(plain)]
         self._shown = {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
-        self._tails = {"": b""}
         self._memory = PieceMemory(self._encode_words)
 
-    def _library(self, words: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [b""] * len(words)  # bytes, as millions of small lists would keep the garbage collector busy
-        cores: dict[str, bytes] = {}
-        rest = []
-        for i, word in enumerate(words):
-            core = word.rstrip(".,")
-            # Latin letters only: one piece for the model, so the steps before it can be skipped.
-            if core.isalpha() and max(core) < "İ" and unicodedata.is_normalized("NFC", core):
-                core = core.lower()
-                if core not in cores:
-                    shown = core if core.isascii() else core.encode().decode("latin-1").translate(self._shown)
-                    cores[core] = array("i", [t.id for t in self._model.tokenize(shown)]).tobytes()
-                tail = word[len(core) :]
-                if tail not in self._tails:
-                    self._tails[tail] = self._library([tail])[0]
-                ids[i] = cores[core] + self._tails[tail]
-            else:
-                rest.append(i)
-        for i, own in zip(rest, self._library([words[i] for i in rest])):
-            ids[i] = own
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        return np.frombuffer(b"".join(ids), np.int32), np.concatenate([[0], np.cumsum(lengths)])
+    def _library(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _core(self, word: str) -> list[int]:
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._shown)
+        return [t.id for t in self._model.tokenize(shown)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each word, and their offsets: each is a core and its tail, or a whole word and nothing."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        mask = plain.to_numpy(zero_copy_only=False)
+        chosen = words.filter(plain)
+        cores = pc.utf8_lower(pc.utf8_rtrim(chosen, ".,")).dictionary_encode()
+        tails = pc.replace_substring_regex(chosen, "^[^.,]+", "").dictionary_encode()
+        lists = [*map(self._core, cores.dictionary.to_pylist()), *self._library(tails.dictionary.to_pylist())]
+        split, known = len(cores.dictionary), len(lists)
+        lists += [*self._library(words.filter(pc.invert(plain)).to_pylist()), []]
+        codes = np.full((len(words), 2), len(lists) - 1)
+        codes[mask, 0] = cores.indices.to_numpy(zero_copy_only=False)
+        codes[mask, 1] = split + tails.indices.to_numpy(zero_copy_only=False)
+        codes[~mask, 0] = known + np.arange(len(words) - mask.sum())
+        offsets = np.cumsum([0, *map(len, lists)])
+        ids = np.fromiter(chain.from_iterable(lists), np.int32, offsets[-1])
+        return joined_lists(codes.ravel(), 2 * np.arange(len(words) + 1), ids, offsets)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each text with ``end_id`` after it, and their offsets."""
@@ -98,7 +102,7 @@ def write_tokens(
 
     ``tokenizer_file`` is a local file of the submitting machine in the format of
     the tokenizers library, of a tokenizer that drops white space. Columns:
-    ``doc_id``, ``n_tokens``, ``position`` (ids before the document in its file)
+    ``doc_id``, ``n_tokens``, ``position`` (ids before the document in its part)
     and ``token_ids``, each document's ending with ``end_id``. Null and empty
     texts have only that id; null ids come first; repeated rows stay, equal ids
     in order of their texts.
@@ -123,22 +127,24 @@ def write_tokens(
         return columns
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = add_columns(ordered, "text", "n_tokens bigint, position bigint, token_ids array<int>", make)
+    encoded = add_columns(ordered, "text", "n_tokens bigint, position bigint, token_ids array<int>", make, PART_BYTES)
     encoded.drop("text").write.options(**LAYOUT).parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in ``folder``: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``token_ids``.
 
-    Selecting only the small columns leaves the ids unread. Where each file
-    starts is summed from one row a file.
+    Selecting only the small columns leaves the ids unread. A part is what one
+    task wrote, in one file or, under a limit of rows a file, in several. Where
+    each part starts is summed from one row a part.
     """
-    rows = spark.read.parquet(folder).select("*", F.col("_metadata.file_name").alias("file"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("file", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("file_start"))
-    return rows.join(F.broadcast(starts), "file").select(
-        "doc_id", (F.col("file_start") + F.col("position")).alias("start"), "n_tokens", "token_ids"
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("bigint")
+    rows = spark.read.parquet(folder).select("*", part.alias("part"))
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("part_start"))
+    return rows.join(F.broadcast(starts), "part").select(
+        "doc_id", (F.col("part_start") + F.col("position")).alias("start"), "n_tokens", "token_ids"
     )
 
 
