@@ -44,12 +44,12 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def _scored(scores: DataFrame, score: str, held_out: Column) -> DataFrame:
+def _scored(scores: DataFrame, score: str, held_out: Column, least: float = 0.3) -> DataFrame:
     return scores.select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(score).alias("score"),
-        (F.col(score) >= 0.3).cast("int").alias("predicted"),
+        (F.col(score) >= least).cast("int").alias("predicted"),
     )
 
 
@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(4) == 2
     sample = labelled_sample(docs, table(spark, data_dir, "labels"), "toxic", SAMPLE_SIZE, ~held_out)
-    return _scored(toxicity.score_toxicity(docs, toxicity.fit_on_sample(sample)), "toxicity", held_out)
+    return _scored(toxicity.score_toxicity(docs, toxicity.fit_on_sample(sample)), "toxicity", held_out, toxicity.TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ model, and the document's is a noisy-or: 1 - product of (1 - p), so one bad
 sentence is enough. Fitting that to the document labels teaches the sentence
 model, which then points at the offending sentences.
 
+No model is sure that a sentence is harmless, and in a long text thousands of
+small doubts would add up to a certainty. So only sentences that are suspicious
+by themselves enter a document's score.
+
 A sentence's features are its words and their beginnings, as insults are
 inflected.
 """
@@ -28,6 +32,9 @@ _STEMS = (4, 5, 6)
 _AT_ONCE = 500
 #: Pull of the weights towards zero, in documents.
 DECAY = 0.5
+#: Probability from which a document is taken to be toxic, and from which a sentence counts.
+TOXIC_FROM = 0.3
+SUSPICIOUS_FROM = 0.05
 _EDGES = ".,;:!?\"'()[]{}<>*-_#$%&|/\\~"
 
 
@@ -69,7 +76,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Sentences]:
-        """Probability of each document and of each sentence, with the sentences."""
+        """Probability of each document and of each sentence, with the sentences.
+
+        A document without a suspicious sentence scores as its worst one.
+        """
         found, weights = sentences_of(texts), self.weights
         of_word = np.array(
             [sum(weights.get(f, 0.0) for f in word_features(w)) for w in found.words.dictionary.to_pylist()] + [0.0]
@@ -77,8 +87,11 @@ class ToxicityModel:
         codes = found.words.indices.to_numpy(zero_copy_only=False)
         logit = self.bias + np.bincount(found.sentence, of_word[codes], len(found.text))
         p = _probability(logit)
-        clean = np.bincount(found.document, np.log1p(-p), len(texts))
-        return -np.expm1(clean), p, found
+        suspicious = p >= SUSPICIOUS_FROM
+        clean = np.bincount(found.document[suspicious], np.log1p(-p[suspicious]), len(texts))
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, found.document, p)
+        return np.maximum(-np.expm1(clean), worst), p, found
 
 
 def _features(found: Sentences) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +163,11 @@ def fit(texts: list[str | None], labels: list[int], rounds: int = 400, most_feat
 
 
 def fit_on_sample(sample: DataFrame, text_col: str = "text", longest: int = 20_000) -> ToxicityModel:
-    """Fit on a bounded sample of documents with a ``label``; texts of over ``longest`` characters are left out."""
+    """Fit on a bounded sample of documents with a ``label``.
+
+    Texts of over ``longest`` characters are left out, which bounds the memory.
+    What they would teach is how small doubts add up, and those don't count.
+    """
     rows = sample.where(f"length(`{text_col}`) <= {longest}").select(text_col, "label").toPandas()
     return fit(rows[text_col].tolist(), rows["label"].tolist())
 
