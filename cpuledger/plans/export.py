@@ -381,12 +381,15 @@ def write_user_listings(
     docs = heads.unionByName(body)
     if old is not None:
         docs = docs.withColumn("line", relabel(F.col("line"), old, new))
+    # The writer sorts again by the folder's column unless it sees that the rows
+    # are sorted by it, and that sort would not keep the order of the lines.
+    docs = docs.withColumn("user_key", F.concat(F.lit("u"), "user_key"))
     order = ["user_key", "_s", F.col("_a").asc_nulls_first(), F.col("_b").asc_nulls_first()]
     staging = f"{out_dir.rstrip('/')}/.listings.{uuid.uuid4().hex}"
     (
         docs.repartitionByRange("user_key", "_s", "_a", "_b")
         .sortWithinPartitions(*order)
-        .select(F.concat(F.lit("u"), "user_key").alias("user_key"), "line")
+        .select("user_key", "line")
         .write.option("lineSep", "\n")
         .partitionBy("user_key")
         .text(staging)

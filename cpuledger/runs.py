@@ -9,8 +9,9 @@ busiest service login for the listing, and so on. Use the functions in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpuledger.operators import aggregates, filters, joins, ordering
@@ -22,6 +23,8 @@ from cpuledger.streaming import feed as feed_streams
 from cpuledger.session import work_dir
 from cpuledger.sources.tables import load_tables, read_table
 
+log = logging.getLogger(__name__)
+
 PERIOD_START = "2017-07-01"
 PERIOD_END = "2018-07-01"
 LISTED_USER = "svcsimops"
@@ -417,9 +420,11 @@ def dimension_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_user_job_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = reports.all_user_job_listings(feed(spark, data_dir), PERIOD_START, PERIOD_END)
-    export.write_user_listings(
+    skipped = export.write_user_listings(
         spark, listing, work_dir(spark, "listings"), CLUSTER, PERIOD_START, PERIOD_END, LEGACY_TOKEN, NEW_TOKEN
     )
+    if skipped:
+        log.warning("no listing was written for logins that cannot be part of a file name: %s", skipped)
     return listing
 
 

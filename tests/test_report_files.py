@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
+from conftest import table_dir
 from pyspark.sql import functions as F
 
 from cpuledger.operators.current import JobSource
 from cpuledger.plans import export, timeline, usage
 from cpuledger.schemas import TABLES
+from cpuledger.sources import load_tables
 
 SMALL_PARTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -99,3 +102,25 @@ def test_peak_at_midnight(spark):
     assert [(r.day.day, r.peak_cpus) for r in timeline.peak_concurrent_cpus(ends).collect()] == [(1, 4)]
     follows = _jobs(spark, [_job(1, midnight - hours, midnight), _job(2, midnight, midnight + hours, cpus_req=3)])
     assert [(r.day.day, r.peak_cpus) for r in timeline.peak_concurrent_cpus(follows).collect()] == [(1, 4), (2, 3)]
+
+
+def test_listing_files_keep_their_order_when_sorts_spill(spark, tmp_path):
+    from cpuledger.plans import reports
+
+    jobs = JobSource.feed(load_tables(spark, table_dir("sf0.01"), ("job_records",))["job_records"])
+    listing = reports.all_user_job_listings(jobs, "2017-07-01", "2018-07-01").checkpoint()
+    live = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf()  # a session can't set this one
+    live.set("spark.shuffle.spill.numElementsForceSpillThreshold", "300")
+    try:
+        export.write_user_listings(spark, listing, str(tmp_path), "c1", "2017-07-01", "2018-07-01")
+    finally:
+        live.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+    files = [p for p in os.listdir(tmp_path) if p.endswith(".csv")]
+    assert len(files) == listing.select("user_key").distinct().count()
+    for name in files:
+        with open(tmp_path / name, encoding="utf-8") as file:
+            text = file.read()
+        assert text.startswith("c1 "), name
+        # A job's third field; names may hold line breaks, so lines are told by their first three fields.
+        ids = [int(n) for n in re.findall(r'(?m)^(?:"[^"\n]*"|\\N),(?:"[^"\n]*"|\\N),"(\d+)",', text)]
+        assert ids and ids == sorted(ids), name
