@@ -7,10 +7,12 @@ looks at all pairs:
 * Index lists. Sets of similar size are cut into the same parts of the hash
   range, more parts than the elements in which two linked sets can differ; so
   linked sets have an equal part. The hash of a part, its position included, is
-  a list of the index. A set that shares too few lists to link to any other is
-  skipped; of the rest, each list yields links to its first member, not pairs.
-* Candidates that hang together are compared in blocks of bounded size, ordered
-  by set size; blocks too far apart in that order are skipped.
+  a list of the index. Lists with a single set, nearly all of them, end in the
+  one shuffle of the index. A set that shares too few lists to link to any other
+  is skipped; of the rest, each list yields links to its first member, not pairs.
+* Candidates that hang together are compared in blocks of bounded size. In large
+  clusters each set meets the first one before all others; two sets that link to
+  it need no comparison. Blocks too far apart in set size are skipped as well.
 * Within two blocks, the answers for one set are computed first. Near copies
   differ from it in few elements, and their overlaps follow from those alone.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpuledger.llm.batches import add_columns
@@ -29,6 +31,7 @@ from cpuledger.llm.shingles import mixed, shingle_sets
 from cpuledger.plans.graph import connected_components
 from cpuledger.session import checkpoint_root
 
+#: Least ratio of the set sizes at which two neighbouring size classes begin.
 _CLASS_RATIO = 1.5
 #: Shingles, and sets, in a block of sets that are compared with another block in memory.
 BLOCK_SHINGLES = 100_000
@@ -43,10 +46,10 @@ def _most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _size_classes(percent: int) -> np.ndarray:
-    """Lowest set size of each class."""
+    """Lowest set size of each class. Sets that can link are in the same class or in neighbouring ones."""
     lows = [1]
     while lows[-1] < 1 << 40:
-        lows.append(max(lows[-1] + 1, int(lows[-1] * _CLASS_RATIO)))
+        lows.append(max(lows[-1] + 1, int(lows[-1] * _CLASS_RATIO), lows[-1] * 100 // percent))
     return np.array(lows, np.int64)
 
 
@@ -102,7 +105,8 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
 
 
 def _marked(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(1) << np.uint64(1) | np.asarray(level & 1).astype(np.uint64)
+    """48 bits of ``keys``, the last one telling the size class: a chance match is only one more candidate."""
+    return keys >> np.uint64(17) << np.uint64(1) | np.asarray(level & 1).astype(np.uint64)
 
 
 def _big_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -115,65 +119,56 @@ def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
 
 
-_SETS = "n_shingles bigint, set_id bigint, lists array<bigint>, need_even bigint, need_odd bigint"
-
-
 def with_sets(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
-    """``docs`` with ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``lists``."""
+    """``docs`` with ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and how many lists a
+    set must share to link to another: ``need_even`` or ``need_odd``, by the last bit of the lists."""
 
     def columns(texts: pa.Array) -> dict[str, pa.Array]:
         elements, offsets = shingle_sets(texts, size)
-        lists, list_offsets, needed = part_hashes(elements, offsets, percent)
+        needed = part_hashes(elements, offsets, percent)[2]
         sizes = np.diff(offsets)
-        ids = _set_ids(elements, offsets)
         return {
             "n_shingles": pa.array(sizes),
-            "set_id": pa.array(ids.view(np.int64), mask=sizes == 0),
-            "lists": _big_lists(lists, list_offsets),
+            "set_id": pa.array(_set_ids(elements, offsets).view(np.int64), mask=sizes == 0),
             "need_even": pa.array(needed[:, 0]),
             "need_odd": pa.array(needed[:, 1]),
         }
 
-    return add_columns(docs, text_col, _SETS, lambda: columns)
+    return add_columns(docs, text_col, "n_shingles bigint, set_id bigint, need_even bigint, need_odd bigint", lambda: columns)
 
 
-def promising(sets: DataFrame) -> DataFrame:
-    """The sets that share enough lists with others to link to any."""
-    entries = sets.select(F.explode("lists").alias("list"), "set_id").repartition("list")  # once for both uses
-    grouped = entries.groupBy("list").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    shared = grouped.where("low != high").select("list")
-    counts = (
-        entries.join(shared, "list", "left_semi")
-        .distinct()
-        .groupBy("set_id")
-        .agg(F.count_if(F.expr("list & 1 = 0")).alias("even"), F.count_if(F.expr("list & 1 = 1")).alias("odd"))
-    )
-    return sets.join(counts, "set_id").where("even >= need_even OR odd >= need_odd")
+def list_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``x``, ``y`` from each set of an index list to the list's first, itself included.
 
+    ``even`` and ``odd`` count the lists behind a link, by their last bit. Lists
+    with a single set give none. ``texts`` has a column ``text``. The index is
+    shuffled here and never stored.
+    """
+
+    def columns(texts: pa.Array) -> dict[str, pa.Array]:
+        elements, offsets = shingle_sets(texts, size)
+        lists, list_offsets, _ = part_hashes(elements, offsets, percent)
+        return {"set_id": pa.array(_set_ids(elements, offsets).view(np.int64)), "lists": _big_lists(lists, list_offsets)}
+
+    entries = add_columns(texts, "text", "set_id bigint, lists array<bigint>", lambda: columns).select("set_id", F.explode("lists").alias("list"))
+    in_list = Window.partitionBy("list").orderBy("set_id")
+    near = entries.select(
+        "list", F.col("set_id").alias("x"), F.first("set_id").over(in_list.rowsBetween(Window.unboundedPreceding, 0)).alias("y"),
+        F.lag("set_id").over(in_list).alias("before"), F.lead("set_id").over(in_list).alias("after"),
+    )
+    # Equal sets stand together, so each distinct one passes once: the first at its end, the others where they begin.
+    once = near.where("before != x OR (x = y AND after != x)")
+    return once.groupBy("x", "y").agg(
+        F.count_if(F.expr("list & 1 = 0")).alias("even"), F.count_if(F.expr("list & 1 = 1")).alias("odd")
+    )
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Links ``x``, ``y`` between sets that share an index list: from each member to the list's first."""
-    entries = sets.select(F.explode("lists").alias("list"), "set_id")
-    grouped = entries.repartition("list").sortWithinPartitions("list", "set_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_list, first = None, 0
-        for batch in batches:
-            lists, members = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            if not len(lists):
-                continue
-            start = np.ones(len(lists), bool)
-            start[1:] = lists[1:] != lists[:-1]
-            heads = np.where(start, np.arange(len(lists)), 0)
-            head = members[np.maximum.accumulate(heads)]
-            if lists[0] == last_list:
-                head[: int(np.append(np.flatnonzero(start[1:]) + 1, len(lists))[0])] = first
-            last_list, first = lists[-1], head[-1]
-            different = head != members
-            pairs = np.unique(np.column_stack([members[different], head[different]]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["x", "y"])
-
-    return grouped.mapInArrow(run, "x bigint, y bigint").distinct()
+def candidates(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``links`` of sets that share enough lists with others to link to any."""
+    counts = links.groupBy("x").agg(F.sum("even").alias("even"), F.sum("odd").alias("odd"))
+    needs = sets.select(F.col("set_id").alias("x"), "need_even", "need_odd").distinct()
+    enough = counts.join(needs, "x").where("even >= need_even OR odd >= need_odd")
+    return links.join(enough, "x", "left_semi").where("x != y").select("x", "y")
 
 
 def _matrices(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> Iterator[np.ndarray]:
@@ -220,41 +215,8 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent:
             return label
 
 
-def _compared(members: DataFrame, percent: int) -> DataFrame:
-    """Links among ``members`` (``cluster``, ``set_id``, ``n_shingles``, ``elements``), a spanning few for each two blocks."""
-    level = F.floor(F.log("n_shingles") / F.lit(-np.log(percent / 100)))
-    counted = members.select("cluster", "n_shingles", level.alias("level"))
-    blocks_full = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)
-    whole = counted.groupBy("cluster").agg(blocks_full.alias("total"))
-    by_level = counted.groupBy("cluster", "level").agg(blocks_full.alias("in_level")).join(whole, "cluster")
-    large = F.col("total") > 1
-    plan = by_level.select(
-        "cluster", "level",
-        F.when(large, F.col("level")).otherwise(0).alias("step"),
-        F.when(large, F.ceil("in_level")).otherwise(1).alias("chunks"),
-    )
-    blocks = plan.select("cluster", "step", F.explode(F.sequence(F.lit(0), F.col("chunks").cast("int") - 1)).alias("chunk")).distinct()
-    a, b = blocks.alias("a"), blocks.alias("b")
-    near = F.expr("a.cluster = b.cluster AND b.step BETWEEN a.step AND a.step + 1 AND (b.step > a.step OR b.chunk >= a.chunk)")
-    pairs = a.join(b, near).select(
-        F.col("a.cluster").alias("cluster"), F.struct("a.step", "a.chunk").alias("one"), F.struct("b.step", "b.chunk").alias("two")
-    )
-    sides = pairs.select(
-        "cluster", F.xxhash64("cluster", "one", "two").alias("pair"),
-        F.explode(
-            F.when(F.col("one") == F.col("two"), F.array(F.struct(F.col("one").alias("block"), F.lit(2).alias("side")))).otherwise(
-                F.array(
-                    F.struct(F.col("one").alias("block"), F.lit(0).alias("side")),
-                    F.struct(F.col("two").alias("block"), F.lit(1).alias("side")),
-                )
-            )
-        ).alias("s"),
-    ).select("cluster", "pair", "s.block.step", "s.block.chunk", "s.side")
-    placed = members.withColumn("level", level).join(plan, ["cluster", "level"]).withColumn(
-        "chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
-    )
-    dealt = placed.join(sides, ["cluster", "step", "chunk"]).select("pair", "side", "set_id", "elements")
-    ordered = dealt.repartition("pair").sortWithinPartitions("pair", "side", "set_id")
+def _linked_pairs(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links ``x``, ``y`` between the sets of side 0 and side 1 (2: both) of each ``pair``, a spanning few."""
 
     def links(rows: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
         side, ids = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
@@ -279,46 +241,125 @@ def _compared(members: DataFrame, percent: int) -> DataFrame:
         if len(rows) > 1:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in links(rows)], names=["x", "y"])
 
+    ordered = dealt.select("pair", "side", "set_id", "elements").repartition("pair").sortWithinPartitions("pair", "side", "set_id")
     return ordered.mapInArrow(run, "x bigint, y bigint")
 
 
-def link_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85
-) -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``component_id``: the least id reachable over links, its own included.
+def _blocks_full() -> Column:
+    return F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)
+
+
+def _first_places(clusters: DataFrame) -> DataFrame:
+    """``clusters`` (``cluster``, ``set_id``, ``n_shingles``) with ``places`` (``pair``, ``side``) of the first comparison.
+
+    All sets of a cluster meet if they fit in a block. In a ``large`` one each set
+    meets the cluster's first: those that link to it hang together and needn't be
+    compared with each other. In a group of near copies that is nearly all of them.
+    """
+    whole = clusters.groupBy("cluster").agg(F.ceil(_blocks_full()).cast("int").alias("chunks"), F.min("set_id").alias("first"))
+
+    def place(chunk: Column, side: int) -> Column:
+        return F.struct(F.xxhash64("cluster", chunk).alias("pair"), F.lit(side).alias("side"))
+
+    own = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
+    places = (
+        F.when(F.col("chunks") <= 1, F.array(place(F.lit(0), 2)))
+        .when(F.col("set_id") == F.col("first"), F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: place(c, 0)))
+        .otherwise(F.array(place(own, 1)))
+    )
+    return clusters.join(whole, "cluster").withColumns({"places": places, "large": F.col("chunks") > 1}).drop("chunks", "first")
+
+
+def _later_places(clusters: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, ``pair`` and ``side`` of what the first ``links`` leave open in large ``clusters``.
 
-    A document's set are its distinct runs of ``size`` words in lower case (all
-    words, if fewer). Documents link if ``100 * intersection >= percent * union``.
-    Null and empty texts have an empty set and link to nothing. Rows with equal
-    ids and different texts are different documents; a null id is never the
-    least. Columns of the names added are replaced.
+    Blocks of sets that are near in size meet, unless all sets of both hang
+    together already.
     """
-    spark = docs.sparkSession
+    level = F.floor(F.log("n_shingles") / F.lit(-np.log(percent / 100)))
+    known = links.select(F.explode(F.array("x", "y")).alias("set_id")).distinct().withColumn("found", F.lit(True))
+    rows = clusters.join(known, "set_id", "left").select(
+        "cluster", "set_id", "n_shingles", level.alias("level"), F.coalesce("found", F.lit(False)).alias("settled")
+    )
+    plan = rows.groupBy("cluster", "level", "settled").agg(F.ceil(_blocks_full()).cast("int").alias("chunks"))
+    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    blocks = plan.select("cluster", "level", "settled", chunk).withColumn("block", F.struct("level", "settled", "chunk"))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    near = F.expr("a.cluster = b.cluster AND b.level BETWEEN a.level AND a.level + 1 AND b.block >= a.block AND NOT (a.settled AND b.settled)")
+    pairs = a.join(b, near).select(F.col("a.cluster").alias("cluster"), F.col("a.block").alias("one"), F.col("b.block").alias("two"))
+
+    def placed_on(block: str, side: int) -> Column:
+        return F.struct(F.col(block).alias("block"), F.lit(side).alias("side"))
+
+    both = F.when(F.col("one") == F.col("two"), F.array(placed_on("one", 2))).otherwise(F.array(placed_on("one", 0), placed_on("two", 1)))
+    sides = pairs.select("cluster", F.xxhash64("cluster", "one", "two").alias("pair"), F.explode(both).alias("s"))
+    sides = sides.select("cluster", "pair", "s.block.*", "s.side")
+    own = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
+    placed = rows.join(plan, ["cluster", "level", "settled"]).withColumn("chunk", own)
+    return placed.join(sides, ["cluster", "level", "settled", "chunk"]).select("set_id", "pair", "side")
+
+
+def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``row``, a hash of both that is never null."""
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
+
+
+def _least(*columns: str) -> Column:
+    """The row with the least id, null ids last."""
+    return F.min(F.struct(F.col("id").isNull().alias("unnamed"), *columns))
+
+
+def _grouped(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id``, ``row``, ``n_shingles`` and ``root`` of the identified ``rows``: equal for linked sets, null for empty ones."""
+    spark = rows.sparkSession
     checkpoint_root(spark)
-    kept = docs.drop("n_shingles", "component_id")
-    sets = with_sets(kept.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", size, percent).drop("text")
-    sets = sets.checkpoint()
-    edges = candidates(promising(sets.where("set_id IS NOT NULL"))).checkpoint()
+    sets = with_sets(rows, "text", size, percent).drop("text").checkpoint()
+    edges = candidates(list_links(rows.select("text"), size, percent).checkpoint(), sets).checkpoint()
     clusters = connected_components(spark, edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
-
-    first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"))
-    chosen = clusters.join(first, "set_id").select("set_id", "cluster", F.col("id").alias("_id"))
+    first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(_least("id", "row", "n_shingles").alias("r"))
+    chosen = _first_places(clusters.join(first, "set_id").select("set_id", "cluster", "r.row", "r.n_shingles")).checkpoint()
 
     def elements(texts: pa.Array) -> dict[str, pa.Array]:
         found, offsets = shingle_sets(texts, size)
         data = found.tobytes()
-        return {
-            "n_shingles": pa.array(np.diff(offsets)),
-            "found_id": pa.array(_set_ids(found, offsets).view(np.int64)),
-            "elements": pa.array([data[8 * a : 8 * b] for a, b in zip(offsets, offsets[1:])], pa.binary()),
-        }
+        return {"elements": pa.array([data[8 * a : 8 * b] for a, b in zip(offsets, offsets[1:])], pa.binary())}
 
-    texts = kept.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(chosen, "_id")
-    members = add_columns(texts, "text", "n_shingles bigint, found_id bigint, elements binary", lambda: elements)
-    members = members.where("found_id = set_id").select("set_id", "cluster", "n_shingles", "elements").checkpoint()
-    roots = connected_components(spark, _compared(members, percent)).select(F.col("node").alias("set_id"), "root")
-    known = first.join(roots, "set_id", "left").select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
-    least = known.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = known.join(least, "root").select("set_id", "component_id")
-    own = sets.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
-    return own.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    texts = rows.select("row", "text").join(chosen.select("row", "set_id", "places", "large"), "row").dropDuplicates(["row"])
+    members = add_columns(texts, "text", "elements binary", lambda: elements).drop("text", "row").checkpoint()
+    links = _linked_pairs(members.select("set_id", "elements", F.inline("places")), percent).checkpoint()
+    open_places = _later_places(chosen.where("large"), links, percent)
+    later = _linked_pairs(members.where("large").select("set_id", "elements").join(open_places, "set_id"), percent)
+    roots = connected_components(spark, links.unionByName(later)).select(F.col("node").alias("set_id"), "root")
+    return sets.join(roots, "set_id", "left").select("id", "row", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def link_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85
+) -> DataFrame:
+    """``id_col``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    The last is the least id reachable over links, its own included. A document's
+    set are its distinct runs of ``size`` words in lower case (all words, if
+    fewer). Documents link if ``100 * intersection >= percent * union``. Null and
+    empty texts have an empty set and link to nothing. Rows with equal ids and
+    different texts are different documents; a null id is never the least.
+    """
+    rows = _grouped(_identified(docs, id_col, text_col), size, percent).checkpoint()
+    least = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))
+    return rows.join(least, "root", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+    )
+
+
+def without_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """The row with the least id of every group that :func:`link_documents` finds, with all its columns.
+
+    Rows with null ids come last in a group. Documents without words are groups
+    of their own. Of repeated rows, one stays.
+    """
+    rows = _identified(docs, id_col, text_col)
+    grouped = _grouped(rows, size, percent).groupBy(F.coalesce("root", "row")).agg(_least("id", "row").alias("r"))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.xxhash64(id_col, text_col).alias("row"))
+    return whole.join(grouped.select("r.row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

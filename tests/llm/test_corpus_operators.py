@@ -77,10 +77,23 @@ def test_byte_bpe_equals_the_library_and_round_trips(docs, texts):
     assert {i: bytes(b) for i, b in by_id(found, "decoded").items()} == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
-def test_token_files_read_back_in_order(spark, docs, texts, tmp_path):
+def test_byte_bpe_takes_rare_letters_for_what_the_library_takes_them():
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as f:
+        content = f.read()
+    own = byte_bpe.Vocabulary(content)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=own.ranks, special_tokens={})
+    rare = sorted(byte_bpe.stand_ins())
+    texts = ["\U000190c8\u8385", *(f"a{chr(c)}{chr(c)}1 {chr(c)}! {chr(c)}'s\u8385" for c in rare[:: max(1, len(rare) // 3000)])]
+    assert own.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(t) for t in texts]
+
+
+@pytest.mark.parametrize("rows_a_file", [0, 3])
+def test_token_files_read_back_in_order(spark, docs, texts, tmp_path, rows_a_file):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     folder = str(tmp_path / "tokens")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", rows_a_file)
     token_files.write_tokens(docs, folder, vocabulary("word_bpe_49k.json"), end_id=2)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     found = by_id(token_files.read_tokens(spark, folder), "start", "token_ids")
     at = 0
     for i, t in enumerate(texts):
@@ -130,6 +143,32 @@ def test_similarity_join_finds_every_group(docs, texts, size, percent):
     assert by_id(found, "n_shingles", "component_id") == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent", [60, 50, 34])
+def test_sets_of_very_different_size_link(spark, percent):
+    rows = [(n, " ".join(f"w{i}" for i in range(n))) for n in (7, 41, 41 * 100 // percent, 41 * 100 // percent + 2)]
+    found = ngram_join.link_documents(spark.createDataFrame(rows[:3], "doc_id int, text string"), size=1, percent=percent)
+    assert by_id(found, "component_id") == {7: 7, 41: 41, rows[2][0]: 41}
+    found = ngram_join.link_documents(spark.createDataFrame(rows[1::2], "doc_id int, text string"), size=1, percent=percent)
+    assert by_id(found, "component_id") == {n: n for n, _ in rows[1::2]}
+
+
+def test_large_clusters_in_several_blocks(docs, texts, monkeypatch):
+    whole = by_id(ngram_join.link_documents(docs, size=2, percent=70), "component_id")
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 5)
+    assert by_id(ngram_join.link_documents(docs, size=2, percent=70), "component_id") == whole
+    assert len(set(whole.values())) < len(whole) - 10
+
+
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join(words[:58]), " ".join(words[::-1])
+    rows = [(None, text, 1), (3, near, 2), (2, text, 3), (None, other, 4), (None, other + " end", 5), (5, None, 6), (6, "", 7), (6, "", 7)]
+    found = ngram_join.without_near_copies(spark.createDataFrame(rows, "doc_id int, text string, `row` int"))
+    assert found.columns == ["doc_id", "text", "row"]
+    kept = sorted(r["row"] for r in found.collect())
+    assert kept in ([3, 4, 6, 7], [3, 5, 6, 7])
+
+
 def test_links_within_blocks_equal_plain_overlaps():
     rng = np.random.default_rng(3)
     base = np.arange(100, dtype=np.uint64)
@@ -241,9 +280,20 @@ def test_classifiers_on_held_out_documents(spark):
     found = right(quality.score_quality(docs, model), "quality", "quality", 0.5)
     assert found[0] > 0.9 and found[1] > 0.98
     model = toxicity.fit_on_sample(labelled_sample(docs, labels, "toxic", 6000, ~held_out))
-    found = right(toxicity.score_toxicity(docs, model), "toxicity", "toxic", 0.3)
+    found = right(toxicity.score_toxicity(docs, model), "toxicity", "toxic", toxicity.TOXIC_FROM)
     assert found[0] > 0.98 and found[1] > 0.7
 
+    # One toxic sentence decides about a text of millions of characters, and nothing else does.
+    texts = {k: docs.join(answers.where(f"toxic = {k}"), "doc_id").select("text").dropna().toPandas().text for k in (0, 1)}
+    alone = model.score(pa.array(texts[0]))[0]
+    clean = "\n".join(t for t, s in zip(texts[0], alone) if s < toxicity.SUSPICIOUS_FROM)
+    clean *= 1 + 5_000_000 // len(clean)
+    _, p, found = model.score(pa.array(texts[1]))
+    worst = found.text[int(np.argmax(p))].as_py()
+    scores, p, found = model.score(pa.array([clean[:100_000], clean, f"{clean}.{worst}.{clean}"]))
+    assert (scores[:2] < toxicity.TOXIC_FROM).all() and scores[2] > 0.5
+    assert {found.text[int(i)].as_py() for i in np.flatnonzero(p > 0.5)} == {worst}
+
 
 def test_classifiers_without_rows_or_labels():
     odd = pa.array([None, "", "a\nb", "x" * 5000])
