@@ -19,17 +19,14 @@ from cpuledger.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity stays under a half, by a model learnt from the labelled ones."""
+    """Documents that aren't taken to be toxic, by a model learnt from the labelled ones."""
     model = toxicity.fit_on_sample(labelled_sample(docs, table(spark, data_dir, "labels"), "toxic", SAMPLE_SIZE))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the lowest id of each group that shares 80 % of its five-word runs."""
-    groups = ngram_join.link_documents(docs, size=5, percent=80)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return ngram_join.without_near_copies(docs, size=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
