@@ -6,10 +6,15 @@ looks at all pairs:
 * Equal sets are one set from the start, so copies cost nothing.
 * Index lists. Sets of similar size are cut into the same parts of the hash
   range, more parts than the elements in which two linked sets can differ; so
-  linked sets have an equal part. The hash of a part, its position included, is
-  a list of the index. Lists with a single set, nearly all of them, end in the
-  one shuffle of the index. A set that shares too few lists to link to any other
-  is skipped; of the rest, each list yields links to its first member, not pairs.
+  linked sets have equal parts. The hash of a part, its position included, is a
+  list of the index. Short sets are in a list for each two of their first
+  elements instead. Lists with a single set, nearly all of them, end in the one
+  shuffle of the index.
+* Candidates. Sets that meet in short lists are compared only if they share as
+  many as linked sets must. Long lists, of common phrases or of many near copies,
+  give links to one member, not pairs; each set leaves out its longest lists, as
+  many as it can without losing a link. So chance matches don't chain sets into
+  ever larger clusters as the corpus grows.
 * Candidates that hang together are compared in blocks of bounded size. In large
   clusters each set meets the first one before all others; two sets that link to
   it need no comparison. Blocks too far apart in set size are skipped as well.
@@ -33,6 +38,12 @@ from cpuledger.session import checkpoint_root
 
 #: Least ratio of the set sizes at which two neighbouring size classes begin.
 _CLASS_RATIO = 1.5
+#: Largest of the short sets, which are indexed by pairs of elements.
+SHORT_SET = 64
+#: Common elements by whose pairs linked short sets are found.
+FIRST_COMMON = 5
+#: Most sets of an index list that are all paired with each other.
+SHORT_LIST = 8
 #: Shingles, and sets, in a block of sets that are compared with another block in memory.
 BLOCK_SHINGLES = 100_000
 BLOCK_SETS = 1_000
@@ -53,13 +64,32 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(lows, np.int64)
 
 
+def _pair_hashes(elements: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The index lists of a set that can link to a short one, each two of its first elements, and how many it must share.
+
+    Linked sets share so many elements that the first ``FIRST_COMMON`` of these
+    are among the first ones of both. Sets that link with a single common element
+    are tiny and have a list for each of theirs.
+    """
+    size = len(elements)
+    overlap = -(-percent * size // 100)
+    common = min(FIRST_COMMON, overlap)
+    first = elements[: size - overlap + common]
+    a, b = np.triu_indices(len(first), 1)
+    pairs = mixed(first[a] + mixed(first[b]))
+    if 1 < 100 // percent >= size:
+        pairs = np.concatenate([pairs, mixed(elements)])
+    return pairs, max(1, common * (common - 1) // 2)
+
+
 def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The index lists that each set is in, the offsets of the sets in them, and how many it must share.
 
-    A set that links to another in a size class shares at least as many lists
-    with it as it has parts beyond the elements in which they can differ. The
-    last bit of a list tells the two classes of a set apart; the third result
-    has a column for either.
+    The last two bits of a list tell its kind: 0 and 1 are the two size classes
+    of a set, 2 the lists of short sets. A set that links to another in a size
+    class shares at least as many lists with it as it has parts beyond the
+    elements in which they can differ. The third result has a column for each
+    kind.
 
     A set is in the lists of its own size class, and in those of the next one if
     a larger set there can link to it. Parts without elements count only for sets
@@ -70,16 +100,21 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
     own = np.searchsorted(lows, sizes, "right") - 1
     largest = 100 * sizes // percent
     keys, owners = [], []
-    needed = np.full((len(sizes), 2), np.iinfo(np.int32).max, np.int64)
+    needed = np.full((len(sizes), 3), np.iinfo(np.int32).max, np.int64)
+    for i in np.flatnonzero((sizes > 0) & (sizes <= 100 * SHORT_SET // percent)):
+        pairs, needed[i, 2] = _pair_hashes(elements[offsets[i] : offsets[i + 1]], percent)
+        keys.append(_marked(pairs, 2))
+        owners.append(np.full(len(pairs), i))
     for up in (0, 1):
-        chosen = np.flatnonzero((sizes > 0) & ((up == 0) | (largest >= lows[np.minimum(own + 1, len(lows) - 1)])))
+        chosen = np.flatnonzero((sizes > SHORT_SET) & ((up == 0) | (largest >= lows[np.minimum(own + 1, len(lows) - 1)])))
         if not len(chosen):
             continue
         level = own[chosen] + up
         top = lows[level + 1] - 1
-        allowed = _most_different(top, top, percent)
-        parts = allowed + 1 + allowed // 8
+        most = _most_different(top, top, percent)
+        parts = most + 1 + most // 8
         counts = sizes[chosen]
+        allowed = _most_different(counts, np.minimum(top, largest[chosen]), percent)
         owner = np.repeat(np.arange(len(chosen)), counts)
         places = np.arange(counts.sum()) + np.repeat(offsets[:-1][chosen] - np.cumsum(counts) + counts, counts)
         values = elements[places]
@@ -89,13 +124,13 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
         first = np.flatnonzero(start)
         content = np.add.reduceat(mixed(values), first) if len(first) else np.empty(0, np.uint64)
         key = mixed(content + mixed((part[first] << 8 | level[owner[first]]).astype(np.uint64)))
-        keys.append(_marked(key, level[owner[first]]))
+        keys.append(_marked(key, level[owner[first]] & 1))
         owners.append(chosen[owner[first]])
         filled = np.bincount(owner[first], minlength=len(chosen))
         needed[chosen, level & 1] = np.maximum(filled - allowed, 1)
         for i in np.flatnonzero(filled <= allowed):
             missing = np.setdiff1d(np.arange(parts[i]), part[first][owner[first] == i])
-            keys.append(_marked(mixed(mixed((missing << 8 | level[i]).astype(np.uint64))), level[i]))
+            keys.append(_marked(mixed(mixed((missing << 8 | level[i]).astype(np.uint64))), level[i] & 1))
             owners.append(np.full(len(missing), chosen[i]))
     if not keys:
         return np.empty(0, np.uint64), np.zeros(len(sizes) + 1, np.int64), needed
@@ -104,9 +139,9 @@ def part_hashes(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
     return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)), needed
 
 
-def _marked(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """48 bits of ``keys``, the last one telling the size class: a chance match is only one more candidate."""
-    return keys >> np.uint64(17) << np.uint64(1) | np.asarray(level & 1).astype(np.uint64)
+def _marked(keys: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
+    """48 bits of ``keys``, the last two telling the kind: a chance match is only one more candidate."""
+    return keys >> np.uint64(18) << np.uint64(2) | np.asarray(kind).astype(np.uint64)
 
 
 def _big_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -121,7 +156,7 @@ def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def with_sets(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
     """``docs`` with ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and how many lists a
-    set must share to link to another: ``need_even`` or ``need_odd``, by the last bit of the lists."""
+    set must share to link to another, ``need`` by the kind of the lists."""
 
     def columns(texts: pa.Array) -> dict[str, pa.Array]:
         elements, offsets = shingle_sets(texts, size)
@@ -130,19 +165,55 @@ def with_sets(docs: DataFrame, text_col: str, size: int, percent: int) -> DataFr
         return {
             "n_shingles": pa.array(sizes),
             "set_id": pa.array(_set_ids(elements, offsets).view(np.int64), mask=sizes == 0),
-            "need_even": pa.array(needed[:, 0]),
-            "need_odd": pa.array(needed[:, 1]),
+            "need": _big_lists(needed.ravel(), np.arange(len(sizes) + 1) * 3),
         }
 
-    return add_columns(docs, text_col, "n_shingles bigint, set_id bigint, need_even bigint, need_odd bigint", lambda: columns)
-
-
-def list_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``x``, ``y`` from each set of an index list to the list's first, itself included.
-
-    ``even`` and ``odd`` count the lists behind a link, by their last bit. Lists
-    with a single set give none. ``texts`` has a column ``text``. The index is
-    shuffled here and never stored.
+    return add_columns(docs, text_col, "n_shingles bigint, set_id bigint, need array<bigint>", lambda: columns)
+
+
+def _met(lists: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+    """What whole index lists, sorted and with their sets sorted, say about their sets (see :func:`shared_lists`)."""
+    new = np.ones(len(lists), bool)
+    new[1:] = (lists[1:] != lists[:-1]) | (sets[1:] != sets[:-1])
+    lists, sets = lists[new], sets[new]
+    starts = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1]]))
+    lengths = np.diff(np.append(starts, len(lists)))
+    members = np.repeat(lengths, lengths)
+    long = members > SHORT_LIST
+    found = [(sets[long], sets[long], lists[long], members[long])]
+    short = (members > 1) & ~long
+    lists, sets = lists[short], sets[short]
+    for step in range(1, SHORT_LIST):
+        one = np.flatnonzero(lists[step:] == lists[:-step])
+        found.append((sets[one + step], sets[one], lists[one] & 3, np.zeros(len(one), np.int64)))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["x", "y", "list", "members"])
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_met` for sorted batches of ``list`` and ``set_id``, which may cut a list."""
+    open_lists, open_sets = [], []
+    for batch in batches:
+        lists, sets = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if not len(lists):
+            continue
+        cut = np.searchsorted(lists, lists[-1])
+        if cut or (open_lists and open_lists[-1][-1] != lists[-1]):
+            yield _met(np.concatenate([*open_lists, lists[:cut]]), np.concatenate([*open_sets, sets[:cut]]))
+            open_lists, open_sets = [], []
+        rest = np.unique(sets[cut:])
+        open_lists.append(np.full(len(rest), lists[-1]))
+        open_sets.append(rest)
+    if open_lists:
+        yield _met(np.concatenate(open_lists), np.concatenate(open_sets))
+
+
+def shared_lists(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Which sets meet in the index: ``x``, ``y``, ``list``, ``members`` and ``shared``.
+
+    Short lists give pairs of sets, with the number of lists ``shared`` of a kind
+    (then ``list`` is the kind, ``members`` 0). Long lists give a row for each of
+    their sets. Lists with a single set give none. ``texts`` has a column
+    ``text``. The index is shuffled here and never stored.
     """
 
     def columns(texts: pa.Array) -> dict[str, pa.Array]:
@@ -150,25 +221,34 @@ def list_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
         lists, list_offsets, _ = part_hashes(elements, offsets, percent)
         return {"set_id": pa.array(_set_ids(elements, offsets).view(np.int64)), "lists": _big_lists(lists, list_offsets)}
 
-    entries = add_columns(texts, "text", "set_id bigint, lists array<bigint>", lambda: columns).select("set_id", F.explode("lists").alias("list"))
-    in_list = Window.partitionBy("list").orderBy("set_id")
-    near = entries.select(
-        "list", F.col("set_id").alias("x"), F.first("set_id").over(in_list.rowsBetween(Window.unboundedPreceding, 0)).alias("y"),
-        F.lag("set_id").over(in_list).alias("before"), F.lead("set_id").over(in_list).alias("after"),
-    )
-    # Equal sets stand together, so each distinct one passes once: the first at its end, the others where they begin.
-    once = near.where("before != x OR (x = y AND after != x)")
-    return once.groupBy("x", "y").agg(
-        F.count_if(F.expr("list & 1 = 0")).alias("even"), F.count_if(F.expr("list & 1 = 1")).alias("odd")
-    )
+    entries = add_columns(texts, "text", "set_id bigint, lists array<bigint>", lambda: columns).select(F.explode("lists").alias("list"), "set_id")
+    ordered = entries.repartition("list").sortWithinPartitions("list", "set_id")
+    met = ordered.mapInArrow(_meetings, "x bigint, y bigint, list bigint, members bigint")
+    return met.groupBy("x", "y", "list", "members").agg(F.count(F.lit(1)).alias("shared"))
+
 
+def candidates(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``x``, ``y`` that connect all sets that can link, from what :func:`shared_lists` gives.
 
-def candidates(links: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``links`` of sets that share enough lists with others to link to any."""
-    counts = links.groupBy("x").agg(F.sum("even").alias("even"), F.sum("odd").alias("odd"))
-    needs = sets.select(F.col("set_id").alias("x"), "need_even", "need_odd").distinct()
-    enough = counts.join(needs, "x").where("even >= need_even OR odd >= need_odd")
-    return links.join(enough, "x", "left_semi").where("x != y").select("x", "y")
+    Two linked sets share as many lists as either needs. Either they share so
+    many short ones that the long lists of neither can make up for the rest, or
+    they share a long one that is left when each drops its longest lists, one
+    fewer than it needs.
+    """
+    needs = sets.where("set_id IS NOT NULL").select(F.col("set_id").alias("x"), "n_shingles", "need").dropDuplicates(["x"])
+    long = met.where("members > 0").select("x", "list", "members", F.expr("cast(list & 3 AS int)").alias("kind"))
+    longest = Window.partitionBy("x", "kind").orderBy(F.desc("members"), "list")
+    left = long.withColumn("place", F.row_number().over(longest)).join(needs, "x").where("place >= need[kind]")
+    stars = left.select("x", F.min("x").over(Window.partitionBy("list")).alias("y")).where("x != y")
+
+    counts = long.groupBy("x").agg(F.array(*[F.count_if(F.col("kind") == k) for k in range(3)]).alias("long"))
+    least = F.expr("transform(need, (n, k) -> greatest(1, n - coalesce(long[k], 0)))")
+    one = needs.join(counts, "x", "left").select("x", F.col("n_shingles").alias("size_x"), least.alias("least_x"))
+    two = one.toDF("y", "size_y", "least_y")
+    pairs = met.where("members = 0").join(one, "x").join(two, "y")
+    enough = pairs.where("shared >= greatest(least_x[list], least_y[list])")
+    near = enough.where(100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y"))
+    return stars.unionByName(near.select("x", "y")).distinct()
 
 
 def _matrices(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> Iterator[np.ndarray]:
@@ -314,7 +394,7 @@ def _grouped(rows: DataFrame, size: int, percent: int) -> DataFrame:
     spark = rows.sparkSession
     checkpoint_root(spark)
     sets = with_sets(rows, "text", size, percent).drop("text").checkpoint()
-    edges = candidates(list_links(rows.select("text"), size, percent).checkpoint(), sets).checkpoint()
+    edges = candidates(shared_lists(rows.select("text"), size, percent).checkpoint(), sets, percent).checkpoint()
     clusters = connected_components(spark, edges).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
     first = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(_least("id", "row", "n_shingles").alias("r"))
     chosen = _first_places(clusters.join(first, "set_id").select("set_id", "cluster", "r.row", "r.n_shingles")).checkpoint()

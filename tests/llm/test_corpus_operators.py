@@ -159,6 +159,23 @@ def test_large_clusters_in_several_blocks(docs, texts, monkeypatch):
     assert len(set(whole.values())) < len(whole) - 10
 
 
+@pytest.mark.parametrize("least, most", [(12, 60), (70, 130)])
+def test_unrelated_texts_are_not_chained_into_clusters(spark, monkeypatch, least, most):
+    rng, compared = np.random.default_rng(5), []
+    rows = [(i, " ".join(f"w{k}" for k in rng.integers(0, 5000, rng.integers(least, most)))) for i in range(300)]
+    rows.append((300, rows[7][1] + " end"))
+    components = ngram_join.connected_components
+
+    def counted(session, edges):
+        compared.append(edges.count())
+        return components(session, edges)
+
+    monkeypatch.setattr(ngram_join, "connected_components", counted)
+    found = by_id(ngram_join.link_documents(spark.createDataFrame(rows, "doc_id int, text string"), size=5, percent=80), "component_id")
+    assert found == {i: i for i in range(300)} | {300: 7}
+    assert compared[0] == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(60)]
     text, near, other = " ".join(words), " ".join(words[:58]), " ".join(words[::-1])
