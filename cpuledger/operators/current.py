@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cpuledger.operators.joins import bounded_broadcast
 from cpuledger.schemas import JOB_COLUMNS
 
 RANK_COLUMNS = ("mod_ts", "end_ts", "cpu_hours")
@@ -89,21 +90,25 @@ class JobSource:
     def current_where(self, predicate: Column, columns: Sequence[str], needs: Sequence[str] = ()) -> DataFrame:
         """Current jobs satisfying ``predicate``, with ``columns``.
 
-        On the raw feed the predicate is first applied to the records
-        themselves: a job whose current record satisfies it has at least one
-        record that does, so only jobs with such a record (a narrow scan with
-        the predicate pushed to the Parquet reader) take part in the per-job
-        deduplication. When few jobs qualify (one login, one month) the
-        candidates are broadcast by adaptive execution and the other records
-        never reach a shuffle. ``needs`` names further columns the predicate
-        reads.
+        On the raw feed only records that satisfy the predicate are shuffled
+        whole. The newest of a job is its current record if it outranks all
+        others; to tell, only the job number and the columns that rank records
+        first are shuffled. Jobs where these tie are decided by all columns.
+        ``needs`` names further columns the predicate reads.
         """
         cols = list(dict.fromkeys(list(columns) + list(needs)))
         if self.is_snapshot:
             return self.df.where(predicate).select(*columns)
-        candidates = self.df.where(predicate).select(F.col("job_id").alias("_candidate"))
-        records = self.df.join(candidates, F.col("job_id") == F.col("_candidate"), "left_semi")
-        return current_jobs(records, cols).where(predicate).select(*columns)
+        rank, matches = F.struct(*RANK_COLUMNS), F.coalesce(predicate, F.lit(False))
+        ranks = self.df.where("job_id IS NOT NULL").groupBy(F.col("job_id").alias("_job")).agg(
+            F.max(F.when(matches, rank)).alias("_own"), F.max(F.when(~matches, rank)).alias("_other")
+        )
+        same_job = F.col("job_id") == F.col("_job")
+        decided = ranks.where("_own IS NOT NULL AND (_other IS NULL OR _own > _other)").select("_job")
+        tied = bounded_broadcast(ranks.where("_own = _other").select("_job"))
+        newest = current_jobs(self.df.where(predicate), cols).join(decided, same_job, "left_semi")
+        others = current_jobs(self.df.join(tied, same_job, "left_semi"), cols).where(predicate)
+        return newest.select(*columns).unionByName(others.select(*columns))
 
     def in_period(
         self,
