@@ -9,7 +9,7 @@ import pytest
 from fixture_rows import frames, job_row
 
 from cpuledger.operators.current import JobSource
-from cpuledger.plans import reports
+from cpuledger.plans import audits, reports
 
 START, END = "2017-07-01 00:00:00", "2018-07-01 00:00:00"
 UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
@@ -65,3 +65,9 @@ def test_the_current_record_decides_also_when_ranks_tie(spark):
     expected = {r["job_id"] for r in source.current(["job_id", "start_ts"]).collect() if r["job_id"] and str(r["start_ts"]) >= START}
     assert {2, 5} <= expected and not {1, 6} & expected
     assert sorted(r["job_id"] for r in source.in_period(START, END, ["job_id"]).collect()) == sorted(expected)
+
+
+def test_jobs_across_a_bound_are_found_without_shuffling_the_others_whole(wide_records, capsys):
+    crossing = audits.boundary_crossing_jobs(JobSource.feed(wide_records), "2017-08-01 12:00:00", END)
+    assert [(r["job_id"], r["side"]) for r in crossing.collect()] == [(i, "start") for i in range(40)]
+    assert shuffled_bytes(crossing, capsys) < 200_000
