@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from cpuledger.llm.batches import add_columns
 from cpuledger.llm.shingles import mixed, shingle_sets
+from cpuledger.operators.joins import maybe_among
 from cpuledger.plans.graph import connected_components
 from cpuledger.session import checkpoint_root
 
@@ -47,9 +48,6 @@ SHORT_LIST = 8
 #: Shingles, and sets, in a block of sets that are compared with another block in memory.
 BLOCK_SHINGLES = 100_000
 BLOCK_SETS = 1_000
-#: Bits for each row in the filters that keep other texts out of shuffles, and most bits of one (32 MB).
-_FILTER_BITS = 16
-_MOST_FILTER_BITS = 1 << 28
 #: Columns of the 0/1 matrices that overlaps are counted with.
 _MATRIX_COLUMNS = 1_024
 
@@ -392,21 +390,6 @@ def _least(*columns: str) -> Column:
     return F.min(F.struct(F.col("id").isNull().alias("unnamed"), *columns))
 
 
-def _maybe_among(rows: DataFrame, wanted: DataFrame, others: bool = False) -> DataFrame:
-    """The ``rows`` whose ``row`` may be one of ``wanted``: all that are, and few that aren't. Or all the ``others``.
-
-    Whole texts needn't be shuffled to find them: only a bitmap of hashes is
-    sent to the tasks.
-    """
-    bits = min(max(1 << 16, _FILTER_BITS * wanted.count()), _MOST_FILTER_BITS)
-    place = F.pmod("row", F.lit(bits)) + 1
-    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    maps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (position % 8).cast("int")) == 1
-    return rows.join(F.broadcast(maps), (bucket == F.col("_bucket")) & is_set, "left_anti" if others else "left_semi")
-
-
 def _grouped(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """``id``, ``row``, ``n_shingles`` and ``root`` of the identified ``rows``: equal for linked sets, null for empty ones."""
     spark = rows.sparkSession
@@ -422,7 +405,7 @@ def _grouped(rows: DataFrame, size: int, percent: int) -> DataFrame:
         data = found.tobytes()
         return {"elements": pa.array([data[8 * a : 8 * b] for a, b in zip(offsets, offsets[1:])], pa.binary())}
 
-    texts = _maybe_among(rows.select("row", "text"), chosen.select("row")).join(chosen.select("row", "set_id", "places", "large"), "row").dropDuplicates(["row"])
+    texts = maybe_among(rows.select("row", "text"), chosen, "row").join(chosen.select("row", "set_id", "places", "large"), "row").dropDuplicates(["row"])
     members = add_columns(texts, "text", "elements binary", lambda: elements).drop("text", "row").checkpoint()
     links = _linked_pairs(members.select("set_id", "elements", F.inline("places")), percent).checkpoint()
     open_places = _later_places(chosen.where("large"), links, percent)
@@ -462,6 +445,6 @@ def without_near_copies(
     groups = grouped.groupBy("key").agg(_least("id", "row").alias("r"), F.count(F.lit(1)).alias("n")).checkpoint()
     several = grouped.join(groups.where("n > 1"), "key").select("row").checkpoint()
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.xxhash64(id_col, text_col).alias("row"))
-    alone = _maybe_among(whole, several, others=True)
-    first = _maybe_among(whole, several).join(groups.select("r.row"), "row", "left_semi").dropDuplicates(["row"])
+    alone = maybe_among(whole, several, "row", others=True)
+    first = maybe_among(whole, several, "row").join(groups.select("r.row"), "row", "left_semi").dropDuplicates(["row"])
     return alone.unionByName(first).select("doc.*")

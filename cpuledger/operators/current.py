@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cpuledger.operators.joins import bounded_broadcast
+from cpuledger.operators.joins import bounded_broadcast, maybe_among
 from cpuledger.schemas import JOB_COLUMNS
+from cpuledger.session import checkpoint_root
 
 RANK_COLUMNS = ("mod_ts", "end_ts", "cpu_hours")
 
@@ -48,6 +49,19 @@ def current_jobs(records: DataFrame, columns: Sequence[str] | None = None) -> Da
     return records.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).select(*wanted)
 
 
+def current_jobs_of_feed(records: DataFrame) -> DataFrame:
+    """:func:`current_jobs` with all columns, for large inputs that are cheap to read again.
+
+    Few jobs have several records. Only the records of these are shuffled whole.
+    """
+    checkpoint_root(records.sparkSession)
+    counts = records.where("job_id IS NOT NULL").groupBy("job_id").agg(F.count(F.lit(1)).alias("_records"))
+    several = counts.where("_records > 1").select("job_id").checkpoint()
+    single = maybe_among(records, several, "job_id", others=True).where("job_id IS NOT NULL")
+    others = maybe_among(records, several, "job_id").unionByName(records.where("job_id IS NULL"))
+    return single.select(*JOB_COLUMNS).unionByName(current_jobs(others))
+
+
 def distinct_versions(records: DataFrame) -> DataFrame:
     """The feed with exact repeated records counted once."""
     return records.dropDuplicates()

@@ -14,6 +14,9 @@ from cpuledger.functions.keys import norm
 
 # Largest lookup side, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Bits for each key in the filters that keep other rows out of shuffles, and most keys of a filter (32 MB).
+FILTER_BITS = 16
+FILTER_KEY_LIMIT = 1 << 24
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -25,6 +28,25 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, column: str, others: bool = False) -> DataFrame:
+    """The ``rows`` whose ``column`` may be in ``keys``: all that are, and few that aren't. Or all the ``others``.
+
+    So wide rows needn't be shuffled to leave most of them out: only a bitmap of
+    hashes is sent to the tasks. Beyond ``FILTER_KEY_LIMIT`` keys any row may be
+    among them. Nulls are not.
+    """
+    wanted = keys.where(F.col(column).isNotNull())
+    count = wanted.count()
+    if count > FILTER_KEY_LIMIT:
+        return rows.where(F.col(column).isNull() if others else F.col(column).isNotNull())
+    hashed = F.when(F.col(column).isNotNull(), F.pmod(F.xxhash64(column), F.lit(max(1 << 16, FILTER_BITS * count))) + 1)
+    bucket, position = F.bitmap_bucket_number(hashed), F.bitmap_bit_position(hashed)
+    maps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (bucket == F.col("_bucket")) & is_set, "left_anti" if others else "left_semi")
+
+
 def join_on_key(
     left: DataFrame,
     left_key: str,

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cpuledger.operators.current import current_jobs, version_columns
+from cpuledger.operators.current import RANK_COLUMNS, current_jobs, current_jobs_of_feed, version_columns
+from cpuledger.operators.joins import maybe_among
 from cpuledger.plans import published
 from cpuledger.plans.audits import job_record_validation
 from cpuledger.plans.published import END_MONTH
@@ -105,7 +106,7 @@ def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quar
     ``quarantine`` is given, the records failing a validation check are written
     there (the feed itself is never changed). Returns the table as written.
     """
-    written = published.write_version(spark, _layout(with_end_month(current_jobs(records))), path)
+    written = published.write_version(spark, _layout(with_end_month(current_jobs_of_feed(records))), path)
     if quarantine is not None:
         job_record_validation(records).write.mode("overwrite").parquet(quarantine)
     high = _latest(published.read_months(spark, path, SNAPSHOT_SCHEMA, written))
@@ -119,12 +120,13 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     A batch record replaces the stored version of its job when it is newer
     (mod_ts, then end_ts, then cpu_hours); a job whose end moves to another
     month leaves its old month. Only months holding an old or a new version of
-    a batch job are rewritten.
+    a batch job are rewritten. Their other rows stay in the order of their files
+    and are not shuffled.
     """
     checkpoint_root(spark)
     state = published.read_state(spark, path)
     existing = read_snapshot(spark, path)
-    incoming = current_jobs(batch.select(*JOB_COLUMNS)).checkpoint()
+    incoming = current_jobs_of_feed(batch.select(*JOB_COLUMNS)).checkpoint()
     ids = incoming.select("job_id")
     few = [r[0] for r in ids.limit(ID_LIST_LIMIT + 1).collect()]
     if not few:
@@ -134,12 +136,15 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
         # the files and row groups whose job_id range holds none of them.
         old = existing.where(F.col("job_id").isin(few))
     else:
-        old = existing.join(ids, "job_id", "left_semi")
+        old = maybe_among(existing, ids, "job_id").join(ids, "job_id", "left_semi")
     old = old.checkpoint()
-    merged = with_end_month(current_jobs(old.select(*JOB_COLUMNS).unionByName(incoming))).checkpoint()
+    versions = old.select(*JOB_COLUMNS).unionByName(maybe_among(incoming, old, "job_id"))
+    merged = with_end_month(current_jobs(versions).unionByName(maybe_among(incoming, old, "job_id", others=True)))
     touched = _month_names(old) | _month_names(merged)
-    others = published.read_table(spark, path, SNAPSHOT_SCHEMA, touched).join(ids, "job_id", "left_anti")
-    written = published.write_version(spark, _layout(others.unionByName(merged)), path)
+    stored = published.read_table(spark, path, SNAPSHOT_SCHEMA, touched)
+    others = maybe_among(stored, ids, "job_id", others=True).sortWithinPartitions(END_MONTH, "job_id")
+    near = maybe_among(stored, ids, "job_id").join(ids, "job_id", "left_anti")
+    written = published.write_version(spark, others.unionByName(_layout(near.unionByName(merged))), path)
     kept = {month: version for month, version in state["months"].items() if month not in touched}
     high = max(filter(None, [state.get("max_mod_ts"), _latest(incoming)]), default=None)
     _publish(spark, path, written, kept, set(state.get("reversed", [])) - touched, high)
@@ -151,11 +156,21 @@ def _ntz(value: _dt.datetime):
 
 
 def _late(records: DataFrame, table: DataFrame) -> DataFrame:
-    """The records that outrank the stored version of their job, or whose job isn't stored."""
+    """The records that outrank the stored version of their job, or whose job isn't stored.
+
+    Whole records are compared only for jobs whose ranks and checksums leave it open.
+    """
+    rank, content = F.struct(*RANK_COLUMNS), F.xxhash64(*JOB_COLUMNS)
+    known = table.select("job_id", rank.alias("_rank"), content.alias("_content"))
+    seen = records.select("job_id", rank.alias("_new"), content.alias("_own")).join(known, "job_id", "left")
+    unlike = "_content IS NULL OR _new > _rank OR (_new = _rank AND _own != _content)"
+    open_jobs = seen.where(unlike).select("job_id").checkpoint()
+    unnamed = records.where("job_id IS NULL")
+    records = maybe_among(records, open_jobs, "job_id").unionByName(unnamed)
     version = F.struct(*version_columns(JOB_COLUMNS))
-    stored = table.select("job_id", version.alias("_stored"))
+    stored = maybe_among(table, open_jobs, "job_id").select("job_id", version.alias("_stored"))
     found = records.join(stored, "job_id", "left").where(F.col("_stored").isNull() | (version > F.col("_stored")))
-    return found.select(*JOB_COLUMNS)
+    return found.select(*JOB_COLUMNS).checkpoint()
 
 
 def merge_feed(
@@ -169,6 +184,7 @@ def merge_feed(
     older ``mod_ts``, or none, are compared with the stored versions and merged
     first. The result is the same however the records are cut into pieces.
     """
+    checkpoint_root(spark)
     done = last_commit(spark, path)
     newer = F.col("mod_ts").isNotNull() if done is None else F.coalesce(F.col("mod_ts") > _ntz(done), F.lit(False))
     merge_batch(spark, path, _late(records.where(~newer), read_snapshot(spark, path)))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from fixture_rows import frames, job_row
 
-from cpuledger.operators.current import JobSource
+from cpuledger.operators.current import JobSource, current_jobs, current_jobs_of_feed
 from cpuledger.plans import audits, reports
 
 START, END = "2017-07-01 00:00:00", "2018-07-01 00:00:00"
@@ -71,3 +71,16 @@ def test_jobs_across_a_bound_are_found_without_shuffling_the_others_whole(wide_r
     crossing = audits.boundary_crossing_jobs(JobSource.feed(wide_records), "2017-08-01 12:00:00", END)
     assert [(r["job_id"], r["side"]) for r in crossing.collect()] == [(i, "start") for i in range(40)]
     assert shuffled_bytes(crossing, capsys) < 200_000
+
+
+def test_only_jobs_with_several_records_are_shuffled_whole(spark, scratch_dir, capsys):
+    """Forty jobs with one record and a long, made-up host list, and some with several records or without a number."""
+    rng = np.random.default_rng(2)
+    rows = [record(i, node_list=rng.bytes(20_000).hex()) for i in range(40)]
+    rows += [record(50), record(50, mod_ts="2019-02-01 00:00:00"), record(51), record(51), record(52, state="A"), record(52, state="Z")]
+    rows += [record(None), record(None, state="Z")]
+    frames(spark, jobs=rows)["job_records"].write.parquet(f"{scratch_dir}/jobs")
+    jobs = spark.read.parquet(f"{scratch_dir}/jobs")
+    found = current_jobs_of_feed(jobs)
+    assert sorted(map(str, found.collect())) == sorted(map(str, current_jobs(jobs).collect()))
+    assert shuffled_bytes(found, capsys) < 200_000
