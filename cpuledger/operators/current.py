@@ -107,14 +107,16 @@ class JobSource:
         On the raw feed only records that satisfy the predicate are shuffled
         whole. The newest of a job is its current record if it outranks all
         others; to tell, only the job number and the columns that rank records
-        first are shuffled. Jobs where these tie are decided by all columns.
+        first are shuffled, and of hardly any job without a matching record.
+        Jobs where these tie are decided by all columns.
         ``needs`` names further columns the predicate reads.
         """
         cols = list(dict.fromkeys(list(columns) + list(needs)))
         if self.is_snapshot:
             return self.df.where(predicate).select(*columns)
         rank, matches = F.struct(*RANK_COLUMNS), F.coalesce(predicate, F.lit(False))
-        ranks = self.df.where("job_id IS NOT NULL").groupBy(F.col("job_id").alias("_job")).agg(
+        related = maybe_among(self.df, self.df.where(predicate).select("job_id"), "job_id")
+        ranks = related.where("job_id IS NOT NULL").groupBy(F.col("job_id").alias("_job")).agg(
             F.max(F.when(matches, rank)).alias("_own"), F.max(F.when(~matches, rank)).alias("_other")
         )
         same_job = F.col("job_id") == F.col("_job")

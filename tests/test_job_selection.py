@@ -73,6 +73,17 @@ def test_jobs_across_a_bound_are_found_without_shuffling_the_others_whole(wide_r
     assert shuffled_bytes(crossing, capsys) < 200_000
 
 
+def test_jobs_without_a_matching_record_are_not_shuffled(spark, scratch_dir, capsys):
+    """Twenty thousand jobs outside the period and one across its start."""
+    outside = frames(spark, jobs=[record(0, "2015-01-01 00:00:00", "2015-01-02 00:00:00")])["job_records"]
+    many = outside.drop("job_id").crossJoin(spark.range(1, 20_001).withColumnRenamed("id", "job_id")).select(outside.columns)
+    across = frames(spark, jobs=[record(0, "2017-06-30 00:00:00")])["job_records"]
+    many.unionByName(across).write.parquet(f"{scratch_dir}/jobs")
+    crossing = audits.boundary_crossing_jobs(JobSource.feed(spark.read.parquet(f"{scratch_dir}/jobs")), START, END)
+    assert [(r["job_id"], r["side"]) for r in crossing.collect()] == [(0, "start")]
+    assert shuffled_bytes(crossing, capsys) < 200_000
+
+
 def test_only_jobs_with_several_records_are_shuffled_whole(spark, scratch_dir, capsys):
     """Forty jobs with one record and a long, made-up host list, and some with several records or without a number."""
     rng = np.random.default_rng(2)
