@@ -18,6 +18,13 @@ from cpuledger.llm.samples import labelled_sample
 from cpuledger.session import work_dir
 
 
+def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a new folder in the shared checkpoint folder and read from there."""
+    folder = work_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't taken to be toxic, by a model learnt from the labelled ones."""
     model = toxicity.fit_on_sample(labelled_sample(docs, table(spark, data_dir, "labels"), "toxic", SAMPLE_SIZE))
@@ -45,9 +52,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Byte-level token ids of each document, and whether they decode to its text."""
+    """Byte-level token ids of each document, and whether they decode to its text.
+
+    The ids are saved before they are decoded. In one job, each task would keep
+    two Python workers at once, and an executor twice the memory for them.
+    """
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "source", "lang", "text"), ranks), ranks)
+    ids = saved(spark, byte_bpe.encode_texts(docs.select("doc_id", "source", "lang", "text"), ranks), "token_ids")
+    coded = byte_bpe.decode_ids(ids, ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("exact"))
 
@@ -65,7 +77,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents`` in ``data_dir``."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        folder = work_dir(spark, name)
-        stage(spark, docs, data_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = saved(spark, stage(spark, docs, data_dir), name)
     return docs

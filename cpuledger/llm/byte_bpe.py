@@ -31,35 +31,43 @@ from cpuledger.llm.batches import PieceMemory, add_columns, joined_lists, list_a
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Two blanks in a row; texts that have them are cut by SPLIT alone.
 _RUN_OF_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][ ]|[ ][\s\x0b\x1c-\x1f\x{85}\p{Z}]"
-#: Bytes of text that are encoded together: the more, the fewer times a piece is looked up.
-PART_BYTES = 4 << 20
 _NONE = np.iinfo(np.int64).max
 _SHIFT = 20
 _ROW_LIMIT = 1024  # bytes; longer pieces get a tree of their own
-_CELLS = 1 << 19
+_CELLS = 1 << 17
+_BLOCK = 1 << 11
 
 
 def stand_ins() -> dict[int, str]:
     """Characters that are a letter or a number to one of the libraries only, and others that are what tiktoken takes them for.
 
     The libraries follow different versions of Unicode, so their patterns would
-    cut texts with rare letters differently.
+    cut texts with rare letters differently. Characters are compared a block at a
+    time, as every worker does this when it starts.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     found = {}
     for pattern, instead in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
         finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
-        theirs = set(finder.decode(finder.encode_ordinary(every)))
-        ours = set("".join(regex.findall(pattern, every)))
-        found |= {ord(c): instead for c in theirs - ours} | {ord(c): found.get(ord(c), "!") for c in ours - theirs}
+        for start in range(0, 0x110000, _BLOCK):
+            if 0xD800 <= start < 0xE000:  # halves of characters
+                continue
+            block = "".join(map(chr, range(start, start + _BLOCK)))
+            theirs = set(finder.decode(finder.encode_ordinary(block)))
+            ours = set("".join(regex.findall(pattern, block)))
+            found |= {ord(c): instead for c in theirs - ours} | {ord(c): found.get(ord(c), "!") for c in ours - theirs}
     return found
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The rank, which is also the id, of each token in a rank file."""
+    return {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+
+
 class Vocabulary:
     """Ranks of byte strings, and the merges that lead to them."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT):
-        self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+        self.ranks = read_ranks(rank_file)
         self.pattern = regex.compile(pattern)
         self._stand_ins = stand_ins()
         self._unlike = frozenset(map(chr, self._stand_ins))
@@ -74,9 +82,6 @@ class Vocabulary:
         self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], dtype=np.int64)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.bytes_of = np.array([b""] * (max(self.ranks.values()) + 1), dtype=object)
-        for token, rank in self.ranks.items():
-            self.bytes_of[rank] = token
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair, ``_NONE`` where the vocabulary has none."""
@@ -232,11 +237,22 @@ class Vocabulary:
         order = np.argsort(np.concatenate([rows[mask], rows[~mask]]))
         return list_array(found, offsets).take(pa.array(order))
 
+
+class TokenBytes:
+    """The bytes of each token: all that decoding needs of a vocabulary."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = read_ranks(rank_file)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
         values, offsets = list_parts(ids)
-        tokens = self.bytes_of[values].tolist()
-        return pa.array([b"".join(tokens[a:b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())], pa.binary())
+        tokens = self.tokens.take(pa.array(values))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), b"")
 
 
 @lru_cache(maxsize=2)
@@ -244,6 +260,11 @@ def _vocabulary(rank_file: bytes, pattern: str) -> Vocabulary:
     return Vocabulary(rank_file, pattern)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(rank_file: bytes) -> TokenBytes:
+    return TokenBytes(rank_file)
+
+
 def encode_texts(
     docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT
 ) -> DataFrame:
@@ -260,7 +281,7 @@ def encode_texts(
         vocabulary = _vocabulary(content, pattern)
         return lambda texts: {ids_col: vocabulary.encode(texts)}
 
-    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make, PART_BYTES)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make)
 
 
 def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -272,7 +293,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "token_ids", bytes_
     content = Path(rank_file).read_bytes()
 
     def make():
-        vocabulary = _vocabulary(content, SPLIT)
-        return lambda ids: {bytes_col: vocabulary.decode(ids)}
+        tokens = _token_bytes(content)
+        return lambda ids: {bytes_col: tokens.decode(ids)}
 
     return add_columns(df, ids_col, f"`{bytes_col}` binary", make)

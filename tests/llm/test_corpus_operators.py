@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from test_job_selection import shuffled_bytes
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cpuledger.llm import (
     byte_bpe, chat_trees, decontamination, line_rules, ngram_join, quality, repeats, secret_scan, token_files, toxicity,
 )
@@ -88,6 +89,14 @@ def test_byte_bpe_takes_rare_letters_for_what_the_library_takes_them():
     assert own.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(t) for t in texts]
 
 
+def test_pipeline_encodes_and_decodes_with_one_python_worker_a_task(spark, docs, texts):
+    found = corpus_pipeline.encode(spark, docs.withColumn("lang", F.lit("en")), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    expected = byte_bpe.encode_texts(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    assert by_id(found, "token_ids") == by_id(expected, "token_ids")
+    assert by_id(found, "exact") == dict.fromkeys(range(len(texts)), True)
+
+
 @pytest.mark.parametrize("rows_a_file", [0, 3])
 def test_token_files_read_back_in_order(spark, docs, texts, tmp_path, rows_a_file):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
