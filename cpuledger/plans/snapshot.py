@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cpuledger.operators.current import RANK_COLUMNS, current_jobs, current_jobs_of_feed, version_columns
+from cpuledger.operators.current import RANK_COLUMNS, current_jobs_of_feed, version_columns
 from cpuledger.operators.joins import maybe_among
 from cpuledger.plans import published
 from cpuledger.plans.audits import job_record_validation
@@ -29,7 +29,7 @@ from cpuledger.plans.published import END_MONTH
 from cpuledger.schemas import JOB_COLUMNS, JOB_RECORDS
 from cpuledger.session import checkpoint_root
 
-# Largest batch, in jobs, whose job numbers are pushed to the table scan as a list.
+# Largest batch, in records, whose job numbers are pushed to the table scan as a list.
 ID_LIST_LIMIT = 20_000
 SNAPSHOT_SCHEMA = T.StructType(JOB_RECORDS.fields + [T.StructField(END_MONTH, T.DateType())])
 
@@ -121,13 +121,14 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     (mod_ts, then end_ts, then cpu_hours); a job whose end moves to another
     month leaves its old month. Only months holding an old or a new version of
     a batch job are rewritten. Their other rows stay in the order of their files
-    and are not shuffled.
+    and are not shuffled. ``batch`` is read once and saved, as a micro-batch or a
+    slice of the feed is costly to read again.
     """
     checkpoint_root(spark)
     state = published.read_state(spark, path)
     existing = read_snapshot(spark, path)
-    incoming = current_jobs_of_feed(batch.select(*JOB_COLUMNS)).checkpoint()
-    ids = incoming.select("job_id")
+    batch = batch.select(*JOB_COLUMNS).checkpoint()
+    ids = batch.select("job_id")
     few = [r[0] for r in ids.limit(ID_LIST_LIMIT + 1).collect()]
     if not few:
         return
@@ -138,15 +139,16 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     else:
         old = maybe_among(existing, ids, "job_id").join(ids, "job_id", "left_semi")
     old = old.checkpoint()
-    versions = old.select(*JOB_COLUMNS).unionByName(maybe_among(incoming, old, "job_id"))
-    merged = with_end_month(current_jobs(versions).unionByName(maybe_among(incoming, old, "job_id", others=True)))
+    merged = with_end_month(current_jobs_of_feed(batch.unionByName(old.select(*JOB_COLUMNS))))
     touched = _month_names(old) | _month_names(merged)
     stored = published.read_table(spark, path, SNAPSHOT_SCHEMA, touched)
-    others = maybe_among(stored, ids, "job_id", others=True).sortWithinPartitions(END_MONTH, "job_id")
-    near = maybe_among(stored, ids, "job_id").join(ids, "job_id", "left_anti")
+    replaced = old.select("job_id")
+    others = maybe_among(stored, replaced, "job_id", others=True).sortWithinPartitions(END_MONTH, "job_id")
+    # Few rows, saved as dealing them out by range reads them several times.
+    near = maybe_among(stored, replaced, "job_id").join(replaced, "job_id", "left_anti").checkpoint()
     written = published.write_version(spark, others.unionByName(_layout(near.unionByName(merged))), path)
     kept = {month: version for month, version in state["months"].items() if month not in touched}
-    high = max(filter(None, [state.get("max_mod_ts"), _latest(incoming)]), default=None)
+    high = max(filter(None, [state.get("max_mod_ts"), _latest(batch)]), default=None)
     _publish(spark, path, written, kept, set(state.get("reversed", [])) - touched, high)
 
 
@@ -170,7 +172,7 @@ def _late(records: DataFrame, table: DataFrame) -> DataFrame:
     version = F.struct(*version_columns(JOB_COLUMNS))
     stored = maybe_among(table, open_jobs, "job_id").select("job_id", version.alias("_stored"))
     found = records.join(stored, "job_id", "left").where(F.col("_stored").isNull() | (version > F.col("_stored")))
-    return found.select(*JOB_COLUMNS).checkpoint()
+    return found.select(*JOB_COLUMNS)
 
 
 def merge_feed(

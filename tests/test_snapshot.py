@@ -48,6 +48,45 @@ def test_job_moves_between_months_and_empty_month_is_cleared(spark, scratch_dir)
     assert [(r.job_id, str(r.cpu_hours), str(r.end_month)) for r in rows] == [(77, "2.0000", "2017-03-01")]
 
 
+def _counted(spark, jobs):
+    """The records as a table, and a counter of the rows read from it."""
+    rows, reads = frames(spark, jobs=jobs)["job_records"], spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(rows.rdd.map(read), rows.schema), reads
+
+
+def _record(job_id, month, hours, name="alpha"):
+    # Made-up job that ends on the fifth of a month of 2017.
+    day = f"2017-{month:02d}-05"
+    return job_row(job_id, "ann", name, "serial", f"{day} 00:00:00", f"{day} 01:00:00", hours, "cs", "CS", "ENG",
+                   mod_ts=f"{day} 01:00:01")
+
+
+def test_a_merge_reads_its_batch_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    for jobs in ([_record(1, 1, "1"), _record(2, 1, "2"), _record(2, 2, "4")], [_record(1, 3, "8"), _record(3, 3, "16")]):
+        batch, reads = _counted(spark, jobs)
+        S.merge_batch(spark, table, batch)
+        assert reads.value == len(jobs)
+    found = S.read_snapshot(spark, table).select("job_id", F.col("cpu_hours").cast("int")).collect()
+    assert sorted(map(tuple, found)) == [(1, 8), (2, 4), (3, 16)]
+
+
+def test_merging_repeats_older_versions_and_records_without_a_job_number(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    S.jobs_snapshot_build(spark, frames(spark, jobs=[_record(1, 3, "1"), _record(2, 1, "2"), _record(None, 1, "4")])["job_records"], table)
+    S.merge_batch(spark, table, frames(spark, jobs=[])["job_records"])
+    batch = [_record(1, 2, "8"), _record(2, 2, "16"), _record(2, 2, "16"), _record(None, 2, "32"), _record(None, 3, "64")]
+    S.merge_batch(spark, table, frames(spark, jobs=batch)["job_records"])
+    found = S.read_snapshot(spark, table).select("job_id", F.col("cpu_hours").cast("int"), F.month("end_month")).collect()
+    # Of a batch's records without a job number the newest is added to those in the table.
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 3), (2, 16, 2), (None, 4, 1), (None, 64, 3)]
+
+
 def test_rerunning_the_build_gives_identical_rows(spark, scratch_dir):
     records = read_table(spark, table_dir("sf0.001"), "job_records")
     table = os.path.join(scratch_dir, "t")
