job_feed_stream_ingest: rank a micro-batch's repeated jobs once

Symptom: applying a micro-batch to the current-job table ranked the jobs with several records twice, once to find the months to rewrite and once to write them; the highest mod_ts took another read of the batch.
Evidence: Spark's event log over 125,000 records showed the same ranking shuffle of 8,693 rows (2.2 MB) in both jobs.
Fix: the few ranked records are saved and read again; the highest mod_ts and the months with records ending before they start are taken in one read of the new months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1113 -> 1024 s, shuffle 3.59 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4841 -> 4244 s, shuffle 20.70 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 30.43 -> 14.57 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1119 -> 958 s, shuffle 3.56 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -52,14 +52,15 @@ def current_jobs(records: DataFrame, columns: Sequence[str] | None = None) -> Da
 def current_jobs_of_feed(records: DataFrame) -> DataFrame:
     """:func:`current_jobs` with all columns, for large inputs that are cheap to read again.
 
-    Few jobs have several records. Only the records of these are shuffled whole.
+    Few jobs have several records. Only the records of these are shuffled whole,
+    and their current ones are saved, so that reading the result again doesn't rank them again.
     """
     checkpoint_root(records.sparkSession)
     counts = records.where("job_id IS NOT NULL").groupBy("job_id").agg(F.count(F.lit(1)).alias("_records"))
     several = counts.where("_records > 1").select("job_id").checkpoint()
     single = maybe_among(records, several, "job_id", others=True).where("job_id IS NOT NULL")
     others = maybe_among(records, several, "job_id").unionByName(records.where("job_id IS NULL"))
-    return single.select(*JOB_COLUMNS).unionByName(current_jobs(others))
+    return single.select(*JOB_COLUMNS).unionByName(current_jobs(others).checkpoint())
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:

@@ -65,10 +65,20 @@ def _publish(
     spark: SparkSession, path: str, written: dict[str, str], kept: dict[str, str], kept_reversed: set[str],
     high: str | None,
 ) -> None:
-    """Publish the months just ``written`` beside those ``kept``, and what is known of their rows."""
+    """Publish the months just ``written`` beside those ``kept``, and what is known of their rows.
+
+    ``high`` is the highest ``mod_ts`` merged before.
+    """
     fresh = published.read_months(spark, path, SNAPSHOT_SCHEMA, written)
-    backwards = _month_names(fresh.where(F.col("end_ts") < F.col("start_ts")))
-    state = {"months": kept | written, "reversed": sorted(kept_reversed | backwards), "max_mod_ts": high}
+    backwards = F.bool_or(F.col("end_ts") < F.col("start_ts"))
+    notes = fresh.groupBy(END_MONTH).agg(F.max("mod_ts").alias("latest"), backwards.alias("backwards")).collect()
+    turned = {_month_name(n[END_MONTH]) for n in notes if n["backwards"]}
+    latest = [n["latest"].isoformat(sep=" ") for n in notes if n["latest"]]
+    state = {
+        "months": kept | written,
+        "reversed": sorted(kept_reversed | turned),
+        "max_mod_ts": max(filter(None, [high, *latest]), default=None),
+    }
     published.publish(spark, path, state)
 
 
@@ -94,11 +104,6 @@ def last_commit(spark: SparkSession, path: str) -> _dt.datetime | None:
     return _dt.datetime.fromisoformat(high) if high else None
 
 
-def _latest(records: DataFrame) -> str | None:
-    high = records.agg(F.max("mod_ts")).first()[0]
-    return high.isoformat(sep=" ") if high else None
-
-
 def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quarantine: str | None = None) -> DataFrame:
     """Build the current-job table at ``path`` from the whole feed.
 
@@ -109,8 +114,7 @@ def jobs_snapshot_build(spark: SparkSession, records: DataFrame, path: str, quar
     written = published.write_version(spark, _layout(with_end_month(current_jobs_of_feed(records))), path)
     if quarantine is not None:
         job_record_validation(records).write.mode("overwrite").parquet(quarantine)
-    high = _latest(published.read_months(spark, path, SNAPSHOT_SCHEMA, written))
-    _publish(spark, path, written, {}, set(), high)
+    _publish(spark, path, written, {}, set(), None)
     return read_snapshot(spark, path).select(*JOB_COLUMNS)
 
 
@@ -148,8 +152,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     near = maybe_among(stored, replaced, "job_id").join(replaced, "job_id", "left_anti").checkpoint()
     written = published.write_version(spark, others.unionByName(_layout(near.unionByName(merged))), path)
     kept = {month: version for month, version in state["months"].items() if month not in touched}
-    high = max(filter(None, [state.get("max_mod_ts"), _latest(batch)]), default=None)
-    _publish(spark, path, written, kept, set(state.get("reversed", [])) - touched, high)
+    _publish(spark, path, written, kept, set(state.get("reversed", [])) - touched, state.get("max_mod_ts"))
 
 
 def _ntz(value: _dt.datetime):

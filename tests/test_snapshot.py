@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of, table_dir
 from fixture_rows import JOBS, frames, job_row
 
-from cpuledger.operators.current import current_jobs
+from cpuledger.operators.current import current_jobs, current_jobs_of_feed
 from cpuledger.plans import snapshot as S
 from cpuledger.sources import read_table
 from cpuledger.streaming import feed
@@ -76,6 +76,13 @@ def test_a_merge_reads_its_batch_once(spark, scratch_dir):
     assert sorted(map(tuple, found)) == [(1, 8), (2, 4), (3, 16)]
 
 
+def test_current_jobs_of_a_feed_are_ranked_once(spark):
+    jobs = frames(spark, jobs=[_record(1, 1, "1"), _record(2, 1, "2"), _record(2, 2, "4"), _record(None, 1, "8")])
+    found = current_jobs_of_feed(jobs["job_records"])
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert same(found, current_jobs(jobs["job_records"]))
+
+
 def test_merging_repeats_older_versions_and_records_without_a_job_number(spark, scratch_dir):
     table = os.path.join(scratch_dir, "t")
     S.jobs_snapshot_build(spark, frames(spark, jobs=[_record(1, 3, "1"), _record(2, 1, "2"), _record(None, 1, "4")])["job_records"], table)
